@@ -180,7 +180,7 @@ def category_share(lines_cat: DataFrame) -> DataFrame:
     """Each category's revenue as a share of its region's revenue."""
     rev = lines_cat.groupBy("region", "category").agg(F.sum("amount").alias("revenue"))
     w = Window.partitionBy("region")
-    rr = rev.withColumn("region_revenue", F.sum("revenue").over(w))
+    rr = rev.withColumn("region_revenue", F.sum("revenue").over(w).cast(MONEY))
     share = F.when(F.col("region_revenue") != 0,
                    F.col("revenue").cast("double") / F.col("region_revenue").cast("double"))
     return rr.select("region", "category", "revenue", "region_revenue", share.alias("share"))
