@@ -10,6 +10,7 @@ setting gets a private temporary folder, which is what tests use.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -68,3 +69,29 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(os.path.dirname(path), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, as ``--py-files`` would.
+
+    Jobs whose tasks run Python (grouped pandas state) need it on every
+    executor.  On a cluster, submit the package with ``--py-files``; in a local
+    session it is zipped once per application into the checkpoint folder and
+    added to the session.
+    """
+    app = spark.sparkContext.applicationId
+    root = checkpoint_root(spark)
+    if app in _SHIPPED or ("://" in root and not root.startswith("file:")):
+        return
+    import strata
+
+    package_dir = os.path.dirname(os.path.abspath(strata.__file__))
+    target = scratch_dir(spark, "pyfiles")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(f"{target}/strata", "zip", root_dir=os.path.dirname(package_dir),
+                                  base_dir="strata")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

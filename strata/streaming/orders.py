@@ -30,6 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strata.operators.dedupe import ascending, keep_greatest
 from strata.plans.events import burst_alerts, parse_orders, window_revenue
+from strata.session import ship_package
 from strata.streaming.sinks import BATCH, AppendSink, KeyedDeltaSink, read_batches
 
 MESSAGE_SCHEMA = "log_partition INT, log_offset BIGINT, msg_key STRING, payload STRING, received_at TIMESTAMP"
@@ -257,6 +258,7 @@ def _release(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> I
 def reorder_stream(events: DataFrame, sink, checkpoint: str, available_now: bool = True,
                    interval: str = "30 seconds") -> StreamingQuery:
     """Release each region's events in event-time order once the watermark has passed them."""
+    ship_package(events.sparkSession)
     released = (events.withWatermark("event_time", WATERMARK).groupBy("region")
                 .applyInPandasWithState(_release, RELEASE_SCHEMA, BUFFER_SCHEMA, "append",
                                         GroupStateTimeout.EventTimeTimeout))
