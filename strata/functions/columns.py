@@ -105,3 +105,38 @@ def mask_email(c: str | Column) -> Column:
     e = lower_trim(c)
     domain = F.substring_index(e, "@", -1)
     return F.when(F.instr(e, "@") > 0, F.concat(F.substring(e, 1, 1), F.lit("***@"), domain))
+
+
+def boundaries_crossed(unit: str, start: str | Column, end: str | Column) -> Column:
+    """Calendar boundaries crossed between two times (31 Dec to 1 Jan is one year).
+
+    Both ends are truncated to the unit first, then the whole units between
+    them are counted, unlike an elapsed-time difference.
+    """
+    s, e = col_of(start), col_of(end)
+    if unit == "year":
+        return F.year(e) - F.year(s)
+    if unit == "quarter":
+        return (F.year(e) * 4 + F.quarter(e)) - (F.year(s) * 4 + F.quarter(s))
+    if unit == "month":
+        return (F.year(e) * 12 + F.month(e)) - (F.year(s) * 12 + F.month(s))
+    if unit == "week":
+        return F.floor(F.datediff(F.date_trunc("week", e), F.date_trunc("week", s)) / 7).cast("int")
+    if unit == "day":
+        return F.datediff(F.to_date(e), F.to_date(s))
+    trunc = {"hour": 3600, "minute": 60, "second": 1}[unit]
+    return (F.floor(F.unix_seconds(F.date_trunc(unit, e)) / trunc)
+            - F.floor(F.unix_seconds(F.date_trunc(unit, s)) / trunc)).cast("bigint")
+
+
+def truncate_digits(x: str | Column, digits: int) -> Column:
+    """Cut to ``digits`` decimals toward zero (no rounding)."""
+    c = col_of(x)
+    return F.when(c >= 0, F.floor(c, digits)).otherwise(F.ceil(c, digits))
+
+
+def json_scalar(text: str | Column, path: str) -> Column:
+    """The scalar at ``path`` as text; NULL when the value there is an object or array."""
+    v = F.try_parse_json(col_of(text))
+    kind = F.schema_of_variant(F.variant_get(v, path, "variant"))
+    return F.when(~(kind.startswith("OBJECT") | kind.startswith("ARRAY")), F.get_json_object(col_of(text), path))

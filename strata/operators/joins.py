@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 SALT = "_salt"
@@ -84,3 +85,94 @@ def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, at: str,
     in_range = ((F.col(f"_s.{valid_from}") <= F.col(f"_b.{at}"))
                 & (F.col(f"_s.{valid_to}").isNull() | (F.col(f"_b.{at}") < F.col(f"_s.{valid_to}"))))
     return skew_safe_join(facts, versions, [key], how=how, extra=in_range, salts=salts, spread_by=spread_by)
+
+
+def validity_ranges(versions: DataFrame, key: str, start: str, valid_from: str = "_from",
+                    valid_to: str = "_to") -> DataFrame:
+    """Turn time-stamped rows into half-open ranges ending where the key's next row starts."""
+    w = Window.partitionBy(key).orderBy(start)
+    return versions.withColumn(valid_from, F.col(start)).withColumn(valid_to, F.lead(start).over(w))
+
+
+def asof_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
+              spread_by: Sequence[str] | None = None) -> DataFrame:
+    """Each left row with the latest right row of its key at or before its time (left join).
+
+    The right rows of a key become half-open ranges, so each left row matches
+    at most one of them through an equi-join with a range residual; no union
+    and sort of both sides by key is needed.  Right rows sharing a time must be
+    reduced first.
+    """
+    r = validity_ranges(right, key, right_time, "_asof_from", "_asof_to")
+    out = point_in_time_join(left, r, key, left_time, "_asof_from", "_asof_to", how="left", spread_by=spread_by)
+    return out.drop("_asof_from", "_asof_to")
+
+
+def _bins(lo: Column, hi: Column, size: float) -> Column:
+    return F.sequence(F.floor(lo / size).cast("bigint"), F.floor(hi / size).cast("bigint"))
+
+
+def range_join(points: DataFrame, intervals: DataFrame, point: str, lo: str, hi: str, bin_size: float,
+               how: str = "inner") -> DataFrame:
+    """Pairs where ``lo <= point <= hi``, for a large interval table.
+
+    Intervals are copied into every bin they cover and points land in one
+    bin, so the join is an equi-join on the bin plus an exact filter; the cost
+    grows with interval length over ``bin_size``, which the caller picks from
+    the data.  Column names must differ between the sides.
+    """
+    p = points.withColumn("_bin", F.floor(F.col(point) / bin_size).cast("bigint"))
+    i = intervals.withColumn("_bin", F.explode(_bins(F.col(lo), F.col(hi), bin_size)))
+    cond = (p["_bin"] == i["_bin"]) & (p[point] >= i[lo]) & (p[point] <= i[hi])
+    return p.join(i, cond, how).drop("_bin")
+
+
+def overlap_join(left: DataFrame, right: DataFrame, bounds_left: tuple[str, str], bounds_right: tuple[str, str],
+                 bin_size: float) -> DataFrame:
+    """Pairs of overlapping closed intervals, each pair emitted once.
+
+    Both sides are binned; a pair meets in every bin both cover, and is kept
+    only in the bin holding the later of the two starts.
+    """
+    llo, lhi = bounds_left
+    rlo, rhi = bounds_right
+    a = left.withColumn("_bin", F.explode(_bins(F.col(llo), F.col(lhi), bin_size)))
+    b = right.withColumn("_bin", F.explode(_bins(F.col(rlo), F.col(rhi), bin_size)))
+    cond = (a["_bin"] == b["_bin"]) & (a[llo] <= b[rhi]) & (b[rlo] <= a[lhi])
+    j = a.join(b, cond)
+    first_shared = F.floor(F.greatest(a[llo], b[rlo]) / bin_size).cast("bigint")
+    return j.filter(a["_bin"] == first_shared).drop("_bin")
+
+
+def unmatched_rows(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Keys present on exactly one side, with a ``side`` column ('left' or 'right')."""
+    keys = list(on)
+    lk = left.select(*keys).distinct().withColumn("_l", F.lit(True))
+    rk = right.select(*keys).distinct().withColumn("_r", F.lit(True))
+    j = lk.join(rk, keys, "full")
+    return j.filter(F.col("_l").isNull() | F.col("_r").isNull()).select(
+        *keys, F.when(F.col("_l").isNull(), F.lit("right")).otherwise(F.lit("left")).alias("side"))
+
+
+def join_at_grain(left: DataFrame, right: DataFrame, on: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
+    """Aggregate the many side to the join key first, so left rows are never repeated and totals not doubled."""
+    rolled = right.groupBy(*on).agg(*aggs)
+    return left.join(rolled, list(on), "left")
+
+
+def fuzzy_match(names: DataFrame, lookup: DataFrame, col: str, ref: str, max_distance: int,
+                block: Column | None = None) -> DataFrame:
+    """Map each name to its closest reference value within ``max_distance`` edits.
+
+    Candidates share a blocking key (by default the first letter,
+    case-insensitive), so only plausible pairs are compared; each name keeps
+    the nearest candidate, ties to the smaller reference value.
+    """
+    def key(c: Column) -> Column:
+        return F.lower(F.substring(F.trim(c), 1, 1))
+    n = names.withColumn("_blk", block if block is not None else key(F.col(col)))
+    r = lookup.select(F.col(ref).alias("_ref")).distinct().withColumn("_blk", key(F.col("_ref")))
+    pairs = n.join(r, "_blk").withColumn("_d", F.levenshtein(F.lower(F.col(col)), F.lower(F.col("_ref"))))
+    pairs = pairs.filter(F.col("_d") <= max_distance)
+    best = pairs.groupBy(col).agg(F.min(F.struct("_d", "_ref")).alias("_b"))
+    return names.join(best.select(col, F.col("_b._ref").alias("match"), F.col("_b._d").alias("distance")), col, "left")

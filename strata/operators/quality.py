@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import sorted_name_array
@@ -84,3 +85,62 @@ def enforce(df: DataFrame, expectations: list[Expectation]) -> tuple[DataFrame,
         if e.action == "drop":
             keep = keep & F.coalesce(e.condition, F.lit(False))
     return df.filter(keep), report
+
+
+def null_rates(df: DataFrame, cols: list[str], max_rate: float = 0.0) -> DataFrame:
+    """NULL count and rate per column against a limit, from one aggregation."""
+    aggs = [F.count(F.lit(1)).alias("_n")] + [F.count_if(F.col(c).isNull()).alias(c) for c in cols]
+    t = df.agg(*aggs)
+    rows = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("nulls")) for c in cols]
+    out = t.select("_n", F.explode(F.array(*rows)).alias("r"))
+    rate = F.when(F.col("_n") > 0, F.col("r.nulls") / F.col("_n"))
+    return out.select(F.col("r.column_name").alias("column_name"), F.col("r.nulls").alias("nulls"),
+                      rate.alias("null_rate"), (F.coalesce(rate, F.lit(0.0)) <= max_rate).alias("passed"))
+
+
+def repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys that occur more than once, with their counts."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+
+
+def invalid_values(df: DataFrame, col: str, allowed: list | None = None, bounds: tuple | None = None,
+                   pattern: str | None = None) -> DataFrame:
+    """Rows whose value is outside a set, a closed range or a pattern (NULLs are not checked here)."""
+    ok = F.lit(True)
+    if allowed is not None:
+        ok = ok & F.col(col).isin(*allowed)
+    if bounds is not None:
+        ok = ok & F.col(col).between(*bounds)
+    if pattern is not None:
+        ok = ok & F.col(col).rlike(pattern)
+    return df.filter(F.col(col).isNotNull() & ~F.coalesce(ok, F.lit(False)))
+
+
+def missing_references(child: DataFrame, parent: DataFrame, on: list[str]) -> DataFrame:
+    """Child rows whose non-NULL foreign key has no parent row."""
+    cond = F.lit(True)
+    for c in on:
+        cond = cond & F.col(c).isNotNull()
+    return child.filter(cond).join(parent.select(*on).distinct(), on, "left_anti")
+
+
+def distribution_shifts(profile: DataFrame, batch: str, metrics: list[str], lookback: int = 7,
+                        ratio: float = 3.0) -> DataFrame:
+    """Per batch, metrics more than ``ratio`` times (or under 1/``ratio`` of) their trailing mean.
+
+    ``profile`` has one row per batch, so the ordered window over it stays small.
+    """
+    w = Window.orderBy(batch).rowsBetween(-lookback, -1)
+    out = profile
+    flags = []
+    for m in metrics:
+        mean = F.avg(m).over(w)
+        out = out.withColumn(f"{m}_trailing", mean)
+        flag = F.when(F.col(f"{m}_trailing") > 0, (F.col(m) > ratio * F.col(f"{m}_trailing"))
+                      | (F.col(m) * ratio < F.col(f"{m}_trailing"))).otherwise(F.lit(False))
+        out = out.withColumn(f"{m}_shifted", flag)
+        flags.append(F.col(f"{m}_shifted"))
+    anyflag = F.lit(False)
+    for f in flags:
+        anyflag = anyflag | f
+    return out.withColumn("shifted", anyflag)

@@ -93,3 +93,100 @@ def date_runs(df: DataFrame, key: str, date_col: str) -> DataFrame:
     islands = df.withColumn("_island", F.date_sub(F.col(date_col), F.row_number().over(w).cast("int")))
     return islands.groupBy(key, "_island").agg(F.min(date_col).alias("run_start"),
                                                F.count(F.lit(1)).alias("run_days")).drop("_island")
+
+
+def qualify(df: DataFrame, window_expr: Column, cond) -> DataFrame:
+    """Filter on a window result, as SQL ``QUALIFY`` does: compute, filter, drop."""
+    return df.withColumn("_q", window_expr).filter(cond(F.col("_q"))).drop("_q")
+
+
+def top_n_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], n: int,
+                    ties: str = "row_number") -> DataFrame:
+    """Best ``n`` rows per group; ``ties`` picks row_number (exactly n), rank or dense_rank.
+
+    Filtering directly on the rank lets Spark keep only the top rows of each
+    group before the shuffle.
+    """
+    fn = {"row_number": F.row_number, "rank": F.rank, "dense_rank": F.dense_rank}[ties]
+    return qualify(df, fn().over(Window.partitionBy(*by).orderBy(*order)), lambda r: r <= n)
+
+
+def top_k_with_ties(df: DataFrame, col: str, k: int, descending: bool = True) -> DataFrame:
+    """The best ``k`` rows by ``col`` plus every row tied with the k-th.
+
+    Only the k-th value travels: ``k`` sort keys are taken without a full sort
+    and the threshold is applied as a filter.
+    """
+    order = F.col(col).desc() if descending else F.col(col).asc()
+    top = df.select(col).filter(F.col(col).isNotNull()).orderBy(order).limit(k)
+    edge = top.agg((F.min(col) if descending else F.max(col)).alias("_edge")).first()["_edge"]
+    if edge is None:
+        return df.limit(0)
+    return df.filter(F.col(col) >= F.lit(edge)) if descending else df.filter(F.col(col) <= F.lit(edge))
+
+
+def nth_highest(df: DataFrame, col: str, n: int, by: Sequence[str] = ()) -> DataFrame:
+    """The n-th highest distinct value of ``col``, overall or per group (absent when fewer exist)."""
+    distinct = df.select(*by, col).filter(F.col(col).isNotNull()).distinct()
+    w = Window.partitionBy(*by).orderBy(F.col(col).desc()) if by else Window.orderBy(F.col(col).desc())
+    if not by:
+        distinct = distinct.orderBy(F.col(col).desc()).limit(n)
+    return qualify(distinct, F.row_number().over(w), lambda r: r == n)
+
+
+def sessionize(df: DataFrame, key: str, time: str, gap_seconds: int, name: str = "session_id") -> DataFrame:
+    """Number each key's sessions from 1; a gap strictly above ``gap_seconds`` opens a new one."""
+    w = Window.partitionBy(key).orderBy(time)
+    gap = F.unix_micros(time) - F.unix_micros(F.lag(time).over(w))
+    new = F.when(gap.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0)
+    d = df.withColumn("_new", new)
+    return d.withColumn(name, F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))).drop("_new")
+
+
+def event_gaps(df: DataFrame, key: str, time: str, name: str = "gap_seconds") -> DataFrame:
+    """Seconds since the key's previous event (NULL for the first)."""
+    w = Window.partitionBy(key).orderBy(time)
+    return df.withColumn(name, (F.unix_micros(time) - F.unix_micros(F.lag(time).over(w))) / 1_000_000.0)
+
+
+def value_runs(df: DataFrame, key: str, order: Sequence[Column], col: str, min_length: int) -> DataFrame:
+    """Runs of the same value in consecutive rows of a key, at least ``min_length`` long.
+
+    A change flag and its running sum number the runs; each run is reported
+    with its value, length and the positions it spans.
+    """
+    w = Window.partitionBy(key).orderBy(*order)
+    d = df.withColumn("_pos", F.row_number().over(w))
+    same = F.lag(col).over(w).eqNullSafe(F.col(col)) & F.lag("_pos").over(w).isNotNull()
+    d = d.withColumn("_chg", F.when(same, 0).otherwise(1))
+    d = d.withColumn("_run", F.sum("_chg").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = d.groupBy(key, "_run").agg(F.first(col).alias(col), F.count(F.lit(1)).alias("length"),
+                                      F.min("_pos").alias("first_pos"), F.max("_pos").alias("last_pos"))
+    return runs.filter(F.col("length") >= min_length).drop("_run")
+
+
+def share_of_total(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "share") -> DataFrame:
+    """Each row's value as a share of its group's total (or of the grand total, one broadcast scalar)."""
+    if by:
+        total = F.sum(value).over(Window.partitionBy(*by))
+    else:
+        grand = df.agg(F.sum(value).alias("_t")).first()["_t"]
+        total = F.lit(grand)
+    return df.withColumn(name, F.when(total != 0, F.col(value).cast("double") / total.cast("double")))
+
+
+def period_change(df: DataFrame, value: str, by: Sequence[str], period: str, months: int = 1) -> DataFrame:
+    """Absolute and percent change against the same group ``months`` calendar months earlier.
+
+    A self-join on the shifted period (not ``lag``) so a missing month gives
+    NULL instead of comparing with an older one.
+    """
+    prev = df.select(*[F.col(c).alias(f"_p_{c}") for c in by], F.add_months(period, months).alias("_p_period"),
+                     F.col(value).alias("previous"))
+    cond = F.col(period) == F.col("_p_period")
+    for c in by:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_p_{c}"))
+    j = df.join(prev, cond, "left")
+    change = F.col(value) - F.col("previous")
+    pct = F.when(F.col("previous") != 0, change.cast("double") / F.col("previous").cast("double") * 100)
+    return j.select(*df.columns, "previous", change.alias("change"), pct.alias("change_pct"))
