@@ -138,7 +138,7 @@ def distribution_shifts(profile: DataFrame, batch: str, metrics: list[str], look
         out = out.withColumn(f"{m}_trailing", mean)
         flag = F.when(F.col(f"{m}_trailing") > 0, (F.col(m) > ratio * F.col(f"{m}_trailing"))
                       | (F.col(m) * ratio < F.col(f"{m}_trailing"))).otherwise(F.lit(False))
-        out = out.withColumn(f"{m}_shifted", flag)
+        out = out.withColumn(f"{m}_shifted", F.coalesce(flag, F.lit(False)))
         flags.append(F.col(f"{m}_shifted"))
     anyflag = F.lit(False)
     for f in flags:

@@ -159,3 +159,33 @@ SELECT device_id, date_trunc('hour', timezone('UTC', ts)) AS hour_start,
        count(*)::INT AS reading_count, min(temp) AS min_temp, max(temp) AS max_temp
 FROM device_readings GROUP BY 1, 2
 """
+
+
+def offline_gaps(readings: DataFrame, min_minutes: float = 5.0) -> DataFrame:
+    """Periods longer than ``min_minutes`` between a device's consecutive readings.
+
+    Gaps inside a UTC day come from a window over that day's readings; gaps
+    across midnight from a one-row-per-day summary of first and last reading,
+    so a device reporting far more often than others is spread over its days.
+    """
+    d = readings.select("device_id", "ts").distinct().withColumn("_day", F.to_date("ts"))
+    w = Window.partitionBy("device_id", "_day").orderBy("ts")
+    inner = d.withColumn("gap_start", F.lag("ts").over(w)).select("device_id", "gap_start", F.col("ts").alias("gap_end"))
+    days = d.groupBy("device_id", "_day").agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"))
+    dw = Window.partitionBy("device_id").orderBy("_day")
+    across = days.select("device_id", F.lag("_last").over(dw).alias("gap_start"), F.col("_first").alias("gap_end"))
+    gaps = inner.unionByName(across).filter(F.col("gap_start").isNotNull())
+    minutes = (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / 60_000_000.0
+    return gaps.withColumn("gap_minutes", minutes).filter(F.col("gap_minutes") > min_minutes)
+
+
+def run_device_offline_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return offline_gaps(_readings(spark, root))
+
+
+DEVICE_OFFLINE_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT device_id, ts FROM device_readings),
+l AS (SELECT device_id, lag(ts) OVER (PARTITION BY device_id ORDER BY ts) AS gap_start, ts AS gap_end FROM d)
+SELECT device_id, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 60000000.0 AS gap_minutes
+FROM l WHERE gap_start IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) / 60000000.0 > 5.0
+"""

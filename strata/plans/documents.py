@@ -1,4 +1,5 @@
-"""Nested order documents: flatten, upgrade between schema versions, nest and allocate.
+"""Documents: nested order documents (flatten, upgrade between schema versions, nest and allocate)
+and word counts over text documents.
 
 Array work stays in the JVM with higher-order functions (``transform``,
 ``filter``, ``aggregate``); documents are never shipped to Python.
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from strata.operators.aggregates import word_count
 from strata.sources.tables import Lake
 
 MONEY = "decimal(22,2)"
@@ -139,3 +141,23 @@ t AS (SELECT order_total, unnest(tags) AS tag, 1.0 / len(tags) AS w FROM u WHERE
       UNION ALL SELECT order_total, NULL, 1.0 FROM u WHERE len(tags) = 0)
 SELECT tag, count(*) AS orders, sum(order_total::DOUBLE * w) AS allocated_revenue FROM t GROUP BY 1
 """
+
+
+def document_word_counts(documents: DataFrame) -> DataFrame:
+    """Occurrences of each whitespace-separated token over the whole text of every document.
+
+    Tokens are counted as written (case kept); counts combine map-side, so a
+    very common word never gathers in one task.
+    """
+    return word_count(documents, "text", lower=False)
+
+
+def run_document_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    return document_word_counts(Lake(spark, root).table("documents"))
+
+
+DOCUMENT_WORD_COUNTS_SQL = """
+SELECT word, count(*) AS count
+FROM (SELECT unnest(regexp_split_to_array(text, '\\s+')) AS word FROM documents) WHERE word <> ''
+GROUP BY 1
+"""

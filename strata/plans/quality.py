@@ -15,7 +15,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import EMAIL_PATTERN, upper_trim
-from strata.operators.quality import Expectation, expectation_counts
+from strata.operators.quality import Expectation, distribution_shifts, expectation_counts
 from strata.plans.clean import CLEAN_ORDER_LINES_SQL, order_rules, quarantined_orders
 from strata.plans.reports import REGIONS
 from strata.plans.star import KEYED_LINES_SQL, Star
@@ -444,3 +444,44 @@ SELECT r.order_date, r.raw_rows, r.bad_rows, coalesce(c.clean_rows, 0) AS clean_
          AND coalesce(c.clean_amount, 0) = coalesce(f.fact_amount, 0) AS balanced
 FROM r LEFT JOIN c USING (order_date) LEFT JOIN f USING (order_date)
 """
+
+
+def batch_distribution_check(raw_orders: DataFrame, lookback: int = 7, ratio: float = 3.0) -> DataFrame:
+    """Per raw order batch: volume, NULL and negative amount rates and mean amount against earlier batches.
+
+    A metric is flagged when it exceeds ``ratio`` times, or falls under
+    1/``ratio`` of, its mean over the previous ``lookback`` batches.  The
+    profile has one row per batch, so its ordered window stays small.
+    """
+    prof = raw_orders.groupBy("_batch_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        (F.count_if(F.col("amount").isNull()) / F.count(F.lit(1))).alias("null_amount_rate"),
+        (F.count_if(F.col("amount") < 0) / F.count(F.lit(1))).alias("negative_amount_rate"),
+        F.avg(F.col("amount").cast("double")).alias("mean_amount"))
+    return distribution_shifts(prof, "_batch_date", ["rows", "null_amount_rate", "negative_amount_rate",
+                                                     "mean_amount"], lookback, ratio)
+
+
+def run_order_batch_distribution_check(spark: SparkSession, root: str) -> DataFrame:
+    return batch_distribution_check(Lake(spark, root).order_lines)
+
+
+def _trailing_sql(m: str) -> str:
+    return (f"avg({m}) OVER w AS {m}_trailing, "
+            f"CASE WHEN avg({m}) OVER w > 0 THEN {m} > 3.0 * avg({m}) OVER w OR {m} * 3.0 < avg({m}) OVER w "
+            f"ELSE false END AS {m}_shifted")
+
+
+ORDER_BATCH_DISTRIBUTION_CHECK_SQL = f"""
+WITH p AS (SELECT _batch_date, count(*) AS rows,
+                  count(*) FILTER (WHERE amount IS NULL)::DOUBLE / count(*) AS null_amount_rate,
+                  count(*) FILTER (WHERE amount < 0)::DOUBLE / count(*) AS negative_amount_rate,
+                  avg(amount::DOUBLE) AS mean_amount
+           FROM order_lines GROUP BY 1),
+f AS (SELECT *, {_trailing_sql('rows')}, {_trailing_sql('null_amount_rate')},
+             {_trailing_sql('negative_amount_rate')}, {_trailing_sql('mean_amount')}
+      FROM p WINDOW w AS (ORDER BY _batch_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
+SELECT *, coalesce(rows_shifted, false) OR coalesce(null_amount_rate_shifted, false)
+          OR coalesce(negative_amount_rate_shifted, false) OR coalesce(mean_amount_shifted, false) AS shifted
+FROM f
+"""

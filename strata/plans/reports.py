@@ -15,6 +15,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import keyed_token, lower_trim, mask_email, month_start
+from strata.operators.aggregates import distinct_count_salted
 from strata.operators.joins import hot_keys, point_in_time_join, skew_safe_join
 from strata.operators.windows import date_runs, equal_buckets, global_row_number, running_by_key
 from strata.plans.clean import (CLEAN_CUSTOMERS_SQL, CLEAN_ORDER_LINES_SQL, CLEAN_PRODUCTS_SQL, clean_customers,
@@ -570,3 +571,46 @@ SELECT k.month, k.known_customers, coalesce(o.ordering, 0) AS ordering_customers
        k.known_customers - coalesce(o.ordering, 0) AS silent_customers, coalesce(o.unknown, 0) AS unknown_buyers
 FROM k LEFT JOIN o USING (month)
 """
+
+
+def distinct_products_per_customer(lines: DataFrame) -> DataFrame:
+    """Clean lines and exact distinct products per customer, counted in hash-split parts per customer."""
+    n = lines.groupBy("customer_id").agg(F.count(F.lit(1)).alias("lines"))
+    d = distinct_count_salted(lines, ["customer_id"], "product_id", name="distinct_products")
+    return n.join(d, "customer_id", "left").select(
+        "customer_id", "lines", F.coalesce("distinct_products", F.lit(0)).cast("bigint").alias("distinct_products"))
+
+
+def price_changes(history: DataFrame) -> DataFrame:
+    """Batches in which a product's list price differs (NULL-safely) from its previous batch's price."""
+    w = Window.partitionBy("product_id").orderBy("price_batch_date")
+    d = history.select("product_id", F.col("price_batch_date").alias("_batch_date"), "unit_price",
+                       F.lag("unit_price").over(w).alias("previous_price"),
+                       F.lag("price_batch_date").over(w).isNotNull().alias("_has_prev"))
+    return d.filter(F.col("_has_prev") & ~F.col("unit_price").eqNullSafe(F.col("previous_price"))).select(
+        "product_id", "_batch_date", "previous_price", "unit_price")
+
+
+def run_customer_distinct_products(spark: SparkSession, root: str) -> DataFrame:
+    return distinct_products_per_customer(_lines(spark, root))
+
+
+def run_product_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    return price_changes(price_history(Lake(spark, root).product_feed))
+
+
+CUSTOMER_DISTINCT_PRODUCTS_SQL = f"""
+SELECT customer_id, count(*) AS lines, count(DISTINCT product_id) AS distinct_products FROM {_CL} GROUP BY 1
+"""
+
+PRODUCT_PRICE_CHANGES_SQL = """
+WITH h AS (
+  SELECT product_id, _batch_date, unit_price FROM (
+    SELECT product_id, _batch_date, unit_price, row_number() OVER (PARTITION BY product_id, _batch_date
+      ORDER BY _ingest_ts DESC, unit_price DESC NULLS LAST, product_name DESC NULLS LAST) AS rn FROM product_feed)
+  WHERE rn = 1),
+l AS (SELECT product_id, _batch_date, lag(unit_price) OVER w AS previous_price, unit_price,
+             lag(_batch_date) OVER w AS pb FROM h WINDOW w AS (PARTITION BY product_id ORDER BY _batch_date))
+SELECT product_id, _batch_date, previous_price, unit_price FROM l
+WHERE pb IS NOT NULL AND unit_price IS DISTINCT FROM previous_price
+"""

@@ -21,7 +21,7 @@ from strata.functions.columns import differs, stable_bigint_key, upper_trim, yyy
 from strata.operators.dedupe import ascending, keep_greatest
 from strata.operators.joins import hot_keys, point_in_time_join, skew_safe_join
 from strata.plans.clean import (CLEAN_ORDER_LINES_SQL, CLEAN_PRODUCTS_SQL, clean_customers, clean_order_lines,
-                                clean_products)
+                                clean_products, order_rules)
 from strata.sources.tables import Lake
 
 CUSTOMER_ATTRS = ["name", "city", "region", "email"]
@@ -458,3 +458,37 @@ WITH ranked AS (
 )
 SELECT customer_id, name, city, region, email, _batch_date AS first_batch_date FROM ranked WHERE rn = 1
 """
+
+
+def order_line_lifecycle(raw_orders: DataFrame) -> DataFrame:
+    """Accumulating snapshot per order line: when it was first seen, first valid and last delivered.
+
+    One aggregation over the raw rows with a milestone per column; copies and
+    invalid copies are counted alongside.
+    """
+    bad = F.lit(False)
+    for cond in order_rules().values():
+        bad = bad | ~F.coalesce(cond, F.lit(False))
+    g = raw_orders.groupBy("order_id", "order_line_id").agg(
+        F.min("_batch_date").alias("first_seen_batch"),
+        F.min(F.when(~bad, F.col("_batch_date"))).alias("first_valid_batch"),
+        F.max("_batch_date").alias("last_seen_batch"),
+        F.count(F.lit(1)).alias("copies"), F.count_if(bad).alias("invalid_copies"))
+    return g.withColumn("days_to_valid", F.datediff(F.to_date("first_valid_batch"), F.to_date("first_seen_batch")))
+
+
+def run_order_line_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    return order_line_lifecycle(Lake(spark, root).order_lines)
+
+
+ORDER_LINE_LIFECYCLE_SQL = """
+SELECT order_id, order_line_id, min(_batch_date) AS first_seen_batch,
+       min(_batch_date) FILTER (WHERE amount IS NOT NULL AND amount >= 0 AND quantity IS NOT NULL AND quantity >= 0)
+         AS first_valid_batch,
+       max(_batch_date) AS last_seen_batch, count(*) AS copies,
+       count(*) FILTER (WHERE amount IS NULL OR amount < 0 OR quantity IS NULL OR quantity < 0) AS invalid_copies,
+       (CAST(min(_batch_date) FILTER (WHERE amount IS NOT NULL AND amount >= 0 AND quantity IS NOT NULL
+                                      AND quantity >= 0) AS DATE) - CAST(min(_batch_date) AS DATE))::INT
+         AS days_to_valid
+FROM order_lines GROUP BY 1, 2
+"""
