@@ -23,11 +23,22 @@ def tag_failures(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
     return df.withColumn(FAILED, sorted_name_array(fails))
 
 
+def passes_all(rules: dict[str, Column]) -> Column:
+    """TRUE when every rule holds; a NULL rule result fails."""
+    ok = F.lit(True)
+    for cond in rules.values():
+        ok = ok & F.coalesce(cond, F.lit(False))
+    return ok
+
+
 def split_good_bad(df: DataFrame, rules: dict[str, Column]) -> tuple[DataFrame, DataFrame]:
-    """Good rows (no rule failed) and bad rows with their failed rule names."""
-    tagged = tag_failures(df, rules)
-    good = tagged.filter(F.size(FAILED) == 0).drop(FAILED)
-    bad = tagged.filter(F.size(FAILED) > 0)
+    """Good rows (no rule failed) and bad rows with their failed rule names.
+
+    The good side is a plain filter; rule names are only built for bad rows.
+    """
+    ok = passes_all(rules)
+    good = df.filter(ok)
+    bad = tag_failures(df.filter(~ok), rules)
     return good, bad
 
 

@@ -86,7 +86,8 @@ def components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
 
     Each round gives every thing the smallest label of its people and every
     person the smallest label of its things.  Rounds stop when no label
-    changes (one scalar per round reaches the driver).
+    changes (one scalar per round reaches the driver); a graph that has not
+    settled after ``max_rounds`` raises instead of returning partial clusters.
     """
     spark = links.sparkSession
     checkpoint_root(spark)
@@ -100,8 +101,8 @@ def components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
         changed = new.filter(F.col("label") != F.col("_old")).limit(1).count()
         labels = new.drop("_old")
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 def rings(vertices: DataFrame, edges: DataFrame, max_sharers: int = 50) -> DataFrame:

@@ -15,16 +15,18 @@ def read_permissive(spark: SparkSession, path: str, schema: str, fmt: str = "csv
                     **options) -> tuple[DataFrame, DataFrame]:
     """Read with a declared schema; return (good rows, malformed rows with their raw text).
 
-    The corrupt-record column is materialized once (cached) before it is
-    split, since Spark only fills it reliably on a full read of the rows.
+    The parsed rows, with their source file, are materialized once (cached and
+    counted) before they are split, since Spark fills the corrupt-record column
+    only on a full read of the rows.
     """
     reader = spark.read.schema(f"{schema}, {CORRUPT} STRING").option("mode", "PERMISSIVE").option(
         "columnNameOfCorruptRecord", CORRUPT)
     for k, v in options.items():
         reader = reader.option(k, v)
-    df = reader.format(fmt).load(path).cache()
-    good = df.filter(F.col(CORRUPT).isNull()).drop(CORRUPT)
-    bad = df.filter(F.col(CORRUPT).isNotNull()).select(CORRUPT, F.col("_metadata.file_path").alias("file_path"))
+    df = reader.format(fmt).load(path).withColumn("file_path", F.col("_metadata.file_path")).cache()
+    df.count()
+    good = df.filter(F.col(CORRUPT).isNull()).drop(CORRUPT, "file_path")
+    bad = df.filter(F.col(CORRUPT).isNotNull()).select(CORRUPT, "file_path")
     return good, bad
 
 

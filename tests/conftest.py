@@ -11,6 +11,7 @@ def spark():
     checkpoints = tempfile.mkdtemp(prefix="strata-test-ckpt-")
     session = build_session("local[4]", app="strata-tests", shuffle_partitions=4,
                             extra={"spark.checkpoint.dir": checkpoints,
+                                   "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="strata-test-wh-"),
                                    "spark.sql.autoBroadcastJoinThreshold": "-1"})
     yield session
     session.stop()

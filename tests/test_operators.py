@@ -251,3 +251,10 @@ def test_scalar_helpers(spark):
     assert float(r.tn) == -2.78 and float(r.tp) == 2.78
     assert (r.ja, r.jc, r.jd) == (None, "5", "x")
 
+
+
+def test_deep_hierarchy_fails_loudly(spark):
+    chain = spark.createDataFrame([(i, i - 1 if i > 1 else None) for i in range(1, 8)], "id int, parent int")
+    assert hierarchy.walk_hierarchy(chain, "id", "parent", max_depth=7).count() == 7
+    with pytest.raises(RuntimeError):
+        hierarchy.walk_hierarchy(chain, "id", "parent", max_depth=4)
