@@ -18,7 +18,8 @@ from strata.streaming import devices
 from strata.streaming.accounts import CHANGE_SCHEMA, AccountUpserter, upsert_stream
 from strata.streaming.orders import (EVENT_SCHEMA, MESSAGE_SCHEMA, BurstAlerter, OrderEventCleaner,
                                      clean_messages, drain_windows, final_watermark, folder_stream, land_messages,
-                                     reorder_stream, running_totals_stream, table_stream, windowed_revenue_stream)
+                                     release_bucket, reorder_stream, running_totals_stream, table_stream,
+                                     windowed_revenue_stream)
 from strata.streaming.sinks import AppendSink, KeyedDeltaSink, fan_out
 
 
@@ -123,21 +124,16 @@ def run_stream_burst_alert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drain_release(emitted: DataFrame | None, events: DataFrame) -> DataFrame:
-    """Released events plus those still buffered when a finite replay ended, continuing each region's order."""
-    if emitted is None:
-        w = Window.partitionBy("region").orderBy("event_time", "order_id")
-        return events.select("region", F.row_number().over(w).cast("long").alias("seq"), "order_id", "event_time",
-                             "amount")
-    top = emitted.groupBy(F.col("region").alias("_r")).agg(F.max("seq").alias("_top"))
-    done = emitted.select(F.col("region").alias("_r"), F.col("order_id").alias("_o"), F.col("event_time").alias("_e"))
-    rest = events.join(done, F.col("region").eqNullSafe(F.col("_r")) & (F.col("order_id") == F.col("_o"))
-                       & (F.col("event_time") == F.col("_e")), "left_anti")
-    w = Window.partitionBy("region").orderBy("event_time", "order_id")
-    rest = (rest.withColumn("_n", F.row_number().over(w))
-            .join(top, F.col("region").eqNullSafe(F.col("_r")), "left")
-            .select("region", (F.coalesce("_top", F.lit(0)) + F.col("_n")).cast("long").alias("seq"), "order_id",
-                    "event_time", "amount"))
-    return emitted.select(*rest.columns).unionByName(rest)
+    """Released buckets plus the buckets still buffered when a finite replay ended, numbered the same way."""
+    b = release_bucket(events)
+    if emitted is not None:
+        done = emitted.select(F.col("region").alias("_r"), F.col("bucket_start").alias("_b")).distinct()
+        b = b.join(done, F.col("region").eqNullSafe(F.col("_r")) & (F.col("bucket_start") == F.col("_b")),
+                   "left_anti")
+    w = Window.partitionBy("region", "bucket_start").orderBy("event_time", "order_id")
+    rest = b.select("region", "bucket_start", F.row_number().over(w).cast("long").alias("seq"), "order_id",
+                    "event_time", "amount")
+    return rest if emitted is None else emitted.select(*rest.columns).unionByName(rest)
 
 
 def run_stream_reorder_events(spark: SparkSession, root: str) -> DataFrame:

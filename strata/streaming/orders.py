@@ -213,53 +213,65 @@ class BurstAlerter:
             [], "region string, order_id bigint, event_time timestamp, events_in_window bigint")
 
 
-RELEASE_SCHEMA = "region STRING, seq LONG, order_id BIGINT, event_time TIMESTAMP, amount DOUBLE"
-BUFFER_SCHEMA = "next_seq LONG, order_ids ARRAY<BIGINT>, times ARRAY<LONG>, amounts ARRAY<DOUBLE>"
+RELEASE_SCHEMA = ("region STRING, bucket_start TIMESTAMP, seq LONG, order_id BIGINT, event_time TIMESTAMP, "
+                  "amount DOUBLE")
+BUFFER_SCHEMA = "order_ids ARRAY<BIGINT>, times ARRAY<LONG>, amounts ARRAY<DOUBLE>"
+RELEASE_BUCKET = "1 minute"
 
 
 def _release(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Buffer a region's events and release those at or before the watermark in event-time order."""
-    region = key[0]
+    """Buffer one region's events of one event-time bucket; release them in order once the bucket closes.
+
+    A bucket is closed when the watermark passes its end (or its timeout
+    fires); its events are then sorted by event time and order id and
+    numbered from 1.
+    """
+    region, bucket = key[0], key[1]
+    bucket_end_ms = int(pd.Timestamp(bucket).value // 1_000_000) + 60_000
+    parts = []
     if state.exists:
-        next_seq, ids, times, amounts = state.get
-        buf = pd.DataFrame({"order_id": list(ids), "t": list(times), "amount": list(amounts)})
-    else:
-        next_seq, buf = 1, None
-    parts = [] if buf is None else [buf]
+        ids, times, amounts = state.get
+        parts.append(pd.DataFrame({"order_id": list(ids), "t": list(times), "amount": list(amounts)}))
     for f in frames:
         if len(f):
-            parts.append(pd.DataFrame({"order_id": f["order_id"].astype("int64"), "amount": f["amount"].astype("float64"),
+            parts.append(pd.DataFrame({"order_id": f["order_id"].astype("int64"),
+                                       "amount": f["amount"].astype("float64"),
                                        "t": f["event_time"].astype("int64") // 1000}))
+    closed = state.hasTimedOut or state.getCurrentWatermarkMs() >= bucket_end_ms
     if not parts:
-        if state.exists and state.hasTimedOut:
+        if state.exists and closed:
             state.remove()
         return
     buf = pd.concat(parts, ignore_index=True)
-    if state.hasTimedOut:
-        ready = buf
-    else:
-        wm = state.getCurrentWatermarkMs() * 1000
-        ready = buf[buf["t"] <= wm]
-    ready = ready.sort_values(["t", "order_id"], kind="mergesort")
-    rest = buf.drop(ready.index)
-    if len(rest):
-        state.update((int(next_seq + len(ready)), [int(x) for x in rest["order_id"]],
-                      [int(x) for x in rest["t"]], [float(x) for x in rest["amount"]]))
-        state.setTimeoutTimestamp(int(rest["t"].min() // 1000) + 1)
-    else:
+    if not closed:
+        state.update(([int(x) for x in buf["order_id"]], [int(x) for x in buf["t"]],
+                      [float(x) for x in buf["amount"]]))
+        state.setTimeoutTimestamp(bucket_end_ms)
+        return
+    if state.exists:
         state.remove()
-    if len(ready):
-        yield pd.DataFrame({"region": region, "seq": range(int(next_seq), int(next_seq) + len(ready)),
-                            "order_id": ready["order_id"].astype("int64").values,
-                            "event_time": pd.to_datetime(ready["t"].astype("int64").values, unit="us"),
-                            "amount": ready["amount"].astype("float64").values})
+    ready = buf.sort_values(["t", "order_id"], kind="mergesort")
+    yield pd.DataFrame({"region": region, "bucket_start": pd.Timestamp(bucket), "seq": range(1, len(ready) + 1),
+                        "order_id": ready["order_id"].astype("int64").values,
+                        "event_time": pd.to_datetime(ready["t"].astype("int64").values, unit="us"),
+                        "amount": ready["amount"].astype("float64").values})
+
+
+def release_bucket(events: DataFrame) -> DataFrame:
+    return events.withColumn("bucket_start", F.window("event_time", RELEASE_BUCKET).start)
 
 
 def reorder_stream(events: DataFrame, sink, checkpoint: str, available_now: bool = True,
                    interval: str = "30 seconds") -> StreamingQuery:
-    """Release each region's events in event-time order once the watermark has passed them."""
+    """Release each region's events in event-time order, one closed one-minute bucket at a time.
+
+    State is kept per (region, bucket), so a region carrying most of the
+    traffic is spread over many small groups, each holding one minute of its
+    events until the watermark passes the bucket's end.  A region's order is
+    (bucket_start, seq).
+    """
     ship_package(events.sparkSession)
-    released = (events.withWatermark("event_time", WATERMARK).groupBy("region")
+    released = (release_bucket(events.withWatermark("event_time", WATERMARK)).groupBy("region", "bucket_start")
                 .applyInPandasWithState(_release, RELEASE_SCHEMA, BUFFER_SCHEMA, "append",
                                         GroupStateTimeout.EventTimeTimeout))
     w = released.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)

@@ -50,9 +50,16 @@ def test_reorder_releases_in_event_time_order(spark, data_root):
     ev = events.run_parsed_orders(spark, data_root)
     assert out.count() == ev.count()
     from pyspark.sql import Window
-    w = Window.partitionBy("region").orderBy("event_time", "order_id")
-    want = ev.select("region", F.row_number().over(w).cast("long").alias("seq"), "order_id", "event_time", "amount")
+    from strata.streaming.orders import release_bucket
+    w = Window.partitionBy("region", "bucket_start").orderBy("event_time", "order_id")
+    want = release_bucket(ev).select("region", "bucket_start", F.row_number().over(w).cast("long").alias("seq"),
+                                     "order_id", "event_time", "amount")
     _same(out, want)
+    whole = Window.partitionBy("region").orderBy("event_time", "order_id")
+    a = out.select("region", "order_id", F.row_number().over(
+        Window.partitionBy("region").orderBy("bucket_start", "seq")).alias("p"))
+    b = ev.select("region", "order_id", F.row_number().over(whole).alias("p"))
+    _same(a, b)
 
 
 def _split_source(spark, root, parts=4):
