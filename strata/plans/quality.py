@@ -238,7 +238,7 @@ def erase(spark: SparkSession, lake: Lake, is_subject, out_root: str) -> DataFra
     star = Star(spark, lake.root)
     keyed = star.keyed_lines()
     subject_keys = star.dim_customer.filter(is_subject(F.col("customer_id"))).select("customer_key")
-    fact_subject = keyed.join(F.broadcast(subject_keys).withColumn("_sk", F.lit(True)), "customer_key", "left").withColumn(
+    fact_subject = keyed.join(subject_keys.withColumn("_sk", F.lit(True)), "customer_key", "left").withColumn(
         "_subject", F.coalesce("_sk", F.lit(False)) | F.coalesce(is_subject(F.col("customer_id")), F.lit(False)))
     layers = {
         "raw_orders": lake.order_lines.withColumn("_subject", F.coalesce(is_subject(F.col("customer_id")), F.lit(False))),
@@ -260,7 +260,7 @@ def erase(spark: SparkSession, lake: Lake, is_subject, out_root: str) -> DataFra
         df.filter(~F.col("_subject")).drop("_subject").write.mode("overwrite").parquet(path)
         kept = spark.read.parquet(path)
         if name == "fact_sales":
-            remaining = kept.join(F.broadcast(subject_keys), "customer_key", "left_semi").unionByName(
+            remaining = kept.join(subject_keys, "customer_key", "left_semi").unionByName(
                 kept.filter(F.coalesce(is_subject(F.col("customer_id")), F.lit(False)))).count()
         else:
             remaining = kept.filter(F.coalesce(is_subject(F.col("customer_id")), F.lit(False))).count()

@@ -34,6 +34,7 @@ SCHEMA = ("seq bigint, op string, account_id bigint, email string, tier string,
 
 
 def _feed(spark):
+    # made-up change feed for the test: accounts, emails and balances are invented
     t = dt.datetime(2025, 1, 1, 12)
     h = dt.timedelta(hours=30)
     rows = [

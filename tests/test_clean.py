@@ -15,6 +15,7 @@ def test_clean_layer_matches_sql(spark, request, which):
 def test_latest_valid_row_wins_and_bad_rows_never_reach_clean(spark):
     import datetime as dt
     from decimal import Decimal
+    # made-up order lines for the test: a correction, an invalid correction, an exact repeat and a NULL quantity
     t1 = dt.datetime(2026, 8, 2, 1)
     t2 = dt.datetime(2026, 8, 3, 1)
     rows = [

@@ -15,7 +15,8 @@ def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((x is None, x) for x in r))
 
 
-# Customers and orders as in a worked SQL example: ids 1-4, one order with a NULL customer.
+# Customers and orders made up for the test, shaped like a worked SQL example: ids 1-4, one order with a NULL
+# customer.
 def _customers(spark):
     return spark.createDataFrame([(1, "Ann", "Oslo"), (2, "Bo", "Rome"), (3, "Cy", "Oslo"), (4, "Di", None)],
                                  "id int, name string, city string")
