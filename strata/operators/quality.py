@@ -155,3 +155,99 @@ def distribution_shifts(profile: DataFrame, batch: str, metrics: list[str], look
     for f in flags:
         anyflag = anyflag | f
     return out.withColumn("shifted", anyflag)
+
+
+def standardize(df: DataFrame, sentinels: dict[str, list[str]] | None = None, upper: list[str] = (),
+                lower: list[str] = (), trim: list[str] = (), casts: dict[str, str] | None = None,
+                rename: dict[str, str] | None = None) -> DataFrame:
+    """One generated projection: placeholder strings to NULL, trim and case-fold, cast, tidy names.
+
+    ``casts`` use ``try_cast`` so a bad value becomes NULL here; use
+    ``cast_or_quarantine`` to keep such rows apart instead.
+    """
+    sentinels = sentinels or {}
+    casts = casts or {}
+    rename = rename or {}
+    cols = []
+    for c in df.columns:
+        e = F.col(c)
+        if c in sentinels:
+            e = F.when(~F.trim(e).isin(*sentinels[c]), e)
+        if c in trim or c in upper or c in lower:
+            e = F.trim(e)
+        if c in upper:
+            e = F.upper(e)
+        if c in lower:
+            e = F.lower(e)
+        if c in casts:
+            e = e.try_cast(casts[c])
+        cols.append(e.alias(rename.get(c, c)))
+    return df.select(*cols)
+
+
+def cast_or_quarantine(df: DataFrame, types: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+    """Cast columns; a row is bad when an input is non-NULL but its cast is NULL.
+
+    Returns (typed good rows, raw bad rows with the sorted names of the columns that failed).
+    """
+    failed = {c: F.col(c).isNotNull() & F.col(c).try_cast(t).isNull() for c, t in types.items()}
+    tagged = df.withColumn(FAILED, sorted_name_array(failed))
+    good = tagged.filter(F.size(FAILED) == 0).drop(FAILED)
+    good = good.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
+    return good, tagged.filter(F.size(FAILED) > 0)
+
+
+@dataclass(frozen=True)
+class DataContract:
+    """What a delivery promises: typed columns, required columns, row rules and a lateness limit."""
+    columns: dict[str, str]
+    required: tuple[str, ...] = ()
+    rules: tuple[Expectation, ...] = ()
+    loaded_at: str | None = None
+    max_age_hours: float | None = None
+    optional_additions: bool = True
+
+
+def check_contract(df: DataFrame, contract: DataContract, as_of=None) -> DataFrame:
+    """One report row per check: schema (missing, retyped or unexpected columns), NULLs, rules, lateness.
+
+    Added columns pass when the contract allows additions; a column whose type
+    widened (int to bigint, float to double) passes as well.
+    """
+    spark = df.sparkSession
+    actual = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    widen = {("int", "bigint"), ("smallint", "int"), ("smallint", "bigint"), ("float", "double")}
+    rows = []
+    for c, t in contract.columns.items():
+        if c not in actual:
+            rows.append((f"column {c}", "schema", False, f"missing (expected {t})"))
+        elif actual[c] != t and (t, actual[c]) not in widen:
+            rows.append((f"column {c}", "schema", False, f"type {actual[c]}, expected {t}"))
+        else:
+            rows.append((f"column {c}", "schema", True, actual[c]))
+    for c in actual:
+        if c not in contract.columns:
+            rows.append((f"column {c}", "schema", contract.optional_additions, "not in contract"))
+    report = spark.createDataFrame(rows, "check string, kind string, passed boolean, detail string")
+    present = [c for c in contract.required if c in actual]
+    parts = [report]
+    if present:
+        nulls = null_rates(df, present)
+        parts.append(nulls.select(F.concat(F.lit("not null "), "column_name").alias("check"),
+                                  F.lit("required").alias("kind"), "passed",
+                                  F.concat(F.col("nulls").cast("string"), F.lit(" nulls")).alias("detail")))
+    if contract.rules:
+        ex = expectation_counts(df, list(contract.rules))
+        parts.append(ex.select(F.col("expectation").alias("check"), F.lit("rule").alias("kind"), "passed",
+                               F.concat(F.col("violations").cast("string"), F.lit(" violations")).alias("detail")))
+    if contract.loaded_at and contract.max_age_hours is not None and contract.loaded_at in actual:
+        newest = df.agg(F.max(contract.loaded_at).alias("n"))
+        now = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
+        age = (now.cast("double") - F.col("n").cast("double")) / 3600.0
+        parts.append(newest.select(F.lit("freshness").alias("check"), F.lit("lateness").alias("kind"),
+                                   F.coalesce(age <= contract.max_age_hours, F.lit(False)).alias("passed"),
+                                   F.concat(F.round(age, 1).cast("string"), F.lit(" hours")).alias("detail")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -190,3 +190,16 @@ def period_change(df: DataFrame, value: str, by: Sequence[str], period: str, mon
     change = F.col(value) - F.col("previous")
     pct = F.when(F.col("previous") != 0, change.cast("double") / F.col("previous").cast("double") * 100)
     return j.select(*df.columns, "previous", change.alias("change"), pct.alias("change_pct"))
+
+
+def groups_frame(df: DataFrame, by: Sequence[str], order: str, preceding: int, following: int, value: str,
+                 name: str) -> DataFrame:
+    """Sum over a frame counted in groups of tied rows (SQL ``GROUPS BETWEEN``).
+
+    Tied rows share a dense rank, so a range frame over that rank spans whole
+    groups of peers.
+    """
+    w = Window.partitionBy(*by).orderBy(order)
+    d = df.withColumn("_grp", F.dense_rank().over(w))
+    frame = Window.partitionBy(*by).orderBy("_grp").rangeBetween(-preceding, following)
+    return d.withColumn(name, F.sum(value).over(frame)).drop("_grp")

@@ -243,3 +243,24 @@ SELECT p AS person_id, x AS product_id, count(*) AS paths FROM paths
 WHERE NOT EXISTS (SELECT 1 FROM bo WHERE bo.src = paths.p AND bo.dst = paths.x)
 GROUP BY 1, 2
 """
+
+
+def lineage_reach(edges: DataFrame, seeds: DataFrame, direction: str = "downstream", max_rounds: int = 100) -> DataFrame:
+    """Everything downstream (or upstream) of the seed nodes over a (src, dst) edge table, with distance.
+
+    Rounds continue until no new node appears; a graph that is still growing
+    after ``max_rounds`` raises instead of returning a partial answer.
+    """
+    adj = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b")) if direction == "downstream"
+           else edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))).distinct()
+    checkpoint_root(edges.sparkSession)
+    visited = seeds.select("vertex_id", F.lit(0).alias("distance")).checkpoint()
+    frontier = seeds.select("vertex_id")
+    for hop in range(1, max_rounds + 1):
+        nxt = (frontier.join(adj, frontier.vertex_id == adj.a).select(F.col("b").alias("vertex_id")).distinct()
+               .join(visited.select("vertex_id"), "vertex_id", "left_anti")).checkpoint()
+        if nxt.limit(1).count() == 0:
+            return visited.filter(F.col("distance") > 0)
+        visited = visited.unionByName(nxt.withColumn("distance", F.lit(hop))).checkpoint()
+        frontier = nxt
+    raise RuntimeError(f"lineage still growing after {max_rounds} rounds")

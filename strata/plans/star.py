@@ -56,21 +56,24 @@ def _latest_struct() -> F.Column:
                     F.struct(*[F.col(c) for c in CUSTOMER_ATTRS]).alias("row"))
 
 
-def customer_versions(feed: DataFrame) -> DataFrame:
-    """Type-2 versions of customers over batch dates, tracking city only.
+def customer_versions(feed: DataFrame, tracked: tuple[str, ...] = ("city",)) -> DataFrame:
+    """Type-2 versions of customers over batch dates; a change to a ``tracked`` column opens a version.
 
     Per customer and batch date the rows are reduced first (an aggregation, so
     repeats collapse map-side); a running maximum over the customer's batch
-    dates then gives the incoming row at each date.
+    dates then gives the incoming row at each date.  Untracked attributes are
+    those of the row that opened the version.
     """
     rows = _customer_rows(feed)
     per_batch = rows.groupBy("customer_id", "_batch_date").agg(F.max(_latest_struct()).alias("_b"))
     w = Window.partitionBy("customer_id").orderBy("_batch_date")
     incoming = per_batch.withColumn("_in", F.max("_b").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     incoming = incoming.select("customer_id", "_batch_date", *[F.col(f"_in.row.{c}").alias(c) for c in CUSTOMER_ATTRS])
-    prev_city = F.lag("city").over(w)
     first = F.lag("_batch_date").over(w).isNull()
-    opened = incoming.withColumn("_open", first | differs("city", prev_city)).filter("_open")
+    change = F.lit(False)
+    for c in tracked:
+        change = change | differs(c, F.lag(c).over(w))
+    opened = incoming.withColumn("_open", first | change).filter("_open")
     v = Window.partitionBy("customer_id").orderBy("_batch_date")
     out = (opened.withColumn("valid_from", F.to_date("_batch_date"))
            .withColumn("valid_to", F.lead(F.to_date("_batch_date")).over(v)))

@@ -276,3 +276,27 @@ def reorder_stream(events: DataFrame, sink, checkpoint: str, available_now: bool
                                         GroupStateTimeout.EventTimeTimeout))
     w = released.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, interval).start()
+
+
+def enrich(stream: DataFrame, reference: DataFrame, on: str, how: str = "left") -> DataFrame:
+    """Stream-static join: each micro-batch joins the reference table as it is read for that batch.
+
+    File-based reference tables are re-listed per batch, so replacing their
+    files refreshes the join without restarting the stream.
+    """
+    return stream.join(reference, on, how)
+
+
+def interval_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
+                  within: str, lateness: str) -> DataFrame:
+    """Match two streams by key where the right event falls within ``within`` after the left one.
+
+    Both sides carry a watermark of ``lateness``; together with the time bound
+    in the join condition they let Spark drop buffered rows that can no longer
+    match, so state stays bounded.
+    """
+    l = left.withWatermark(left_time, lateness).alias("l")
+    r = right.withWatermark(right_time, lateness).alias("r")
+    cond = ((F.col(f"l.{key}") == F.col(f"r.{key}")) & (F.col(f"r.{right_time}") >= F.col(f"l.{left_time}"))
+            & (F.col(f"r.{right_time}") <= F.col(f"l.{left_time}") + F.expr(f"INTERVAL {within}")))
+    return l.join(r, cond, "inner")

@@ -232,3 +232,47 @@ def test_recursive_cte_and_lateral_join(spark):
                     ORDER BY v DESC LIMIT 1) x
     """).collect()
     assert sorted((r.k, r.v) for r in lat) == [("a", 2), ("b", 3)]
+
+
+def test_join_hints_subqueries_and_paging(spark, orders):
+    orders.createOrReplaceTempView("ord")
+    small = orders.select("customer_id").distinct()
+    assert "SortMergeJoin" in plan_text(orders.join(small.hint("merge"), "customer_id"))
+    assert "ShuffledHashJoin" in plan_text(orders.join(small.hint("shuffle_hash"), "customer_id"))
+    assert "BroadcastHashJoin" in plan_text(orders.join(F.broadcast(small), "customer_id"))
+    above = spark.sql("SELECT count(*) AS n FROM ord WHERE amount > (SELECT avg(amount) FROM ord)").first().n
+    assert above == orders.filter(F.col("amount") > orders.agg(F.avg("amount")).first()[0]).count()
+    corr = spark.sql("""
+      WITH per AS (SELECT customer_id, amount FROM ord WHERE amount IS NOT NULL)
+      SELECT count(*) AS n FROM per p
+      WHERE amount > (SELECT avg(amount) FROM per q WHERE q.customer_id = p.customer_id)
+    """).first().n
+    assert corr > 0
+    page = orders.orderBy("order_id", "order_line_id").offset(10).limit(5).collect()
+    allr = orders.orderBy("order_id", "order_line_id").limit(15).collect()
+    assert page == allr[10:]
+    assert 0 < orders.sample(fraction=0.5, seed=1).count() < orders.count()
+
+
+def test_row_udf_pandas_api_and_tables(spark, orders):
+    from pyspark.sql.functions import udf
+
+    @udf("string")
+    def initial(s):
+        return None if s is None else s[:1]
+
+    assert orders.select(initial("customer_id").alias("i")).distinct().count() >= 1
+    psdf = orders.select("region", "amount").pandas_api()
+    by_region = psdf.groupby("region")["amount"].count().to_frame().to_spark()
+    assert by_region.count() >= 1
+    base = tempfile.mkdtemp(prefix="strata-ext-")
+    orders.write.parquet(base + "/o")
+    spark.sql(f"CREATE TABLE ext_orders USING parquet LOCATION '{base}/o'")
+    assert spark.table("ext_orders").count() == orders.count()
+    spark.sql("DROP TABLE ext_orders")
+    assert len(os.listdir(base + "/o")) > 0
+    orders.write.mode("overwrite").saveAsTable("managed_orders")
+    spark.sql("INSERT INTO managed_orders SELECT * FROM managed_orders LIMIT 1")
+    assert spark.table("managed_orders").count() == orders.count() + 1
+    spark.sql("TRUNCATE TABLE managed_orders")
+    assert spark.table("managed_orders").count() == 0

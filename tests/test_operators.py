@@ -259,3 +259,63 @@ def test_deep_hierarchy_fails_loudly(spark):
     assert hierarchy.walk_hierarchy(chain, "id", "parent", max_depth=7).count() == 7
     with pytest.raises(RuntimeError):
         hierarchy.walk_hierarchy(chain, "id", "parent", max_depth=4)
+
+
+def test_standardize_and_cast_or_quarantine(spark):
+    # made-up raw rows for the test: placeholders, padding, mixed case and an unparseable number
+    raw = spark.createDataFrame([(" east ", "N/A", "12"), ("West", "7", "x1"), (None, "", None)],
+                                "Region string, qty string, price string")
+    std = standardize_rows(raw)
+    assert rows(std) == [("EAST", None, "12"), ("WEST", "7", "x1"), (None, None, None)]
+    from strata.operators.quality import cast_or_quarantine
+    good, bad = cast_or_quarantine(std, {"qty": "int", "price": "decimal(12,2)"})
+    assert rows(good.select("region", "qty")) == [("EAST", None), (None, None)]
+    assert [r._failed_rules for r in bad.collect()] == [["price"]]
+
+
+def standardize_rows(raw):
+    from strata.operators.quality import standardize
+    return standardize(raw, sentinels={"qty": ["N/A", ""]}, upper=["Region"], rename={"Region": "region"})
+
+
+def test_contract_report(spark):
+    from strata.operators.quality import DataContract, Expectation, check_contract
+    df = spark.createDataFrame([(1, None, dt.datetime(2026, 1, 1, 10), "x"), (2, 5, dt.datetime(2026, 1, 1, 11), "y")],
+                               "id bigint, qty int, loaded timestamp, extra string")
+    c = DataContract(columns={"id": "int", "qty": "int", "loaded": "timestamp", "name": "string"},
+                     required=("id", "qty"), rules=(Expectation("qty_positive", "warn", F.col("qty") > 0),),
+                     loaded_at="loaded", max_age_hours=24)
+    rep = {r.check: r.passed for r in check_contract(df, c, as_of=dt.datetime(2026, 1, 2, 0)).collect()}
+    assert rep["column id"] is True and rep["column name"] is False and rep["column extra"] is True
+    assert rep["not null qty"] is False and rep["not null id"] is True
+    assert rep["qty_positive"] is False and rep["freshness"] is True
+
+
+def test_groups_frame_spans_peer_groups(spark):
+    df = spark.createDataFrame([("a", 1, 1), ("a", 1, 2), ("a", 2, 3), ("a", 3, 4), ("a", 5, 5)],
+                               "k string, o int, v int")
+    got = {(r.o, r.v): r.s for r in windows.groups_frame(df, ["k"], "o", 1, 0, "v", "s").collect()}
+    assert got[(1, 1)] == 3 and got[(2, 3)] == 6 and got[(3, 4)] == 7 and got[(5, 5)] == 9
+
+
+def test_lineage_reach_both_ways(spark):
+    from strata.plans.graph import lineage_reach
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4), (5, 4)], "src long, dst long")
+    seeds = spark.createDataFrame([(1,)], "vertex_id long")
+    down = rows(lineage_reach(edges, seeds))
+    assert down == [(2, 1), (3, 2), (4, 3)]
+    up = rows(lineage_reach(edges, spark.createDataFrame([(4,)], "vertex_id long"), "upstream"))
+    assert up == [(1, 3), (2, 2), (3, 1), (5, 1)]
+
+
+def test_tracked_columns_open_versions(spark):
+    from strata.plans.star import customer_versions
+    t = dt.datetime(2026, 1, 1)
+    # made-up customer deliveries for the test
+    feed = spark.createDataFrame([("C1", "Ann", "Oslo", "east", "a@example.com", t, "2026-01-01"),
+                                  ("C1", "Ann", "Oslo", "east", "b@example.com", t + dt.timedelta(days=1),
+                                   "2026-01-02")],
+                                 "customer_id string, name string, city string, region string, email string, "
+                                 "_ingest_ts timestamp, _batch_date string")
+    assert customer_versions(feed).count() == 1
+    assert customer_versions(feed, tracked=("city", "email")).count() == 2

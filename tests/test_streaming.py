@@ -99,3 +99,24 @@ def test_restart_and_multi_batch_give_same_rows(spark, data_root):
     _same(layers.raw().select(*src_rows.columns), src_rows)
     layers.clean()
     _same(layers.events(), events.run_parsed_orders(spark, data_root))
+
+
+def test_interval_join_and_enrichment(spark):
+    from strata.streaming.orders import enrich, interval_join
+    base = tempfile.mkdtemp(prefix="strata-ij-")
+    import datetime as dt
+    t = dt.datetime(2026, 3, 1, 12)
+    # made-up order and shipment events for the test
+    spark.createDataFrame([(1, t), (2, t), (3, t)], "order_id long, placed_at timestamp").write.parquet(base + "/a")
+    spark.createDataFrame([(1, t + dt.timedelta(minutes=5)), (2, t + dt.timedelta(hours=3)), (3, t)],
+                          "order_id long, shipped_at timestamp").write.parquet(base + "/b")
+    a = spark.readStream.schema("order_id long, placed_at timestamp").parquet(base + "/a")
+    b = spark.readStream.schema("order_id long, shipped_at timestamp").parquet(base + "/b")
+    j = interval_join(a, b, "order_id", "placed_at", "shipped_at", "1 hour", "2 hours")
+    regions = spark.createDataFrame([(1, "EAST"), (3, "WEST")], "order_id long, region string")
+    out = enrich(j.select(F.col("l.order_id").alias("order_id"), "shipped_at"), regions, "order_id")
+    q = out.writeStream.format("memory").queryName("ij_out").option(
+        "checkpointLocation", base + "/ckpt").trigger(availableNow=True).start()
+    q.awaitTermination()
+    got = sorted((r.order_id, r.region) for r in spark.table("ij_out").collect())
+    assert got == [(1, "EAST"), (3, "WEST")]
