@@ -33,9 +33,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Lake:
-    """Lazy accessors for the tables under one root folder."""
+    """Lazy accessors for the tables under one root folder.
+
+    The lake stores UTC instants and its days are UTC days, so the session
+    time zone is pinned to UTC for every job that reads it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.root = root.rstrip("/")
 
