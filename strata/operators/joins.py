@@ -46,6 +46,10 @@ def skew_safe_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: s
     ``spread_by`` names the ``big`` columns that pick a row's sub-key; they
     should tell its rows apart (the row's own key).  The output has the
     columns of ``big`` followed by the non-key columns of ``small``.
+
+    Pass ``hot`` when ``big`` is derived (deduplicated, joined): sampling a
+    derived table recomputes it, while sampling the raw key column is a cheap
+    scan of one column.
     """
     if hot is None:
         hot = hot_keys(big, keys)
@@ -74,7 +78,7 @@ def skew_safe_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: s
 
 def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, at: str, valid_from: str,
                        valid_to: str, how: str = "left", salts: int = 16,
-                       spread_by: Sequence[str] | None = None) -> DataFrame:
+                       spread_by: Sequence[str] | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Attach to each fact the version of its key valid at ``at``: ``valid_from <= at < valid_to``.
 
     A NULL ``valid_to`` means the version is still open.  Versions of one key
@@ -84,7 +88,8 @@ def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, at: str,
     """
     in_range = ((F.col(f"_s.{valid_from}") <= F.col(f"_b.{at}"))
                 & (F.col(f"_s.{valid_to}").isNull() | (F.col(f"_b.{at}") < F.col(f"_s.{valid_to}"))))
-    return skew_safe_join(facts, versions, [key], how=how, extra=in_range, salts=salts, spread_by=spread_by)
+    return skew_safe_join(facts, versions, [key], how=how, extra=in_range, salts=salts, spread_by=spread_by,
+                          hot=hot)
 
 
 def validity_ranges(versions: DataFrame, key: str, start: str, valid_from: str = "_from",
@@ -95,7 +100,7 @@ def validity_ranges(versions: DataFrame, key: str, start: str, valid_from: str =
 
 
 def asof_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
-              spread_by: Sequence[str] | None = None) -> DataFrame:
+              spread_by: Sequence[str] | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Each left row with the latest right row of its key at or before its time (left join).
 
     The right rows of a key become half-open ranges, so each left row matches
@@ -104,7 +109,8 @@ def asof_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right
     reduced first.
     """
     r = validity_ranges(right, key, right_time, "_asof_from", "_asof_to")
-    out = point_in_time_join(left, r, key, left_time, "_asof_from", "_asof_to", how="left", spread_by=spread_by)
+    out = point_in_time_join(left, r, key, left_time, "_asof_from", "_asof_to", how="left", spread_by=spread_by,
+                             hot=hot)
     return out.drop("_asof_from", "_asof_to")
 
 

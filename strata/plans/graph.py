@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from strata.operators.joins import skew_safe_join
+from strata.operators.joins import hot_keys, skew_safe_join
 from strata.session import checkpoint_root
 from strata.sources.tables import Lake
 
@@ -121,8 +121,10 @@ def friend_suggestions(vertices: DataFrame, edges: DataFrame, min_mutual: int =
     f = friendships(vertices, edges, persons_only=True)
     left = f.select(F.col("b").alias("mid"), F.col("a").alias("person_id"))
     right = f.select(F.col("a").alias("mid"), F.col("b").alias("suggested_id"))
+    ends = edges.filter(F.col("edge_type") == "FRIEND")
+    hot = hot_keys(ends.select(F.col("src").alias("mid")).unionByName(ends.select(F.col("dst").alias("mid"))), ["mid"])
     paths = skew_safe_join(left, right, ["mid"], how="inner",
-                           extra=F.col("_b.person_id") != F.col("_s.suggested_id"), spread_by=["person_id"])
+                           extra=F.col("_b.person_id") != F.col("_s.suggested_id"), spread_by=["person_id"], hot=hot)
     mutual = paths.groupBy("person_id", "suggested_id").agg(F.count(F.lit(1)).alias("mutual_friends"))
     mutual = mutual.filter(F.col("mutual_friends") >= min_mutual).join(
         f.select(F.col("a").alias("person_id"), F.col("b").alias("suggested_id")), ["person_id", "suggested_id"],
@@ -145,7 +147,8 @@ def friend_of_friend_purchases(vertices: DataFrame, edges: DataFrame) -> DataFra
     fq = friend.select(F.col("src").alias("f"), F.col("dst").alias("q"))
     two = pf.join(fq, "f").filter((F.col("p") != F.col("q")) & (F.col("p") != F.col("f")) & (F.col("f") != F.col("q")))
     qx = bought.select(F.col("src").alias("q"), F.col("dst").alias("x"))
-    three = skew_safe_join(two, qx, ["q"], how="inner", spread_by=["p", "f"])
+    hot = hot_keys(edges.filter(F.col("edge_type") == "FRIEND").select(F.col("dst").alias("q")), ["q"])
+    three = skew_safe_join(two, qx, ["q"], how="inner", spread_by=["p", "f"], hot=hot)
     own = bought.select(F.col("src").alias("p"), F.col("dst").alias("x"))
     kept = three.join(own, ["p", "x"], "left_anti")
     return kept.groupBy(F.col("p").alias("person_id"), F.col("x").alias("product_id")).agg(

@@ -151,7 +151,7 @@ def customer_deciles(lines: DataFrame) -> DataFrame:
                          share.alias("revenue_share"))
 
 
-def co_purchased(lines: DataFrame, k: int = 5) -> DataFrame:
+def co_purchased(lines: DataFrame, k: int = 5, hot: DataFrame | None = None) -> DataFrame:
     """Per product, the ``k`` partners found in the most orders together with it.
 
     Each order's distinct products are paired once (smaller id first); hot
@@ -161,7 +161,7 @@ def co_purchased(lines: DataFrame, k: int = 5) -> DataFrame:
     op = lines.select("order_id", "product_id").distinct()
     right = op.select("order_id", F.col("product_id").alias("partner_id"))
     pairs = skew_safe_join(op, right, ["order_id"], how="inner", extra=F.col("_b.product_id") < F.col("_s.partner_id"),
-                           spread_by=["product_id"])
+                           spread_by=["product_id"], hot=hot)
     counts = pairs.groupBy("product_id", "partner_id").agg(F.count(F.lit(1)).alias("orders_together"))
     both = counts.unionByName(counts.select(F.col("partner_id").alias("product_id"),
                                             F.col("product_id").alias("partner_id"), "orders_together"))
@@ -220,11 +220,11 @@ def price_history(product_feed: DataFrame) -> DataFrame:
                       F.to_date("_batch_date").alias("_pfrom"), F.lead(F.to_date("_batch_date")).over(w).alias("_pto"))
 
 
-def price_as_of_order(lines: DataFrame, history: DataFrame) -> DataFrame:
+def price_as_of_order(lines: DataFrame, history: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Each clean line with the product's list price in force on its order date."""
     left = lines.select("order_id", "order_line_id", "product_id", "order_date", "quantity")
     j = point_in_time_join(left, history, "product_id", "order_date", "_pfrom", "_pto", how="left",
-                           spread_by=["order_id", "order_line_id"])
+                           spread_by=["order_id", "order_line_id"], hot=hot)
     return j.select("order_id", "order_line_id", "product_id", "order_date", "unit_price", "price_batch_date",
                     (F.col("quantity") * F.col("unit_price")).alias("list_amount"))
 
@@ -337,7 +337,9 @@ def run_customer_revenue_deciles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_co_purchased_products(spark: SparkSession, root: str) -> DataFrame:
-    return co_purchased(_lines(spark, root)).select("product_id", "partner_id", "orders_together", "rank")
+    raw = Lake(spark, root).order_lines
+    hot = hot_keys(raw, ["order_id"])
+    return co_purchased(clean_order_lines(raw), hot=hot).select("product_id", "partner_id", "orders_together", "rank")
 
 
 def run_lines_with_current_customer(spark: SparkSession, root: str) -> DataFrame:
@@ -356,7 +358,8 @@ def run_order_size_bands(spark: SparkSession, root: str) -> DataFrame:
 
 def run_product_price_as_of_order(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
-    return price_as_of_order(clean_order_lines(lake.order_lines), price_history(lake.product_feed))
+    hot = hot_keys(lake.order_lines, ["product_id"])
+    return price_as_of_order(clean_order_lines(lake.order_lines), price_history(lake.product_feed), hot=hot)
 
 
 def run_orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:

@@ -243,7 +243,7 @@ def fanout_lines(clean_lines: DataFrame, versions: DataFrame, hot: DataFrame | N
     v = versions.select("customer_id", F.col("valid_from").alias("_vf"), F.col("valid_to").alias("_vt"))
     lines = clean_lines.select("order_id", "order_line_id", "customer_id", "order_date")
     matched = point_in_time_join(lines, v, "customer_id", "order_date", "_vf", "_vt", how="inner",
-                                 spread_by=["order_id", "order_line_id"])
+                                 spread_by=["order_id", "order_line_id"], hot=hot)
     return (matched.groupBy("order_id", "order_line_id", "customer_id").agg(F.count(F.lit(1)).alias("matches"))
             .filter("matches > 1"))
 
@@ -321,7 +321,8 @@ def run_dimension_interval_check(spark: SparkSession, root: str) -> DataFrame:
 
 def run_fact_fanout_check(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
-    return fanout_lines(clean_order_lines(lake.order_lines), customer_versions(lake.customer_feed))
+    return fanout_lines(clean_order_lines(lake.order_lines), customer_versions(lake.customer_feed),
+                        hot_keys(lake.order_lines, ["customer_id"]))
 
 
 def run_inferred_customer_members(spark: SparkSession, root: str) -> DataFrame:
