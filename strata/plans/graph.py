@@ -84,20 +84,30 @@ def ring_links(vertices: DataFrame, edges: DataFrame, max_sharers: int = 50) ->
 def components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Connected components of people linked through shared things, by minimum-label propagation.
 
-    Each round gives every thing the smallest label of its people and every
-    person the smallest label of its things.  Rounds stop when no label
-    changes (one scalar per round reaches the driver); a graph that has not
-    settled after ``max_rounds`` raises instead of returning partial clusters.
+    Each thing becomes a star: every person who shares it is linked to the
+    smallest person id sharing it (k links per thing, never all k^2 pairs).
+    Each round then gives every person the smallest label among itself and its
+    star neighbours, and lets it take its label's own label (pointer jumping),
+    so long chains collapse in about log-many rounds.  Rounds stop when no
+    label changes (one scalar per round reaches the driver); a graph that has
+    not settled after ``max_rounds`` raises instead of returning partial
+    clusters.
     """
     spark = links.sparkSession
     checkpoint_root(spark)
+    hubs = links.groupBy("dst").agg(F.min("src").alias("_hub"))
+    star = links.join(hubs, "dst").select(F.col("src").alias("a"), F.col("_hub").alias("b")).filter(
+        F.col("a") != F.col("b"))
+    edges = star.unionByName(star.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = links.select(F.col("src").alias("p")).distinct().withColumn("label", F.col("p")).checkpoint()
     for _ in range(max_rounds):
-        thing = links.join(labels, links.src == labels.p).groupBy("dst").agg(F.min("label").alias("_tl"))
-        person = links.join(thing, "dst").groupBy(F.col("src").alias("p")).agg(F.min("_tl").alias("_pl"))
-        new = (labels.join(person, "p", "left")
-               .select("p", F.least("label", F.coalesce("_pl", "label")).alias("label"), "label")
-               .toDF("p", "label", "_old")).checkpoint()
+        near = edges.join(labels, edges.b == labels.p).groupBy(F.col("a").alias("p")).agg(
+            F.min("label").alias("_nl"))
+        hop = labels.join(near, "p", "left").select(
+            "p", F.least("label", F.coalesce("_nl", "label")).alias("_hop"), F.col("label").alias("_old"))
+        target = hop.select(F.col("p").alias("_t"), F.col("_hop").alias("_tl2"))
+        new = (hop.join(target, hop._hop == target._t, "left")
+               .select("p", F.least("_hop", F.coalesce("_tl2", "_hop")).alias("label"), "_old")).checkpoint()
         changed = new.filter(F.col("label") != F.col("_old")).limit(1).count()
         labels = new.drop("_old")
         if changed == 0:
