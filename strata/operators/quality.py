@@ -251,3 +251,37 @@ def check_contract(df: DataFrame, contract: DataContract, as_of=None) -> DataFra
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def reconcile_totals(source: DataFrame, target: DataFrame, by: list[str], sums: list[str],
+                     tolerance: float = 0.0) -> DataFrame:
+    """Counts, sums and an order-independent checksum per group on both sides, and whether they agree.
+
+    Each side is aggregated on its own and the two small results are
+    full-joined, so groups present on one side only show up as disagreements.
+    """
+    cols = [c for c in source.columns if c in target.columns]
+
+    def side(df: DataFrame, p: str) -> DataFrame:
+        aggs = [F.count(F.lit(1)).alias(f"{p}_rows"),
+                F.sum(F.xxhash64(*[F.col(c) for c in cols]).cast("decimal(38,0)")).cast("string")
+                .alias(f"{p}_checksum")]
+        aggs += [F.sum(c).alias(f"{p}_{c}") for c in sums]
+        return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+    s, t = side(source, "source"), side(target, "target")
+    if by:
+        cond = None
+        for c in by:
+            e = s[c].eqNullSafe(t[c])
+            cond = e if cond is None else cond & e
+        j = s.join(t, cond, "full").select(*[F.coalesce(s[c], t[c]).alias(c) for c in by],
+                                             *[s[c] for c in s.columns if c not in by],
+                                             *[t[c] for c in t.columns if c not in by])
+    else:
+        j = s.unionByName(t, allowMissingColumns=True).agg(*[F.max(c).alias(c) for c in s.columns + t.columns])
+    ok = F.col("source_rows").eqNullSafe(F.col("target_rows")) & F.col("source_checksum").eqNullSafe(
+        F.col("target_checksum"))
+    for c in sums:
+        ok = ok & F.coalesce(F.abs(F.col(f"source_{c}") - F.col(f"target_{c}")) <= tolerance,
+                             F.col(f"source_{c}").isNull() & F.col(f"target_{c}").isNull())
+    return j.withColumn("agrees", F.coalesce(ok, F.lit(False)))

@@ -277,3 +277,29 @@ def lineage_reach(edges: DataFrame, seeds: DataFrame, direction: str = "downstre
         visited = visited.unionByName(nxt.withColumn("distance", F.lit(hop))).checkpoint()
         frontier = nxt
     raise RuntimeError(f"lineage still growing after {max_rounds} rounds")
+
+
+def path_pattern(vertices: DataFrame, edges: DataFrame, steps: list[tuple[str, str]], distinct_nodes: bool = True
+                 ) -> DataFrame:
+    """Node tuples along a fixed path of typed edges, one join per step.
+
+    ``steps`` lists (edge_type, label of the node the edge leads to); the start
+    node is the source of the first edge.  Output columns n0..nk hold the node
+    ids; repeated edges are collapsed, and with ``distinct_nodes`` no node
+    appears twice on a path.
+    """
+    labels = vertices.select("vertex_id", "label")
+    path = None
+    for i, (etype, label) in enumerate(steps):
+        e = edges.filter(F.col("edge_type") == etype).select(F.col("src").alias(f"n{i}"),
+                                                             F.col("dst").alias(f"n{i + 1}")).distinct()
+        target = labels.filter(F.col("label") == label).select(F.col("vertex_id").alias(f"n{i + 1}"))
+        e = e.join(target, f"n{i + 1}", "left_semi")
+        path = e if path is None else path.join(e, f"n{i}")
+    cols = [f"n{i}" for i in range(len(steps) + 1)]
+    out = path.select(*cols)
+    if distinct_nodes:
+        for a in range(len(cols)):
+            for b in range(a + 1, len(cols)):
+                out = out.filter(F.col(cols[a]) != F.col(cols[b]))
+    return out

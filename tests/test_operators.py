@@ -319,3 +319,40 @@ def test_tracked_columns_open_versions(spark):
                                  "_ingest_ts timestamp, _batch_date string")
     assert customer_versions(feed).count() == 1
     assert customer_versions(feed, tracked=("city", "email")).count() == 2
+
+
+def test_flatten_and_nest(spark):
+    from strata.operators.nested import flatten_structs, nest_children
+    # made-up nested orders for the test
+    docs = spark.createDataFrame([(1, (7, ("Oslo", "NO")), ["a"]), (2, None, [])],
+                                 "id int, customer struct<id:int, addr:struct<city:string, country:string>>, "
+                                 "tags array<string>")
+    flat = flatten_structs(docs, max_depth=3)
+    assert flat.columns == ["id", "customer_id", "customer_addr_city", "customer_addr_country", "tags"]
+    assert rows(flat.select("id", "customer_addr_city")) == [(1, "Oslo"), (2, None)]
+    assert flatten_structs(docs, max_depth=1).columns == ["id", "customer_id", "customer_addr", "tags"]
+    parents = spark.createDataFrame([(1,), (2,)], "order_id int")
+    lines = spark.createDataFrame([(1, 2, "b"), (1, 1, "a")], "order_id int, line int, sku string")
+    nested = {r.order_id: [tuple(x) for x in r.children] for r in
+              nest_children(parents, lines, "order_id", ["line", "sku"], ["line"]).collect()}
+    assert nested == {1: [(1, "a"), (2, "b")], 2: []}
+
+
+def test_reconcile_totals(spark):
+    from strata.operators.quality import reconcile_totals
+    a = spark.createDataFrame([("E", 1, 10.0), ("E", 2, 5.0), ("W", 3, 1.0)], "r string, id int, v double")
+    b = spark.createDataFrame([("E", 1, 10.0), ("E", 2, 5.0), ("N", 4, 2.0)], "r string, id int, v double")
+    got = {r.r: r.agrees for r in reconcile_totals(a, b, ["r"], ["v"]).collect()}
+    assert got == {"E": True, "W": False, "N": False}
+    whole = reconcile_totals(a, a, [], ["v"]).first()
+    assert whole.agrees and whole.source_rows == 3
+
+
+def test_path_pattern(spark):
+    from strata.plans.graph import path_pattern
+    v = spark.createDataFrame([(1, "Person"), (2, "Person"), (3, "Person"), (9, "Product")],
+                              "vertex_id long, label string")
+    e = spark.createDataFrame([(1, 2, "FRIEND"), (2, 3, "FRIEND"), (2, 1, "FRIEND"), (3, 9, "BOUGHT"),
+                               (1, 9, "BOUGHT"), (1, 2, "FRIEND")], "src long, dst long, edge_type string")
+    got = rows(path_pattern(v, e, [("FRIEND", "Person"), ("FRIEND", "Person"), ("BOUGHT", "Product")]))
+    assert got == [(1, 2, 3, 9)]
