@@ -276,3 +276,38 @@ def test_row_udf_pandas_api_and_tables(spark, orders):
     assert spark.table("managed_orders").count() == orders.count() + 1
     spark.sql("TRUNCATE TABLE managed_orders")
     assert spark.table("managed_orders").count() == 0
+
+
+def test_more_scalar_functions_and_file_queries(spark, orders):
+    row = spark.sql("""
+      SELECT format_number(1234567.891, 2) AS fn, date_format(DATE '2026-03-05', 'yyyy/MM/dd') AS df,
+             year(DATE '2026-03-05') AS y, quarter(DATE '2026-03-05') AS q, dayofyear(DATE '2026-03-05') AS doy,
+             weekofyear(DATE '2026-01-01') AS wk, make_date(2026, 2, 28) AS md, date_add(DATE '2026-02-28', 1) AS da,
+             add_months(DATE '2026-01-31', 1) AS am, last_day(DATE '2026-02-10') AS ld, ceil(2.1) AS c, floor(-2.1) AS f,
+             abs(-3) AS a, sign(-2.5) AS sg, pow(2, 10) AS p, sqrt(16) AS sq, -7 % 3 AS md3,
+             named_struct('a', 1, 'b', 'x').b AS sb, size(array(1, 2, 3)) AS sz, array_contains(array(1, 2), 2) AS ac,
+             sort_array(array(3, 1, 2)) AS sa, array_distinct(array(1, 1, 2)) AS ad, flatten(array(array(1), array(2)))
+               AS fl, zip_with(array(1, 2), array(10, 20), (x, y) -> x + y) AS zw, map_keys(map('k', 1)) AS mk,
+             element_at(map('k', 1), 'k') AS me, to_json(named_struct('a', 1)) AS tj,
+             from_json('{"a": 2}', 'a INT').a AS fj, schema_of_json('{"a": [1]}') AS sj,
+             current_user() IS NOT NULL AS cu, version() IS NOT NULL AS v, length(uuid()) AS ul,
+             rand(7) BETWEEN 0 AND 1 AS r
+    """).first()
+    assert (row.fn, row.df, row.y, row.q, row.doy, row.wk) == ("1,234,567.89", "2026/03/05", 2026, 1, 64, 1)
+    assert (row.md, row.da, row.am, row.ld) == (dt.date(2026, 2, 28), dt.date(2026, 3, 1), dt.date(2026, 2, 28),
+                                                dt.date(2026, 2, 28))
+    assert (row.c, row.f, row.a, row.sg, row.p, row.sq, row.md3) == (3, -3, 3, -1.0, 1024.0, 4.0, -1)
+    assert (row.sb, row.sz, row.ac, row.sa, row.ad, row.fl, row.zw) == ("x", 3, True, [1, 2, 3], [1, 2], [1, 2],
+                                                                       [11, 22])
+    assert (row.mk, row.me, row.tj, row.fj, row.sj) == (["k"], 1, '{"a":1}', 2, "STRUCT<a: ARRAY<BIGINT>>")
+    assert row.cu and row.v and row.ul == 36 and row.r
+    exploded = spark.sql("SELECT posexplode_outer(array('a', 'b')) AS (pos, v)").collect()
+    assert [(r.pos, r.v) for r in exploded] == [(0, "a"), (1, "b")]
+    assert spark.sql("SELECT explode_outer(array()) AS v").count() == 1
+    base = tempfile.mkdtemp(prefix="strata-modes-") + "/t"
+    orders.write.mode("errorifexists").parquet(base)
+    orders.write.mode("append").parquet(base)
+    orders.write.mode("ignore").parquet(base)
+    assert spark.read.parquet(base).count() == 2 * orders.count()
+    orders.write.mode("overwrite").parquet(base)
+    assert spark.sql(f"SELECT count(*) AS n FROM parquet.`{base}`").first().n == orders.count()
