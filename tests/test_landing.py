@@ -96,3 +96,17 @@ def test_checks_add_up(spark, odd_root):
 def test_resend_decisions_match_sql(spark, request, which):
     root = request.getfixturevalue(which)
     assert_same(landing.run_skip_resent_deliveries(spark, root), root, landing.SKIP_RESENT_DELIVERIES_SQL)
+
+
+def test_load_log_records_loaded_files_once(spark, data_root, tmp_path):
+    from strata.sources.tables import Lake
+    lines = Lake(spark, data_root).landing_lines
+    decisions = landing.resend_decisions(lines)
+    fps = landing.content_fingerprints(lines)
+    log = str(tmp_path / "load_log")
+    landing.record_load_log(decisions, fps, log)
+    logged = spark.read.parquet(log)
+    assert logged.count() == decisions.filter("load").count()
+    assert logged.groupBy("delivery_id").count().filter("count > 1").count() == 0
+    same_content = logged.groupBy("file_name", "checksum").count().filter("count > 1").count()
+    assert same_content == 0
