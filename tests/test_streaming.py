@@ -120,3 +120,19 @@ def test_interval_join_and_enrichment(spark):
     q.awaitTermination()
     got = sorted((r.order_id, r.region) for r in spark.table("ij_out").collect())
     assert got == [(1, "EAST"), (3, "WEST")]
+
+
+def test_sinks_are_idempotent_on_replay(spark):
+    from strata.streaming.sinks import AppendSink, KeyedDeltaSink, fan_out
+    root = tempfile.mkdtemp(prefix="strata-sinks-")
+    every = AppendSink(root + "/all")
+    latest = KeyedDeltaSink(root + "/latest", ["k"])
+    write = fan_out(every, latest)
+    b0 = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    b1 = spark.createDataFrame([("a", 3)], "k string, v int")
+    write(b0, 0)
+    write(b1, 1)
+    write(b1, 1)
+    write(b0, 0)
+    assert every.read(spark).count() == 3
+    assert sorted(tuple(r) for r in latest.read(spark).collect()) == [("a", 3), ("b", 2)]
