@@ -66,11 +66,18 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for one run of one job."""
     root = checkpoint_root(spark)
     path = f"{root}/strata-work/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(os.path.dirname(path), exist_ok=True)
+    if (local := local_path(path)) is not None:
+        os.makedirs(os.path.dirname(local), exist_ok=True)
     return path
 
 
+def local_path(path: str) -> str | None:
+    """The file-system form of a plain path or a ``file:`` URI; None for any other store."""
+    if path.startswith("file:"):
+        return "/" + path.removeprefix("file:").lstrip("/")
+    return None if "://" in path else path
+
+
 _SHIPPED: set[str] = set()
 
 
@@ -83,13 +90,12 @@ def ship_package(spark: SparkSession) -> None:
     added to the session.
     """
     app = spark.sparkContext.applicationId
-    root = checkpoint_root(spark)
-    if app in _SHIPPED or ("://" in root and not root.startswith("file:")):
+    if app in _SHIPPED or local_path(checkpoint_root(spark)) is None:
         return
     import strata
 
     package_dir = os.path.dirname(os.path.abspath(strata.__file__))
-    target = scratch_dir(spark, "pyfiles")
+    target = local_path(scratch_dir(spark, "pyfiles"))
     os.makedirs(target, exist_ok=True)
     archive = shutil.make_archive(f"{target}/strata", "zip", root_dir=os.path.dirname(package_dir),
                                   base_dir="strata")
