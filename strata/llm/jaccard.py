@@ -14,7 +14,9 @@ between different classes is compared in full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,18 +24,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.text import row_chunks, shingle_hashes, small_side, string_buffers, table, word_hashes
+from strata.llm.text import row_chunks, shingle_hashes, small_side, stored, string_buffers, table, word_hashes
 from strata.plans.graph import components
 from strata.session import scratch_dir
 
 WORDS = 4
 PERCENT = 85
 # Counters of the frequency sketch; its size does not depend on the input.
-SKETCH_BITS = 19
+SKETCH_BITS = 20
 SKETCH_SLICES = 32
-MOST_MATCHES = 8
+MOST_MATCHES = 16
 # Work of verifying one candidate, in prefix shingles read.
 VERIFY_COST = 50
+# Other documents expected to hold a shingle that the sketch does not show as frequent.
+CHANCE_REPEATS = 0.2
 
 
 def distinct_sets(column: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -75,10 +79,10 @@ def describe_sets(documents: DataFrame, key: str, n: int) -> tuple[DataFrame, np
             parts = counters.astype(np.int32).reshape(SKETCH_SLICES, -1)
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(len(parts), kind), pa.nulls(len(parts), pa.int64()), pa.nulls(len(parts), pa.int64()),
-                 pa.array(range(len(parts)), pa.int32()), pa.array([p.tobytes() for p in parts])], names)
+                 pa.array(range(len(parts)), pa.int32()), pa.array([zlib.compress(p.tobytes(), 1) for p in parts])], names)
 
     def add(group: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, np.int32).astype(np.int64) for c in group["_counts"])
+        total = sum(np.frombuffer(zlib.decompress(c), np.int32).astype(np.int64) for c in group["_counts"])
         return pd.DataFrame({"_slice": group["_slice"].iloc[:1], "_counts": [total.tobytes()]})
 
     kind = documents.schema[key].dataType.simpleString()
@@ -95,13 +99,14 @@ def describe_sets(documents: DataFrame, key: str, n: int) -> tuple[DataFrame, np
 def choose_prefix(hashes: np.ndarray, counters: np.ndarray, usual: float, percent: int) -> tuple[np.ndarray, int]:
     """The prefix of a set and the matches it asks for, by the least estimated cost.
 
-    Frequencies above the sketch's usual load are estimates of real repeats;
-    they also order the shingles, by powers of two.
+    A load well above what chance gives to a counter shows a frequent shingle;
+    the excess estimates its frequency and orders the shingles, by powers of two.
     """
     size = len(hashes)
     load = counters[(hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
-    level = np.floor(np.log2(np.maximum(load / (2 * usual + 1), 1))).astype(np.int64)
-    repeats = np.where(level > 0, load - usual, 0.0)
+    excess = (load - usual) / (4 * np.sqrt(usual) + 2)
+    level = np.ceil(np.log2(np.maximum(excess, 1))).astype(np.int64)
+    repeats = np.where(level > 0, load - usual, CHANCE_REPEATS)
     if level.any():
         order = np.argsort(level, kind="stable")
         hashes, repeats = hashes[order], repeats[order]
@@ -118,21 +123,24 @@ def prefixes(documents: DataFrame, counters: np.ndarray, n: int, percent: int) -
     small = np.minimum(counters, np.iinfo(np.int32).max).astype(np.int32)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = set()
         for batch in batches:
             tokens, about = [], []
             for _, hashes in distinct_sets(batch.column(0), n):
-                if len(hashes):
+                if len(hashes) and (identity := set_identity(hashes)) not in done:
+                    done.add(identity)
                     prefix, matches = choose_prefix(hashes, small, usual, percent)
                     tokens.append(prefix)
-                    about.append((set_identity(hashes), len(hashes), matches))
+                    about.append((identity, len(hashes), matches))
             if tokens:
                 repeat = [len(t) for t in tokens]
-                columns = [np.repeat(np.array(c, dtype=np.int64), repeat) for c in zip(*about)]
+                columns = [np.repeat(np.array(c, dtype=kind), repeat)
+                           for c, kind in zip(zip(*about), (np.int64, np.int32, np.int32))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(tokens).astype(np.int64)), *map(pa.array, columns)],
                     ["_token", "_set", "_size", "_matches"])
 
-    return documents.select("text").mapInArrow(cut, "_token long, _set long, _size long, _matches long")
+    return documents.select("text").mapInArrow(cut, "_token long, _set long, _size int, _matches int")
 
 
 def shared_prefixes(documents: DataFrame, counters: np.ndarray, n: int, percent: int) -> DataFrame:
@@ -145,7 +153,7 @@ def shared_prefixes(documents: DataFrame, counters: np.ndarray, n: int, percent:
 
 
 def sets_of(documents: DataFrame, wanted: DataFrame, key: str, n: int) -> DataFrame:
-    """Full sets (_set, _hashes as sorted 64-bit integers) of the representative documents in ``wanted``."""
+    """Full sets (_set, _hashes as sorted 64-bit integers) of the documents in ``wanted`` (_doc, _set)."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,11 +161,16 @@ def sets_of(documents: DataFrame, wanted: DataFrame, key: str, n: int) -> DataFr
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["_set", "_hashes"])
 
     return documents.select(F.col(key).alias("_doc"), "text").join(small_side(wanted), "_doc").select(
-        "_set", "text").mapInArrow(collect, "_set long, _hashes binary").dropDuplicates(["_set"]).checkpoint()
+        "_set", "text").mapInArrow(collect, "_set long, _hashes binary").checkpoint()
+
 
+def similar(pairs: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """The pairs (_a, _b) of sets whose intersection is at least ``percent`` hundredths of their union.
 
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (_a, _b) of sets whose intersection is at least ``percent`` hundredths of their union."""
+    ``fetch`` gives the full sets of a list of sets.
+    """
+    pairs = pairs.checkpoint()
+    sets = fetch(pairs.select(F.explode(F.array("_a", "_b")).alias("_set")).distinct())
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,7 +184,7 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     one = sets.select(F.col("_set").alias("_a"), F.col("_hashes").alias("_first"))
     two = sets.select(F.col("_set").alias("_b"), F.col("_hashes").alias("_second"))
     return pairs.join(one, "_a").join(two, "_b").select("_a", "_b", "_first", "_second").mapInArrow(
-        verify, "_a long, _b long").checkpoint()
+        verify, "_a long, _b long")
 
 
 def classes_of(links: DataFrame) -> DataFrame:
@@ -185,43 +198,67 @@ def fits(size: str, other: str, percent: int):
     return (F.col(size) * 100 >= F.col(other) * percent) & (F.col(other) * 100 >= F.col(size) * percent)
 
 
-def link_sets(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Classes of all sets that are linked through pairs of enough similarity."""
-    links, classes, round_number = None, None, 0
-    while True:
-        rows = shared.withColumn("_class", F.col("_set")) if classes is None else (
-            shared.join(small_side(classes), "_set", "left").withColumn("_class", F.coalesce("_class", "_set")))
-        open_tokens = (rows.groupBy("_token", "_class").agg(F.count(F.lit(1)).alias("_n")).groupBy("_token")
-                       .agg(F.sum("_n").alias("_all"), F.sum(F.col("_n") * F.col("_n")).alias("_within"))
-                       .withColumn("_pairs", (F.col("_all") * F.col("_all") - F.col("_within")) / 2).filter("_pairs > 0"))
-        rows = rows.join(open_tokens.select("_token", "_pairs", "_all"), "_token").checkpoint()
-        left = rows.agg(F.sum(F.col("_pairs") / F.col("_all")), F.count(F.lit(1))).first()
-        if not left[1]:
+def label_open(shared: DataFrame, classes: DataFrame | None) -> DataFrame:
+    """Prefix rows with their class, of shingles that occur in more than one class; _pairs counts pairs between classes."""
+    rows = shared.withColumn("_class", F.col("_set")) if classes is None else (
+        shared.join(small_side(classes), "_set", "left").withColumn("_class", F.coalesce("_class", "_set")))
+    met = (rows.groupBy("_token", "_class").agg(F.count(F.lit(1)).alias("_n")).groupBy("_token")
+           .agg(F.sum("_n").alias("_all"), F.sum(F.col("_n") * F.col("_n")).alias("_within"))
+           .select("_token", ((F.col("_all") * F.col("_all") - F.col("_within")) / (2 * F.col("_all"))).alias("_pairs")))
+    return stored(rows.join(met.filter("_pairs > 0"), "_token"), "open-prefixes")
+
+
+def pivot_pairs(rows: DataFrame, percent: int, seed: int) -> DataFrame:
+    """For every set the pivot it shares most prefix shingles with.
+
+    Each shingle's pivot is the set with the most partners over all its shingles:
+    the original of a group of edited copies, if it is there.  After the first round chance weighs in.
+    """
+    weight = F.lit(1.0) if seed == 0 else F.pmod(F.xxhash64("_set", F.lit(seed)), F.lit(1000)) / 2000 + 0.5
+    partners = rows.groupBy("_set").agg((F.sum("_pairs") * F.first(weight)).alias("_rank"))
+    rows = rows.join(partners, "_set")
+    pivots = rows.groupBy("_token").agg(F.max(F.struct(
+        "_rank", F.col("_set").alias("_b"), F.col("_size").alias("_size_b"),
+        F.col("_matches").alias("_matches_b"), F.col("_class").alias("_class_b"))).alias("_p")).select("_token", "_p.*")
+    return (rows.join(pivots, "_token").filter((F.col("_class") != F.col("_class_b")) & fits("_size", "_size_b", percent))
+            .groupBy(F.col("_set").alias("_a"), "_b")
+            .agg(F.count(F.lit(1)).alias("_n"), F.min(F.least("_matches", "_matches_b")).alias("_need")).filter("_n >= _need")
+            .groupBy("_a").agg(F.max(F.struct("_n", "_b")).alias("_best")).select("_a", "_best._b"))
+
+
+def open_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets of different classes that share as many prefix shingles as they need to."""
+    one, two = (rows.select("_token", *[F.col(c).alias(c + side) for c in ("_set", "_size", "_matches", "_class")])
+                for side in ("_a", "_b"))
+    return (one.join(two, "_token").filter((F.col("_set_a") < F.col("_set_b")) & (F.col("_class_a") != F.col("_class_b"))
+                                           & fits("_size_a", "_size_b", percent))
+            .groupBy(F.col("_set_a").alias("_a"), F.col("_set_b").alias("_b"))
+            .agg(F.count(F.lit(1)).alias("_n"), F.min(F.least("_matches_a", "_matches_b")).alias("_need"))
+            .filter("_n >= _need").select("_a", "_b"))
+
+
+def link_sets(shared: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame | None:
+    """Classes of all sets that are linked through pairs of enough similarity; None without any shared shingle.
+
+    Pivot rounds go on while each closes a tenth of the open pairs and more than a few pairs per row are left.
+    """
+    links, classes, before = None, None, float("inf")
+    for seed in itertools.count():
+        rows = label_open(shared, classes)
+        pairs, count = rows.agg(F.sum("_pairs"), F.count(F.lit(1))).first()
+        if not count:
             return classes
-        if left[0] <= 4 * left[1] or round_number < 0:
+        if pairs <= 2 * count or pairs > 0.9 * before:
+            break
+        before = pairs
+        found = similar(pivot_pairs(rows, percent, seed), fetch, percent)
+        links = stored(found if links is None else links.unionByName(found), "links")
+        if links.isEmpty():
+            links = None
             break
-        rank = F.struct(F.xxhash64("_set", F.lit(round_number)).alias("_rank"), F.col("_set").alias("_b"),
-                        F.col("_size").alias("_size_b"), F.col("_class").alias("_class_b"))
-        pivots = rows.groupBy("_token").agg(F.min(rank).alias("_p")).select("_token", "_p.*")
-        met = (rows.join(pivots, "_token").filter((F.col("_class") != F.col("_class_b")) & fits("_size", "_size_b", percent))
-               .groupBy(F.col("_set").alias("_a"), "_b").agg(F.count(F.lit(1)).alias("_n"))
-               .groupBy("_a").agg(F.max(F.struct("_n", "_b")).alias("_best")).select("_a", "_best._b"))
-        found = similar(met, sets, percent)
-        if found.limit(1).count():
-            links = found if links is None else links.unionByName(found)
-            classes = classes_of(links).checkpoint()
-            round_number += 1
-        else:
-            round_number = -1
-    one = rows.select("_token", *[F.col(c).alias(f"{c}_a") for c in ("_set", "_size", "_matches", "_class")])
-    two = rows.select("_token", *[F.col(c).alias(f"{c}_b") for c in ("_set", "_size", "_matches", "_class")])
-    pairs = (one.join(two, "_token").filter((F.col("_set_a") < F.col("_set_b")) & (F.col("_class_a") != F.col("_class_b"))
-                                            & fits("_size_a", "_size_b", percent))
-             .groupBy(F.col("_set_a").alias("_a"), F.col("_set_b").alias("_b"))
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(F.least("_matches_a", "_matches_b")).alias("_need"))
-             .filter("_n >= _need").select("_a", "_b"))
-    found = similar(pairs, sets, percent)
-    return classes_of(found if links is None else links.unionByName(found))
+        classes = stored(classes_of(links), "classes")
+    found = similar(open_pairs(rows, percent), fetch, percent)
+    return classes_of(stored(found if links is None else links.unionByName(found), "links"))
 
 
 def similarity_classes(documents: DataFrame, key: str = "doc_id", n: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -235,8 +272,11 @@ def similarity_classes(documents: DataFrame, key: str = "doc_id", n: int = WORDS
     described, counters = describe_sets(documents, key, n)
     sets = described.filter("_set is not null").groupBy("_set").agg(F.min("_doc").alias("_doc")).checkpoint()
     shared = shared_prefixes(documents, counters, n, percent)
-    wanted = sets.join(small_side(shared.select("_set").distinct().checkpoint()), "_set").filter("_doc is not null").checkpoint()
-    classes = link_sets(shared, sets_of(documents, wanted, key, n), percent)
+
+    def fetch(wanted: DataFrame) -> DataFrame:
+        return sets_of(documents, sets.join(wanted, "_set").select("_doc", "_set").checkpoint(), key, n)
+
+    classes = link_sets(shared, fetch, percent)
     if classes is None:
         members = sets.select("_set", F.col("_doc").alias("component_id"))
     else:

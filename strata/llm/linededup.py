@@ -4,9 +4,9 @@ Lines end at line breaks and at sentence ends, so that a passage inside a long
 paragraph is found too.  Every line opens a gram: the lines from there on until
 ``gram_words`` words are reached.  Of all grams that begin within a window, the one with
 the smallest hash is a fingerprint.  A passage of ``passage_words`` words or more
-holds a whole window, so its copies share a fingerprint.  Each fingerprint is joined
-with its first occurrence, the match is extended line by line both ways, and the later run
-is deleted.
+holds a whole window, so its copies share a fingerprint.  Each document's first
+fingerprint of a gram is joined with the gram's first document, further ones with the one before
+them; the match is extended line by line both ways, and the later run is deleted.
 """
 
 from __future__ import annotations
@@ -15,40 +15,48 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from strata.llm.text import UPPER, small_side, table
+from strata.llm.text import small_side, table
 
 PASSAGE_WORDS = 50
 GRAM_WORDS = 40
-_LINE_END = r"(?<=\n)|(?<=[.!?][ \t])"
+_LINE_END = r"(?<=\n)|(?<=[.!?] )"
+_MARK = "\x01"
 
 
 def lines_of(text: Column) -> Column:
-    """Lines of a text with their separators; joined again they give the text."""
-    return F.split(text, _LINE_END, -1)
+    """Lines of a text with their separators; joined again they give the text.
+
+    Marking the line ends and splitting at the marks is several times faster
+    than the regular expression, which remains for texts that contain the mark.
+    """
+    marked = text
+    for end in ("\n", ". ", "! ", "? "):
+        marked = F.replace(marked, F.lit(end), F.lit(end + _MARK))
+    return F.when(F.contains(text, F.lit(_MARK)), F.split(text, _LINE_END, -1)).otherwise(F.split(marked, _MARK, -1))
 
 
 def hash_lines(documents: DataFrame, key: str) -> DataFrame:
-    """One row per distinct document with places, hashes and word counts of its non-blank lines.
+    """Hashes and word counts of all lines, one row per distinct document; blanks around a line do not matter."""
+    plain = F.transform(lines_of(F.col("text")), lambda line: F.btrim(line, F.lit(" \t\r\n")))
+    split = documents.filter(F.col("text").isNotNull() & F.col(key).isNotNull()).select(
+        F.col(key).alias("_doc"), F.xxhash64("text").alias("_text"), plain.alias("_lines"))
 
-    Hashes ignore letter case (A-Z) and blanks around a line.
-    """
-    def describe(line: Column, place: Column) -> Column:
-        plain = F.regexp_replace(F.translate(line, UPPER, UPPER.lower()), r"^\s+|\s+$", "")
-        count = F.when(plain == "", 0).otherwise(F.length(plain) - F.length(F.translate(plain, " \t", "")) + 1)
-        return F.struct(place.alias("place"), F.xxhash64(plain).alias("hash"), count.alias("words"))
+    def words(line: Column) -> Column:
+        blanks = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
+        return F.when(line == "", 0).otherwise(blanks + 1)
 
-    lines = F.filter(F.transform(lines_of(F.col("text")), describe), lambda x: x["words"] > 0)
-    hashed = documents.filter(F.col("text").isNotNull() & F.col(key).isNotNull()).select(
-        F.col(key).alias("_doc"), F.xxhash64("text").alias("_text"), lines.alias("_lines"))
-    return hashed.dropDuplicates(["_doc", "_text"]).select(
-        "_doc", "_text", F.col("_lines.place").alias("_places"), F.col("_lines.hash").alias("_hashes"),
-        F.col("_lines.words").alias("_words"))
+    return split.select("_doc", "_text", F.transform("_lines", lambda line: F.xxhash64(line)).alias("_hashes"),
+                        F.transform("_lines", words).alias("_words")).dropDuplicates(["_doc", "_text"])
 
 
 def winnow(hashed: DataFrame, gram_words: int, passage_words: int) -> DataFrame:
-    """Fingerprints (document, line number among its lines, gram) as minima of windows measured in words."""
+    """Fingerprints (document, line number, gram) as minima of windows measured in words.
+
+    ``_previous`` is the line of the same gram's previous fingerprint in the document.
+    """
     rows = hashed.select("_doc", "_text", F.posexplode(F.arrays_zip("_hashes", "_words")).alias("_line", "_x")).select(
-        "_doc", "_text", "_line", F.col("_x._hashes").alias("_hash"), F.col("_x._words").cast("long").alias("_n"))
+        "_doc", "_text", "_line", F.col("_x._hashes").alias("_hash"), F.col("_x._words").cast("long").alias("_n")
+    ).filter("_n > 0")
     document = Window.partitionBy("_doc", "_text")
     placed = rows.withColumn("_start", F.sum("_n").over(document.orderBy("_line")) - F.col("_n")).withColumn(
         "_total", F.sum("_n").over(document))
@@ -58,45 +66,58 @@ def winnow(hashed: DataFrame, gram_words: int, passage_words: int) -> DataFrame:
     least = F.min("_gram").over(onward.rangeBetween(0, passage_words - gram_words))
     chosen = placed.withColumn("_gram", gram).withColumn("_least", least).filter(
         F.col("_start") + passage_words <= F.col("_total"))
-    return chosen.select("_doc", "_text", F.col("_least.line").alias("_line"), F.col("_least.gram").alias("_gram")).distinct()
+    prints = chosen.select("_doc", "_text", F.col("_least.line").alias("_line"), F.col("_least.gram").alias("_gram")).distinct()
+    return prints.withColumn("_previous", F.lag("_line").over(Window.partitionBy("_doc", "_text", "_gram").orderBy("_line")))
 
 
-def extend(pairs: DataFrame, gram_words: int) -> DataFrame:
-    """Places of all lines in matching runs of at least ``gram_words`` words, for rows with both documents' lines.
+def extend(matches: DataFrame) -> DataFrame:
+    """Runs (start, length) of equal lines around the matching fingerprints, as _gone.
 
+    ``_part`` holds hashes of the first document from its line ``_from`` on, and
     ``_shift`` is the distance between equal lines.  Lines that differ part the
     shared stretch into runs, which extends each match both ways at once.
     """
-    low = F.greatest(F.lit(0), F.col("_shift"))
-    high = F.least(F.size("_hashes"), F.size("_first_hashes") + F.col("_shift")) - 1
+    low = F.greatest(F.lit(0), F.col("_from") + F.col("_shift"))
+    high = F.least(F.size("_hashes"), F.col("_from") + F.size("_part") + F.col("_shift")) - 1
     breaks = F.filter(F.sequence(low - 1, high + 1), lambda i: (i < low) | (i > high) | (
-        F.get("_hashes", F.greatest(i, F.lit(0))) != F.get("_first_hashes", F.greatest(i - F.col("_shift"), F.lit(0)))))
-    cut = pairs.withColumn("_breaks", breaks)
+        F.get("_hashes", F.greatest(i, F.lit(0)))
+        != F.get("_part", F.greatest(i - F.col("_shift") - F.col("_from"), F.lit(0)))))
+    cut = matches.withColumn("_breaks", breaks)
     runs = F.transform(F.sequence(F.lit(0), F.size("_breaks") - 2), lambda k: F.struct(
-        (F.get("_breaks", k) + 1).alias("a"), (F.get("_breaks", k + 1) - F.get("_breaks", k) - 1).alias("n")))
-    long_runs = F.filter(runs, lambda r: (r["n"] > 0) & (F.aggregate(
-        F.slice("_words", r["a"] + 1, r["n"]), F.lit(0), lambda total, w: total + w) >= gram_words))
-    return cut.select("_doc", "_text", F.flatten(F.transform(
-        long_runs, lambda r: F.slice("_places", r["a"] + 1, r["n"]))).alias("_gone"))
+        (F.get("_breaks", k) + 1).alias("start"), (F.get("_breaks", k + 1) - F.get("_breaks", k) - 1).alias("length")))
+    seeded = F.filter(runs, lambda r: F.exists("_seeds", lambda s: (s >= r["start"]) & (s < r["start"] + r["length"])))
+    return cut.select("_doc", "_text", seeded.alias("_gone"))
 
 
 def find_repeats(documents: DataFrame, key: str = "doc_id", passage_words: int = PASSAGE_WORDS,
                  gram_words: int = GRAM_WORDS) -> DataFrame:
-    """Per document, the places of its lines that repeat a passage of an earlier document or place.
+    """Per document, the runs of its lines that repeat a passage of an earlier document or place.
 
-    Documents are ordered by key.  Columns: _doc, _text (hash), _gone.
+    Documents are ordered by key.  Columns: _doc, _text (hash), _gone.  Of the
+    first document only the lines within a passage's length of a fingerprint are
+    compared: a match that goes on further has another fingerprint there.
     """
     hashed = hash_lines(documents, key).checkpoint()
     prints = winnow(hashed, gram_words, passage_words).checkpoint()
     place = F.struct("_doc", "_text", "_line")
-    first = prints.groupBy("_gram").agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_n")).filter("_n > 1")
-    pairs = (prints.join(first.drop("_n"), "_gram").filter(place != F.col("_first"))
-             .select("_doc", "_text", F.col("_first._doc").alias("_first_doc"), F.col("_first._text").alias("_first_text"),
-                     (F.col("_line") - F.col("_first._line")).alias("_shift")).distinct())
+    opening = prints.filter("_previous is null")
+    first = opening.groupBy("_gram").agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    elsewhere = opening.join(first.drop("_n"), "_gram").filter(place != F.col("_first")).select(
+        "_doc", "_text", "_line", F.col("_first._doc").alias("_first_doc"), F.col("_first._text").alias("_first_text"),
+        (F.col("_line") - F.col("_first._line")).alias("_shift"))
+    inside = prints.filter("_previous is not null").select(
+        "_doc", "_text", "_line", F.col("_doc").alias("_first_doc"), F.col("_text").alias("_first_text"),
+        (F.col("_line") - F.col("_previous")).alias("_shift"))
+    pairs = elsewhere.union(inside).groupBy("_doc", "_text", "_first_doc", "_first_text", "_shift").agg(
+        F.collect_set("_line").alias("_seeds"))
     firsts = hashed.select(F.col("_doc").alias("_first_doc"), F.col("_text").alias("_first_text"),
                            F.col("_hashes").alias("_first_hashes"))
-    both = pairs.join(hashed, ["_doc", "_text"]).join(firsts, ["_first_doc", "_first_text"])
-    return extend(both, gram_words).groupBy("_doc", "_text").agg(
+    start = F.greatest(F.array_min("_seeds") - F.col("_shift") - passage_words, F.lit(0))
+    end = F.array_max("_seeds") - F.col("_shift") + passage_words
+    near = pairs.join(firsts, ["_first_doc", "_first_text"]).select(
+        "_doc", "_text", "_shift", "_seeds", start.alias("_from"),
+        F.slice("_first_hashes", start + 1, end - start + 1).alias("_part"))
+    return extend(near.join(hashed.select("_doc", "_text", "_hashes"), ["_doc", "_text"])).groupBy("_doc", "_text").agg(
         F.array_distinct(F.flatten(F.collect_list("_gone"))).alias("_gone"))
 
 
@@ -107,16 +128,16 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", passage_words: int
     The first copy of every line stays.  NULL texts and rows with a NULL key are
     unchanged; repeated rows of one document are treated alike.
     """
-    gone = find_repeats(documents, key, passage_words, gram_words).checkpoint().select(
-        F.col("_doc"), F.col("_text"), F.col("_gone"))
+    gone = find_repeats(documents, key, passage_words, gram_words).checkpoint()
     joined = documents.withColumn("_hash", F.xxhash64("text")).join(
-        small_side(gone, 20_000), (F.col(key) == F.col("_doc")) & (F.col("_hash") == F.col("_text")), "left")
-    parts = lines_of(F.col("text"))
-    kept = F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("_gone")),
-                                    lambda i: F.get(parts, i)), "")
-    return joined.withColumn("text", F.when(F.size("_gone") > 0, kept).otherwise(F.col("text"))).withColumn(
-        "removed_lines", F.coalesce(F.when(F.size("_gone") > 0, F.size("_gone")), F.lit(0))).drop(
-        "_hash", "_doc", "_text", "_gone")
+        small_side(gone), (F.col(key) == F.col("_doc")) & (F.col("_hash") == F.col("_text")), "left")
+    kept = F.filter(lines_of(F.col("text")), lambda _, i: ~F.exists(
+        "_gone", lambda r: (i >= r["start"]) & (i < r["start"] + r["length"])))
+    changed = joined.withColumn("_kept", F.when(F.col("_gone").isNotNull(), kept))
+    return changed.withColumn("removed_lines", F.when(
+        F.col("_gone").isNotNull(), F.size(lines_of(F.col("text"))) - F.size("_kept")).otherwise(0)).withColumn(
+        "text", F.when(F.col("_gone").isNotNull(), F.array_join("_kept", "")).otherwise(F.col("text"))).drop(
+        "_hash", "_doc", "_text", "_gone", "_kept")
 
 
 def run_remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:

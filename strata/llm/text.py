@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.session import checkpoint_root, ship_package
+from strata.session import checkpoint_root, scratch_dir, ship_package
 from strata.sources.tables import read_table
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -143,6 +143,16 @@ def shingle_hashes(hashes: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.n
 BROADCAST_ROWS = 200_000
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes an intermediate table to the shared folder and reads it back.
+
+    Loops use this instead of checkpoints, whose plans remember conditions and grow with every round.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Marks a materialised side of a join for broadcast if it has at most ``limit`` rows."""
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
