@@ -12,13 +12,16 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def upper_trim(c: str | Column) -> Column:
     """Upper case with surrounding white space removed; NULL stays NULL."""
-    return F.upper(F.trim(col_of(c)))
+    return F.upper(F.trim(col_of(c), F.lit(WHITE_SPACE)))
 
 
 def lower_trim(c: str | Column) -> Column:
-    return F.lower(F.trim(col_of(c)))
+    return F.lower(F.trim(col_of(c), F.lit(WHITE_SPACE)))
 
 
 def differs(a: str | Column, b: str | Column) -> Column:

@@ -166,19 +166,27 @@ def join_at_grain(left: DataFrame, right: DataFrame, on: Sequence[str], aggs: Se
     return left.join(rolled, list(on), "left")
 
 
-def fuzzy_match(names: DataFrame, lookup: DataFrame, col: str, ref: str, max_distance: int,
-                block: Column | None = None) -> DataFrame:
-    """Map each name to its closest reference value within ``max_distance`` edits.
-
-    Candidates share a blocking key (by default the first letter,
-    case-insensitive), so only plausible pairs are compared; each name keeps
-    the nearest candidate, ties to the smaller reference value.
+def shortened(name: Column, letters: int) -> Column:
+    """All strings left after deleting up to ``letters`` characters of a name."""
+    found = F.array(name)
+    for _ in range(letters):
+        cut = F.transform(found, lambda s: F.transform(
+            F.sequence(F.lit(1), F.greatest(F.length(s), F.lit(1))),
+            lambda i: F.concat(s.substr(F.lit(1), i - 1), s.substr(i + 1, F.length(s)))))
+        found = F.array_distinct(F.concat(found, F.flatten(cut)))
+    return found
+
+
+def fuzzy_match(names: DataFrame, lookup: DataFrame, col: str, ref: str, max_distance: int) -> DataFrame:
+    """Map each name to its closest reference value within ``max_distance`` edits, letter case aside.
+
+    Two strings within that distance become equal after deleting at most as
+    many characters from each, so the join on shortened forms misses no match
+    and compares only plausible pairs.  Ties go to the smaller reference value.
     """
-    def key(c: Column) -> Column:
-        return F.lower(F.substring(F.trim(c), 1, 1))
-    n = names.withColumn("_blk", block if block is not None else key(F.col(col)))
-    r = lookup.select(F.col(ref).alias("_ref")).distinct().withColumn("_blk", key(F.col("_ref")))
-    pairs = n.join(r, "_blk").withColumn("_d", F.levenshtein(F.lower(F.col(col)), F.lower(F.col("_ref"))))
-    pairs = pairs.filter(F.col("_d") <= max_distance)
-    best = pairs.groupBy(col).agg(F.min(F.struct("_d", "_ref")).alias("_b"))
+    n = names.select(col).distinct().withColumn("_form", F.explode(shortened(F.lower(col), max_distance)))
+    r = lookup.select(F.col(ref).alias("_ref")).distinct().withColumn(
+        "_form", F.explode(shortened(F.lower("_ref"), max_distance)))
+    pairs = n.join(r, "_form").select(col, "_ref").distinct().withColumn("_d", F.levenshtein(F.lower(col), F.lower("_ref")))
+    best = pairs.filter(F.col("_d") <= max_distance).groupBy(col).agg(F.min(F.struct("_d", "_ref")).alias("_b"))
     return names.join(best.select(col, F.col("_b._ref").alias("match"), F.col("_b._d").alias("distance")), col, "left")

@@ -48,15 +48,14 @@ def read_delivery(spark: SparkSession, path: str, entity: str, batch_date: str)
 def land_batch(deliveries: dict[str, DataFrame], raw_root: str, batch_date: str) -> None:
     """Write one batch date of each entity into raw tables partitioned by batch date.
 
-    Only the partition of ``batch_date`` is replaced, so landing the same batch
+    Only the partition of ``batch_date`` is replaced, also by an empty delivery, so landing the same batch
     again leaves the raw tables unchanged and other batches untouched.  Rows are
     landed as delivered; later batches may carry extra columns (read the raw
     tables with ``mergeSchema``).
     """
     for entity, df in deliveries.items():
-        rows = df.filter(F.col("_batch_date") == batch_date)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch_date")
-         .parquet(f"{raw_root}/{entity}"))
+        rows = df.filter(F.col("_batch_date") == batch_date).drop("_batch_date")
+        rows.write.mode("overwrite").parquet(f"{raw_root}/{entity}/_batch_date={batch_date}")
 
 
 def read_raw(spark: SparkSession, raw_root: str, entity: str) -> DataFrame | None:
@@ -82,7 +81,10 @@ def landed_rows(spark: SparkSession, raw_root: str, batch_date: str) -> DataFram
 
 
 def latest_batch(lake: Lake) -> str:
-    return lake.order_lines.agg(F.max("_batch_date")).first()[0]
+    """The latest batch date on which all three feeds delivered."""
+    orders, customers, products = (t.select("_batch_date").distinct() for t in (
+        lake.order_lines, lake.customer_feed, lake.product_feed))
+    return orders.intersect(customers).intersect(products).agg(F.max("_batch_date")).first()[0]
 
 
 def batch_dates(lake: Lake) -> DataFrame:
@@ -447,7 +449,8 @@ def run_config_driven_loads(spark: SparkSession, root: str) -> DataFrame:
 # ---- reference SQL (DuckDB) over the raw tables registered as views -------------------------
 
 LAND_RAW_BATCH_SQL = """
-WITH d AS (SELECT max(_batch_date) AS d FROM order_lines)
+WITH d AS (SELECT max(_batch_date) AS d FROM order_lines WHERE _batch_date IN (SELECT _batch_date FROM customer_feed)
+           AND _batch_date IN (SELECT _batch_date FROM product_feed))
 SELECT 'orders' AS entity, order_id || '|' || CAST(order_line_id AS VARCHAR) AS business_key, _source_file, _batch_date
 FROM order_lines WHERE _batch_date = (SELECT d FROM d)
 UNION ALL SELECT 'customers', customer_id, _source_file, _batch_date FROM customer_feed

@@ -18,9 +18,8 @@ from strata.sources.tables import Lake
 
 EXPECTED_HEADER = "order_id,order_line_id,order_date,customer_id,product_id,quantity,amount,region"
 FIELDS = EXPECTED_HEADER.split(",")
-MAX_FIELDS = 32
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-_QUOTED = r'"([^"]|"")*"'
+_QUOTED = r'"[^"]*"'
 
 
 def field_count(line: Column) -> Column:
@@ -28,11 +27,11 @@ def field_count(line: Column) -> Column:
     return F.size(F.split(F.regexp_replace(line, _QUOTED, "q"), ",", -1))
 
 
-def split_fields(line: Column) -> Column:
-    """The line's fields as an array of strings (quotes removed, empty fields NULL)."""
-    schema = ", ".join(f"f{i} STRING" for i in range(MAX_FIELDS))
+def split_fields(line: Column, width: int) -> Column:
+    """The first ``width`` of the line's fields as an array of strings (quotes removed, empty fields NULL)."""
+    schema = ", ".join(f"f{i} STRING" for i in range(width))
     parsed = F.from_csv(line, schema, CSV_OPTIONS)
-    return F.array(*[parsed.getField(f"f{i}") for i in range(MAX_FIELDS)])
+    return F.array(*[parsed.getField(f"f{i}") for i in range(width)])
 
 
 INT_PATTERN = r"^[+-]?[0-9]+$"
@@ -60,17 +59,23 @@ def _typed(value: Column, kind: str) -> tuple[Column, Column]:
 TYPES = {"order_line_id": "int", "quantity": "int", "amount": "decimal", "order_date": "date"}
 
 
+def header_width(landing: DataFrame) -> int:
+    """Fields of the widest header line, so that no delivered column is left out."""
+    return landing.filter(F.col("line_no") == 1).agg(F.max(field_count(F.col("line")))).first()[0] or 1
+
+
 def parsed_lines(landing: DataFrame) -> DataFrame:
     """Every non-empty data line with its fields mapped through its file's header, plus failure reasons.
 
     Adds the typed columns, ``field_count``, ``header_ok``, ``same_columns``
     and ``reasons`` (empty when the line loads).
     """
+    width = header_width(landing)
     head = landing.filter(F.col("line_no") == 1).select(
         "delivery_id", F.col("line").alias("_header"),
-        F.slice(split_fields(F.col("line")), 1, MAX_FIELDS).alias("_names"), field_count(F.col("line")).alias("_hn"))
+        split_fields(F.col("line"), width).alias("_names"), field_count(F.col("line")).alias("_hn"))
     data = landing.filter((F.col("line_no") > 1) & (F.col("line") != ""))
-    data = data.select("delivery_id", "file_name", "line_no", "line", split_fields(F.col("line")).alias("_f"),
+    data = data.select("delivery_id", "file_name", "line_no", "line", split_fields(F.col("line"), width).alias("_f"),
                        field_count(F.col("line")).alias("field_count"))
     joined = skew_safe_join(data, head, ["delivery_id"], how="inner", spread_by=["line_no"])
     cols = {}
@@ -119,7 +124,7 @@ def delivery_checks(landing: DataFrame, parsed: DataFrame) -> DataFrame:
     heads = parsed.groupBy("delivery_id").agg(F.max("same_columns").alias("_same"),
                                               F.count_if(F.size("reasons") == 0).alias("rows_loaded"))
     header_names = landing.filter(F.col("line_no") == 1).select(
-        "delivery_id", F.array_sort(F.filter(F.slice(split_fields(F.col("line")), 1, MAX_FIELDS),
+        "delivery_id", F.array_sort(F.filter(split_fields(F.col("line"), header_width(landing)),
                                              lambda x: x.isNotNull())).alias("_hn"),
         field_count(F.col("line")).alias("_hc"))
     expected_sorted = F.array_sort(F.array(*[F.lit(n) for n in FIELDS]))

@@ -8,6 +8,8 @@ split by month (``running_by_key``), table-wide ranks use range partitions
 
 from __future__ import annotations
 
+import secrets
+
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,7 +70,7 @@ def amount_percentiles(lines_cat: DataFrame) -> DataFrame:
                                              F.percentile(amt, 0.9).alias("p90_amount"))
 
 
-def approx_daily_customers(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_daily_customers(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact line count and HyperLogLog estimate of distinct customers per day (bounded memory)."""
     return lines.groupBy("order_date").agg(F.count(F.lit(1)).alias("lines"),
                                            F.approx_count_distinct("customer_id", rsd).alias("approx_customers"))
@@ -380,8 +382,14 @@ def run_entitled_region_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def token_secret(spark: SparkSession) -> str:
-    """The tokenization secret from the session setting ``strata.token.secret``."""
-    return spark.conf.get("strata.token.secret", "local-development-secret")
+    """The tokenization secret from the session setting ``strata.token.secret``.
+
+    Without the setting the session gets a random secret: its tokens join among
+    themselves, but not with those of another session.
+    """
+    if spark.conf.get("strata.token.secret", None) is None:
+        spark.conf.set("strata.token.secret", secrets.token_hex(32))
+    return spark.conf.get("strata.token.secret")
 
 
 def run_tokenize_customer_ids(spark: SparkSession, root: str) -> DataFrame:

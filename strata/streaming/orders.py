@@ -40,10 +40,14 @@ WATERMARK = "10 minutes"
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: str,
                  max_files_per_trigger: int | None = None, pattern: str | None = None) -> DataFrame:
-    """Stream the Parquet files of one table in a folder: ``<name>.parquet``, or files matching ``pattern``."""
+    """Stream one stored table, be it a single file or a folder of files, or the files matching ``pattern``."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if pattern is None:
+        files = spark.read.schema(schema).parquet(f"{folder}/{name}.parquet").inputFiles()
+        if not any(file.endswith(f"/{name}.parquet") for file in files):
+            return reader.option("recursiveFileLookup", "true").parquet(f"{folder}/{name}.parquet")
     return reader.option("pathGlobFilter", pattern or f"{name}.parquet").parquet(folder)
 
 
