@@ -42,50 +42,72 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y ** 3) + 1 / (1260 * y ** 5) - shift
 
 
+# Logarithms of gamma(n + 0.5) and gamma(n + 1) for the counts that nearly all contexts have.
+HALF_GAMMAS, WHOLE_GAMMAS = (log_gamma(np.arange(1 << 14) + shift) for shift in (0.5, 1.0))
+
+
+def log_gammas(counts: np.ndarray, known: np.ndarray, shift: float) -> np.ndarray:
+    """log_gamma(counts + shift), read from ``known`` where that holds it."""
+    result = known[np.minimum(counts, len(known) - 1)]
+    large = np.flatnonzero(counts >= len(known))
+    result[large] = log_gamma(counts[large] + shift)
+    return result
+
+
 def block_probability(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Logarithm of the Krichevsky-Trofimov probability of a binary sequence with these counts."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
+    return (log_gammas(zeros, HALF_GAMMAS, 0.5) + log_gammas(ones, HALF_GAMMAS, 0.5)
+            - log_gammas(zeros + ones, WHOLE_GAMMAS, 1.0) - np.log(np.pi))
+
 
+def nodes_of(keys: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """First key of every node of decision k, and each sorted key's node."""
+    nodes = keys >> np.uint64(8 - k)
+    opens = np.ones(len(keys), dtype=bool)
+    opens[1:] = nodes[1:] != nodes[:-1]
+    return np.flatnonzero(opens), np.cumsum(opens) - 1
 
-def weigh_level(keys: np.ndarray, counts: np.ndarray, depth: int, below: list | None) -> tuple[Level, list]:
+
+def weigh_level(keys: np.ndarray, counts: np.ndarray, below: list | None, shorter: np.ndarray, up: np.ndarray
+                ) -> tuple[Level, list]:
     """One depth of the tree for sorted keys (context bytes, then the next byte).
 
-    ``below`` has, per decision, the nodes of this depth with the summed log
-    weight of their extensions; it is None at the deepest level.  Returns keys
+    ``below`` has, per decision, the summed log weight of the extensions of every
+    node of this depth; it is None at the deepest level.  ``up`` is the place of
+    every key in ``shorter``, the keys of the next shorter contexts.  Returns keys
     with stopping weight, estimate and whether the node was seen, each per
     decision and key, and the sums for the next shorter contexts.
     """
     stop, estimate, seen = (np.empty((8, len(keys))) for _ in range(3))
     above = []
     for k in range(8):
-        nodes, of = np.unique(keys >> np.uint64(8 - k), return_inverse=True)
-        bit = ((keys >> np.uint64(7 - k)) & np.uint64(1)).astype(bool)
-        total = np.bincount(of, counts, len(nodes))
-        ones = np.bincount(of, counts * bit, len(nodes))
+        first, of = nodes_of(keys, k)
+        bit = ((keys >> np.uint64(7 - k)) & np.uint64(1)).astype(np.int64)
+        total, ones = np.add.reduceat(counts, first), np.add.reduceat(counts * bit, first)
         own = block_probability(total - ones, ones)
         if below is None:
-            whole, halt = own, np.ones(len(nodes))
+            whole, halt = own, np.ones(len(first))
         else:
-            ids, sums = below[k]
-            whole = np.logaddexp(own, sums[np.searchsorted(ids, nodes)]) - np.log(2)
+            whole = np.logaddexp(own, below[k]) - np.log(2)
             halt = np.exp(own - np.log(2) - whole)
-        parents, to = np.unique(nodes & np.uint64((1 << (8 * max(depth - 1, 0) + k)) - 1), return_inverse=True)
-        above.append((parents, np.bincount(to, whole, len(parents))))
-        stop[k], seen[k] = halt[of], total[of] > 0
-        estimate[k] = (np.where(bit, ones[of], (total - ones)[of]) + 0.5) / (total[of] + 1)
+        _, parents = nodes_of(shorter, k)
+        above.append(np.bincount(parents[up[first]], whole))
+        stop[k], seen[k] = halt[of], (total > 0)[of]
+        estimate[k] = (np.where(bit > 0, ones[of], (total - ones)[of]) + 0.5) / (total[of] + 1)
     return (keys, stop, estimate, seen), above
 
 
 def weigh_contexts(keys: np.ndarray, counts: np.ndarray, deepest: int, shallowest: int, below: list | None = None
-                   ) -> tuple[list[Level], list, np.ndarray]:
-    """Levels from the deepest to the shallowest depth, the sums above them, and the counts of the last level's keys."""
+                   ) -> tuple[list[Level], list, tuple[np.ndarray, np.ndarray]]:
+    """Levels from the deepest to the shallowest depth, and the sums, keys and counts of the contexts above them."""
     levels = []
+    keys, counts = add_counts([(keys, counts)])
     for depth in range(deepest, shallowest - 1, -1):
-        keys, of = np.unique(keys & np.uint64((1 << 8 * (depth + 1)) - 1), return_inverse=True)
-        counts = np.bincount(of, counts, len(keys))
-        level, below = weigh_level(keys, counts, depth, below)
+        shorter, up = np.unique(keys & np.uint64((1 << 8 * max(depth, 1)) - 1), return_inverse=True)
+        level, below = weigh_level(keys, counts, below, shorter, up)
         levels.append(level)
-    return levels, below, counts
+        keys, counts = shorter, np.bincount(up, counts).astype(np.int64)
+    return levels, below, (keys, counts)
 
 
 def mix_levels(keys: np.ndarray, levels: list[Level], deepest: int) -> np.ndarray:
@@ -96,7 +118,7 @@ def mix_levels(keys: np.ndarray, levels: list[Level], deepest: int) -> np.ndarra
         here = estimate[:, at]
         mixed = here if mixed is None else np.where(known > 0, stop[:, at] * here + (1 - stop[:, at]) * mixed, here)
         known = seen[:, at]
-    return np.log10(mixed).sum(axis=0)
+    return np.log10(mixed.prod(axis=0))
 
 
 def normalised(column: pa.Array, depth: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -130,8 +152,19 @@ def add_counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
     """Sums the counts of equal keys."""
     if not parts:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    keys, of = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-    return keys, np.bincount(of, np.concatenate([p[1] for p in parts]), len(keys)).astype(np.int64)
+    keys, counts = (np.concatenate(column) for column in zip(*parts))
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+    return keys[first], np.add.reduceat(counts[order], first).astype(np.int64) if len(first) else counts.astype(np.int64)
+
+
+def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Places of ``wanted`` in sorted keys; looking them up in order reads ``keys`` once from start to end."""
+    order = np.argsort(wanted)
+    places = np.empty(len(wanted), np.int64)
+    places[order] = np.searchsorted(keys, wanted[order])
+    return places
 
 
 def first_bytes(offsets: np.ndarray, depth: int) -> np.ndarray:
@@ -177,25 +210,22 @@ def weigh_sequences(counts: DataFrame, depth: int) -> DataFrame:
 
     def sum_up(group: pa.Table) -> pa.Table:
         keys, n = group["key"].to_numpy().astype(np.uint64), group["n"].to_numpy()
-        _, sums, _ = weigh_contexts(keys, n, depth, LOCAL_DEPTH)
-        pairs, of = np.unique(keys & np.uint64(0xFFFF), return_inverse=True)
-        parts = [(k, *sums[k]) for k in range(8)] + [(8, pairs, np.bincount(of, n, len(pairs)))]
+        _, sums, (pairs, totals) = weigh_contexts(keys, n, depth, LOCAL_DEPTH)
+        parts = [(k, pairs[nodes_of(pairs, k)[0]] >> np.uint64(8 - k), sums[k]) for k in range(8)] + [(8, pairs, totals)]
         return pa.table({"decision": np.concatenate([np.full(len(i), k) for k, i, _ in parts]).astype(np.int32),
                          "node": np.concatenate([i for _, i, _ in parts]).astype(np.int64),
                          "value": np.concatenate([v for _, _, v in parts]).astype(np.float64)})
 
     rows = (dealt.groupBy("_group").applyInArrow(sum_up, "decision int, node long, value double")
             .groupBy("decision", "node").agg(F.sum("value").alias("value")).orderBy("decision", "node").toPandas())
-    below = []
-    for k in range(9):
-        part = rows[rows["decision"] == k]
-        below.append((part["node"].to_numpy(np.uint64), part["value"].to_numpy(np.float64)))
-    short, _, _ = weigh_contexts(*below[8], LOCAL_DEPTH - 1, 0, below[:8]) if len(rows) else ([], None, None)
+    sums = [rows[rows["decision"] == k]["value"].to_numpy(np.float64) for k in range(9)]
+    pairs = rows[rows["decision"] == 8]["node"].to_numpy(np.uint64)
+    short = weigh_contexts(pairs, sums[8].astype(np.int64), LOCAL_DEPTH - 1, 0, sums[:8])[0] if len(rows) else []
 
     def score(group: pa.Table) -> pa.Table:
-        keys, n = group["key"].to_numpy().astype(np.uint64), group["n"].to_numpy()
+        keys, n = add_counts([(group["key"].to_numpy().astype(np.uint64), group["n"].to_numpy())])
         levels, _, _ = weigh_contexts(keys, n, depth, LOCAL_DEPTH)
-        return pa.table({"key": group["key"], "value": mix_levels(keys, levels + short, depth)})
+        return pa.table({"key": keys.astype(np.int64), "value": mix_levels(keys, levels + short, depth)})
 
     return dealt.groupBy("_group").applyInArrow(score, "key long, value double")
 
@@ -215,7 +245,7 @@ def score_block(group: pa.Table, known: pa.Table, depth: int) -> pa.Table:
         hashes, bounds = word_hashes(data, offsets)
         count = np.zeros(len(hashes) + 1)
         if len(words):
-            at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+            at = np.minimum(find(words, hashes), len(words) - 1)
             count[:-1] = np.where(words[at] == hashes, counts[at], 0)
         has = np.diff(bounds) > 0
         for column, values in ((1, count > 0), (2, np.log10(count + 1))):
@@ -224,7 +254,7 @@ def score_block(group: pa.Table, known: pa.Table, depth: int) -> pa.Table:
         out[0, rows] = np.diff(bounds)
         value = np.zeros(len(data))
         for start, keys in sequences(data, depth):
-            value[start:start + len(keys)] = scores[np.searchsorted(contexts, keys) % len(contexts)]
+            value[start:start + len(keys)] = scores[find(contexts, keys) % len(contexts)]
         value[first_bytes(offsets, depth)] = 0
         out[3, rows] = np.add.reduceat(value, offsets[:-1])
         out[4, rows] = np.diff(offsets) - depth
