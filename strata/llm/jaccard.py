@@ -9,7 +9,8 @@ is verified on the full sets.
 
 Classes need links, not all pairs: in each round every set meets the one pivot it shares
 most with, and sets that already are in one class never meet again.  What is left
-between different classes is compared in full.
+between different classes is compared in full: pair by pair where a shingle is in few
+sets, and in blocks of sets, which a task compares all at once, where it is in many.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,12 @@ SKETCH_SLICES = 32
 MOST_MATCHES = 16
 # Work of verifying one candidate, in prefix shingles read.
 VERIFY_COST = 50
+# A prefix shingle in more sets than this has its sets compared in blocks.
+PAIRED_SETS = 32
+# Shingles of all sets in one block, about.
+BLOCK_SHINGLES = 250_000
+# Shingles compared at a time.
+BLOCK_COLUMNS = 2048
 # Other documents expected to hold a shingle that the sketch does not show as frequent.
 CHANCE_REPEATS = 0.2
 
@@ -204,7 +212,7 @@ def label_open(shared: DataFrame, classes: DataFrame | None) -> DataFrame:
         shared.join(small_side(classes), "_set", "left").withColumn("_class", F.coalesce("_class", "_set")))
     met = (rows.groupBy("_token", "_class").agg(F.count(F.lit(1)).alias("_n")).groupBy("_token")
            .agg(F.sum("_n").alias("_all"), F.sum(F.col("_n") * F.col("_n")).alias("_within"))
-           .select("_token", ((F.col("_all") * F.col("_all") - F.col("_within")) / (2 * F.col("_all"))).alias("_pairs")))
+           .select("_token", "_all", ((F.col("_all") * F.col("_all") - F.col("_within")) / (2 * F.col("_all"))).alias("_pairs")))
     return stored(rows.join(met.filter("_pairs > 0"), "_token"), "open-prefixes")
 
 
@@ -237,6 +245,82 @@ def open_pairs(rows: DataFrame, percent: int) -> DataFrame:
             .filter("_n >= _need").select("_a", "_b"))
 
 
+def common_shingles(one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:
+    """Number of shingles that each set of ``one`` has in common with each set of ``two``."""
+    common = np.zeros((len(one), len(two)), dtype=np.float32)
+    sides = [(np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])) for sets in (one, two)]
+    shared = np.intersect1d(sides[0][0], sides[1][0])
+    places = []
+    for values, rows in sides:
+        at = np.searchsorted(shared, values)
+        held = at < len(shared)
+        held[held] = shared[at[held]] == values[held]
+        order = np.argsort(at[held], kind="stable")
+        places.append((at[held][order], rows[held][order]))
+    for start in range(0, len(shared), BLOCK_COLUMNS):
+        width = min(BLOCK_COLUMNS, len(shared) - start)
+        tables = []
+        for (at, rows), sets in zip(places, (one, two)):
+            part = slice(*np.searchsorted(at, [start, start + width]))
+            marks = np.zeros((len(sets), width), dtype=np.float32)
+            marks[rows[part], at[part] - start] = 1
+            tables.append(marks)
+        common += tables[0] @ tables[1].T
+    return common
+
+
+def compare_blocks(group: pa.Table, percent: int) -> pa.Table:
+    """Links between the sets of two blocks, or within one: each set with the first set that it is similar to, both ways."""
+    first = pc.equal(group["_block"], group["_one"])
+    one = group.filter(first)
+    two = one if group["_one"][0] == group["_two"][0] else group.filter(pc.invert(first))
+    names = [side["_set"].to_numpy() for side in (one, two)]
+    links = []
+    if len(one) and len(two):
+        sets = [[np.frombuffer(x.as_buffer(), np.uint64) for x in side["_hashes"]] for side in (one, two)]
+        sizes = [np.array([len(x) for x in side]) for side in sets]
+        common = common_shingles(*sets).astype(np.int64)
+        linked = 100 * common >= percent * (sizes[0][:, None] + sizes[1] - common)
+        label = np.arange(len(two))
+        while True:
+            # The smallest label among all sets of two that a set of one is linked to, and back, until nothing changes.
+            met = np.where(linked, label, len(two)).min(axis=1)
+            new = np.minimum(label, np.where(linked, met[:, None], len(two)).min(axis=0))
+            if (new == label).all():
+                break
+            label = new
+        links = [(names[0][met < len(two)], names[1][met[met < len(two)]]), (names[1], names[1][label])]
+    a, b = (np.concatenate([x[i] for x in links] or [np.zeros(0, np.int64)]) for i in (0, 1))
+    return pa.table({"_a": a[a != b], "_b": b[a != b]})
+
+
+def links_in_blocks(rows: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Links between all sets of different classes that are connected by the shingles in ``rows``.
+
+    A class that fills a block has blocks of its own, which are not compared with each other.
+    """
+    hubs = rows.groupBy("_token").agg(F.min("_set").alias("_b"))
+    groups = classes_of(rows.join(hubs, "_token").select(F.col("_set").alias("_a"), "_b").distinct().checkpoint())
+    members = rows.select("_set", "_size", F.col("_class").alias("_part")).distinct().join(
+        groups.withColumnRenamed("_class", "_group"), "_set").checkpoint()
+    whole = members.groupBy("_group", "_part").agg(F.sum("_size").alias("_total"))
+    large = whole.filter(F.col("_total") > BLOCK_SHINGLES).select("_group", "_part", F.col("_part").alias("_own"))
+    dealt = members.join(large, ["_group", "_part"], "left").withColumn("_own", F.coalesce("_own", F.lit(0)))
+    blocks = dealt.groupBy("_group", "_own").agg(F.ceil(F.sum("_size") / BLOCK_SHINGLES).alias("_blocks"))
+    placed = dealt.join(blocks, ["_group", "_own"]).withColumn(
+        "_block", F.xxhash64("_group", "_own", F.pmod(F.xxhash64("_set"), F.col("_blocks")))).select(
+        "_set", "_group", "_own", "_block").checkpoint()
+    one, two = (placed.select("_group", F.col("_own").alias(f"_own{side}"), F.col("_block").alias(side)).distinct()
+                for side in ("_one", "_two"))
+    meetings = one.join(two, "_group").filter(
+        (F.col("_one") <= F.col("_two")) & ((F.col("_own_one") != F.col("_own_two")) | (F.col("_own_one") == 0)))
+    sides = meetings.select("_one", "_two", F.explode(F.array_distinct(F.array("_one", "_two"))).alias("_block"))
+    sent = placed.select("_set", "_block").join(sides, "_block").checkpoint()
+    sets = fetch(sent.select("_set").distinct())
+    return sent.join(sets, "_set").groupBy("_one", "_two").applyInArrow(
+        lambda group: compare_blocks(group, percent), "_a long, _b long")
+
+
 def link_sets(shared: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame | None:
     """Classes of all sets that are linked through pairs of enough similarity; None without any shared shingle.
 
@@ -257,7 +341,10 @@ def link_sets(shared: DataFrame, fetch: Callable[[DataFrame], DataFrame], percen
             links = None
             break
         classes = stored(classes_of(links), "classes")
-    found = similar(open_pairs(rows, percent), fetch, percent)
+    found = similar(open_pairs(rows.filter(F.col("_all") <= PAIRED_SETS), percent), fetch, percent)
+    frequent = rows.filter(F.col("_all") > PAIRED_SETS)
+    if not frequent.isEmpty():
+        found = found.unionByName(links_in_blocks(frequent, fetch, percent))
     return classes_of(stored(found if links is None else links.unionByName(found), "links"))
 
 

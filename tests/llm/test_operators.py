@@ -1,6 +1,7 @@
 """The text operators against brute-force versions on small rows, odd ones included."""
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -48,6 +49,27 @@ def test_similarity_classes_equal_brute_force(documents):
     assert {r.doc_id for r in jaccard.keep_one_of_each(documents).collect()} == {1, 4, 5, 6, 7, 8, 9}
 
 
+def test_large_group_of_edited_copies_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "PAIRED_SETS", 4)
+    monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 900)
+    chance = random.Random(5)
+    rows = []
+    for d in range(90):
+        copy = text(1, 120).split()
+        for _ in range(chance.choice([1, 2, 3, 4])):
+            copy[chance.randrange(120)] = f"edit{chance.randrange(9)}"
+        rows.append((d, " ".join(copy)))
+    copies = spark.createDataFrame(rows, "doc_id long, text string")
+    sets = word_sets(copies.collect(), 4)
+    label = {d: d for d in sets}
+    links = [(a, b) for a in sets for b in sets if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    for _ in range(20):
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    assert 3 < len(set(label.values())) < 80
+    assert {r.doc_id: r.component_id for r in jaccard.similarity_classes(copies).collect()} == label
+
+
 def test_repeated_passages_go_and_first_copies_stay(documents):
     got = {r.doc_id: r for r in linededup.remove_repeats(documents).collect()}
     assert got[1].text == text(1, 100) and got[2].text == ""
