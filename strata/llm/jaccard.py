@@ -25,6 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from strata.llm.text import row_chunks, shingle_hashes, small_side, stored, string_buffers, table, word_hashes
 from strata.plans.graph import components
@@ -223,8 +224,7 @@ def pivot_pairs(rows: DataFrame, percent: int, seed: int) -> DataFrame:
     the original of a group of edited copies, if it is there.  After the first round chance weighs in.
     """
     weight = F.lit(1.0) if seed == 0 else F.pmod(F.xxhash64("_set", F.lit(seed)), F.lit(1000)) / 2000 + 0.5
-    partners = rows.groupBy("_set").agg((F.sum("_pairs") * F.first(weight)).alias("_rank"))
-    rows = rows.join(partners, "_set")
+    rows = rows.withColumn("_rank", F.sum("_pairs").over(Window.partitionBy("_set")) * weight)
     pivots = rows.groupBy("_token").agg(F.max(F.struct(
         "_rank", F.col("_set").alias("_b"), F.col("_size").alias("_size_b"),
         F.col("_matches").alias("_matches_b"), F.col("_class").alias("_class_b"))).alias("_p")).select("_token", "_p.*")
