@@ -127,15 +127,19 @@ def normalised(column: pa.Array, depth: int) -> Iterator[tuple[int, np.ndarray,
     A text becomes its lower-cased words, each with a blank after it, then a line
     end; ``depth`` line ends before it are its first context.
     """
-    data, offsets = string_buffers(column)
-    for start, end in row_chunks(offsets):
-        raw = data[offsets[start]:offsets[end]].tobytes()
-        base = offsets[start]
-        rows = []
-        for i in range(start, end):
-            words = raw[offsets[i] - base:offsets[i + 1] - base].lower().split()
-            rows.append(b"\n" * depth + b" ".join(words) + (b" \n" if words else b"\n"))
-        yield start, np.frombuffer(b"".join(rows), np.uint8), np.concatenate([[0], np.cumsum([len(r) for r in rows])])
+    first = 0
+    for part in column.chunks if isinstance(column, pa.ChunkedArray) else [column]:
+        data, offsets = string_buffers(part)
+        for start, end in row_chunks(offsets):
+            raw = data[offsets[start]:offsets[end]].tobytes()
+            base = offsets[start]
+            rows = []
+            for i in range(start, end):
+                words = raw[offsets[i] - base:offsets[i + 1] - base].lower().split()
+                rows.append(b"\n" * depth + b" ".join(words) + (b" \n" if words else b"\n"))
+            bounds = np.concatenate([[0], np.cumsum([len(r) for r in rows])])
+            yield first + start, np.frombuffer(b"".join(rows), np.uint8), bounds
+        first += len(part)
 
 
 def sequences(data: np.ndarray, depth: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -159,6 +163,14 @@ def add_counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
     return keys[first], np.add.reduceat(counts[order], first).astype(np.int64) if len(first) else counts.astype(np.int64)
 
 
+def collect_counts(parts: list[tuple[np.ndarray, np.ndarray]], values: np.ndarray, weight: int) -> None:
+    """Adds the distinct values to ``parts``, whose last entries are summed up as soon as they are of similar size."""
+    keys, counts = np.unique(values, return_counts=True)
+    parts.append((keys, counts * weight))
+    while len(parts) > 1 and len(parts[-2][0]) < 2 * len(parts[-1][0]):
+        parts[-2:] = [add_counts(parts[-2:])]
+
+
 def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Places of ``wanted`` in sorted keys; looking them up in order reads ``keys`` once from start to end."""
     order = np.argsort(wanted)
@@ -182,22 +194,18 @@ def count_block(group: pa.Table, depth: int) -> pa.Table:
             tokens += (len(offsets) - 1) * train
             unused = np.zeros(len(data), dtype=bool)
             unused[first_bytes(offsets, depth)] = True
-            found[True].append((*count_distinct(word_hashes(data, offsets)[0]), train))
+            collect_counts(found[True], word_hashes(data, offsets)[0], train)
             for start, values in sequences(data, depth):
-                found[False].append((*count_distinct(values[~unused[start:start + len(values)]]), train))
+                collect_counts(found[False], values[~unused[start:start + len(values)]], train)
     columns = []
     for is_word, parts in found.items():
-        keys, counts = add_counts([(k, n * train) for k, n, train in parts])
+        keys, counts = add_counts(parts)
         columns.append(pa.table({"is_word": np.full(len(keys), is_word), "key": keys.astype(np.int64), "n": counts}))
     ends = pa.table({"is_word": pa.array([None], pa.bool_()), "key": pa.array([0], pa.int64()), "n": pa.array([tokens], pa.int64())})
     result = pa.concat_tables([*columns, ends])
     return result.add_column(0, "_block", pa.array(np.full(len(result), group["_block"][0].as_py()), pa.int64()))
 
 
-def count_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(values, return_counts=True)
-
-
 def weigh_sequences(counts: DataFrame, depth: int) -> DataFrame:
     """log10 probability (key, value) of the last byte of every sequence, from counts (key, n) of all sequences.
 
