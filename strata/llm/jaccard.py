@@ -9,8 +9,8 @@ is verified on the full sets.
 
 Classes need links, not all pairs: in each round every set meets the one pivot it shares
 most with, and sets that already are in one class never meet again.  What is left
-between different classes is compared in full: pair by pair where a shingle is in few
-sets, and in blocks of sets, which a task compares all at once, where it is in many.
+between different classes is compared in full: pair by pair where shingles lead to few
+candidates, and in blocks of sets, which a task compares all at once, where they lead to many.
 """
 
 from __future__ import annotations
@@ -39,8 +39,8 @@ SKETCH_SLICES = 32
 MOST_MATCHES = 16
 # Work of verifying one candidate, in prefix shingles read.
 VERIFY_COST = 50
-# A prefix shingle in more sets than this has its sets compared in blocks.
-PAIRED_SETS = 32
+# A prefix shingle in more sets than this has its sets compared in blocks, where that costs less than pairs.
+PAIRED_SETS = 128
 # Shingles of all sets in one block, about.
 BLOCK_SHINGLES = 250_000
 # Shingles compared at a time.
@@ -191,7 +191,9 @@ def similar(pairs: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent:
             yield batch.select([0, 1]).filter(pa.array(passed))
 
     one = sets.select(F.col("_set").alias("_a"), F.col("_hashes").alias("_first"))
-    two = sets.select(F.col("_set").alias("_b"), F.col("_hashes").alias("_second"))
+    # Many sets meet few pivots, so only the pivots' sets travel a second time.
+    pivots = small_side(pairs.select("_b").distinct().checkpoint())
+    two = sets.select(F.col("_set").alias("_b"), F.col("_hashes").alias("_second")).join(pivots, "_b", "left_semi")
     return pairs.join(one, "_a").join(two, "_b").select("_a", "_b", "_first", "_second").mapInArrow(
         verify, "_a long, _b long")
 
@@ -294,15 +296,27 @@ def compare_blocks(group: pa.Table, percent: int) -> pa.Table:
     return pa.table({"_a": a[a != b], "_b": b[a != b]})
 
 
+def connected_groups(rows: DataFrame) -> DataFrame:
+    """Group of every set (_set, _group) by the shingles in ``rows``, and whether pairs cost less there than blocks (_paired).
+
+    Blocks send every set once for each block that it meets, pairs once for each
+    candidate.  Wide groups held together by single passages have few candidates.
+    """
+    hubs = rows.groupBy("_token").agg(F.min("_set").alias("_b"))
+    groups = classes_of(rows.join(hubs, "_token").select(F.col("_set").alias("_a"), "_b").distinct().checkpoint()
+                        ).withColumnRenamed("_class", "_group").checkpoint()
+    candidates = rows.groupBy("_set", "_size").agg(F.sum(F.col("_pairs") / F.col("_matches")).alias("_met"))
+    cost = candidates.join(groups, "_set").groupBy("_group").agg(
+        F.sum("_met").alias("_met"), (F.count(F.lit(1)) * F.sum("_size") / (2 * BLOCK_SHINGLES)).alias("_sent"))
+    return groups.join(cost.select("_group", (F.col("_met") < F.col("_sent")).alias("_paired")), "_group").checkpoint()
+
+
 def links_in_blocks(rows: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """Links between all sets of different classes that are connected by the shingles in ``rows``.
+    """Links between all sets of different classes that are in one ``_group``.
 
     A class that fills a block has blocks of its own, which are not compared with each other.
     """
-    hubs = rows.groupBy("_token").agg(F.min("_set").alias("_b"))
-    groups = classes_of(rows.join(hubs, "_token").select(F.col("_set").alias("_a"), "_b").distinct().checkpoint())
-    members = rows.select("_set", "_size", F.col("_class").alias("_part")).distinct().join(
-        groups.withColumnRenamed("_class", "_group"), "_set").checkpoint()
+    members = rows.select("_set", "_size", F.col("_class").alias("_part"), "_group").distinct().checkpoint()
     whole = members.groupBy("_group", "_part").agg(F.sum("_size").alias("_total"))
     large = whole.filter(F.col("_total") > BLOCK_SHINGLES).select("_group", "_part", F.col("_part").alias("_own"))
     dealt = members.join(large, ["_group", "_part"], "left").withColumn("_own", F.coalesce("_own", F.lit(0)))
@@ -341,10 +355,15 @@ def link_sets(shared: DataFrame, fetch: Callable[[DataFrame], DataFrame], percen
             links = None
             break
         classes = stored(classes_of(links), "classes")
-    found = similar(open_pairs(rows.filter(F.col("_all") <= PAIRED_SETS), percent), fetch, percent)
-    frequent = rows.filter(F.col("_all") > PAIRED_SETS)
-    if not frequent.isEmpty():
-        found = found.unionByName(links_in_blocks(frequent, fetch, percent))
+    paired, frequent = rows.filter(F.col("_all") <= PAIRED_SETS), rows.filter(F.col("_all") > PAIRED_SETS)
+    if frequent.isEmpty():
+        found = similar(open_pairs(paired, percent), fetch, percent)
+    else:
+        # All frequent shingles of a set are in one group, so every pair is either counted or compared in full.
+        grouped = frequent.join(small_side(connected_groups(frequent)), "_set")
+        paired = paired.unionByName(grouped.filter("_paired").select(rows.columns))
+        found = similar(open_pairs(paired, percent), fetch, percent).unionByName(
+            links_in_blocks(grouped.filter("not _paired"), fetch, percent))
     return classes_of(stored(found if links is None else links.unionByName(found), "links"))
 
 

@@ -49,7 +49,11 @@ def test_similarity_classes_equal_brute_force(documents):
     assert {r.doc_id for r in jaccard.keep_one_of_each(documents).collect()} == {1, 4, 5, 6, 7, 8, 9}
 
 
-def test_large_group_of_edited_copies_equals_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("paired", [True, False])
+def test_large_group_of_edited_copies_equals_brute_force(spark, monkeypatch, paired):
+    """The same links come from pairs and from blocks of sets."""
+    grouped = jaccard.connected_groups
+    monkeypatch.setattr(jaccard, "connected_groups", lambda rows: grouped(rows).withColumn("_paired", F.lit(paired)))
     monkeypatch.setattr(jaccard, "PAIRED_SETS", 4)
     monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 900)
     chance = random.Random(5)
