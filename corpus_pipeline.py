@@ -25,8 +25,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without later copies of repeated passages; a document of which nothing is left goes."""
     cut = linededup.remove_repeats(docs)
-    left = cut.filter((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
-    size = F.when(F.col("removed_lines") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
+    left = cut.filter((F.col("removed_words") == 0) | F.col("text").rlike(r"\S"))
+    size = F.when(F.col("removed_words") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
     return left.withColumn("n_chars", size).select(docs.columns)
 
 

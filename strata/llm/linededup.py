@@ -1,143 +1,140 @@
-"""Removal of repeated passages by winnowing over line hashes.
-
-Lines end at line breaks and at sentence ends, so that a passage inside a long
-paragraph is found too.  Every line opens a gram: the lines from there on until
-``gram_words`` words are reached.  Of all grams that begin within a window, the one with
-the smallest hash is a fingerprint.  A passage of ``passage_words`` words or more
-holds a whole window, so its copies share a fingerprint.  Each document's first
-fingerprint of a gram is joined with the gram's first document, further ones with the one before
-them; the match is extended line by line both ways, and the later run is deleted.
+"""Removal of repeated passages, exact to the word.
+
+A word goes if it lies in ``passage_words`` words in a row that also occur earlier, in an
+earlier document or further up; sentences and lines play no part.  Comparing the passages
+at all places would need a row per word, so places are thinned out without losing any:
+
+Of the first words in a passage, the pair with the smallest hash is its anchor.  Equal
+passages have equal anchors, and neighbouring passages mostly share one; they form a
+segment.  An anchor whose words occur only once rules its whole segment out.  A
+segment that occurs earlier as a whole goes as a whole.  Only in the first copies of segments
+whose anchor leads to different ones, at the edges of copied text, is every passage compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
-from strata.llm.text import small_side, table
+from strata.llm.text import small_side, stored, table
 
 PASSAGE_WORDS = 50
-GRAM_WORDS = 40
-_LINE_END = r"(?<=\n)|(?<=[.!?] )"
-_MARK = "\x01"
+_BLANKS = " \t\n\x0b\f\r"
+_WORD_START = r"(?<=[ \t\n\x0B\f\r])(?=[^ \t\n\x0B\f\r])"
 
 
-def lines_of(text: Column) -> Column:
-    """Lines of a text with their separators; joined again they give the text.
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-    Marking the line ends and splitting at the marks is several times faster
-    than the regular expression, which remains for texts that contain the mark.
-    """
-    marked = text
-    for end in ("\n", ". ", "! ", "? "):
-        marked = F.replace(marked, F.lit(end), F.lit(end + _MARK))
-    return F.when(F.contains(text, F.lit(_MARK)), F.split(text, _LINE_END, -1)).otherwise(F.split(marked, _MARK, -1))
 
+def hash_words(text: Column) -> Column:
+    """Hashes of all words of a text."""
+    for blank in _BLANKS[1:]:
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.transform(F.array_remove(F.split(text, " "), ""), lambda word: F.xxhash64(word))
 
-def hash_lines(documents: DataFrame, key: str) -> DataFrame:
-    """Hashes and word counts of all lines, one row per distinct document; blanks around a line do not matter."""
-    plain = F.transform(lines_of(F.col("text")), lambda line: F.btrim(line, F.lit(" \t\r\n")))
-    split = documents.filter(F.col("text").isNotNull() & F.col(key).isNotNull()).select(
-        F.col(key).alias("_doc"), F.xxhash64("text").alias("_text"), plain.alias("_lines"))
 
-    def words(line: Column) -> Column:
-        blanks = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
-        return F.when(line == "", 0).otherwise(blanks + 1)
+def window_minima(values: Column, width: int, span: int = 1) -> Column:
+    """Minimum of every ``width`` values in a row, by doubling the ``span`` that a value stands for."""
+    if span == width:
+        return values
+    step = min(span, width - span)
+    return bind(F.zip_with(values, F.slice(values, step + 1, F.size(values)), lambda a, b: F.least(a, b)),
+                lambda wider: window_minima(wider, width, span + step))
 
-    return split.select("_doc", "_text", F.transform("_lines", lambda line: F.xxhash64(line)).alias("_hashes"),
-                        F.transform("_lines", words).alias("_words")).dropDuplicates(["_doc", "_text"])
 
+def segments(words: Column, passage_words: int) -> Column:
+    """Runs of passages with one anchor: first passage, number of passages, hash of all their words and of the anchor's."""
+    anchor_words = min(passage_words, max(passage_words // 2, 2))
+    passages = F.size(words) - passage_words + 1
+    # The upper half orders the places, the lower half names them.
+    places = F.transform(words, lambda word, i: F.shiftleft(F.hash(word, F.get(words, i + 1)).cast("long"), 32) + i)
 
-def winnow(hashed: DataFrame, gram_words: int, passage_words: int) -> DataFrame:
-    """Fingerprints (document, line number, gram) as minima of windows measured in words.
+    def cut(anchors: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), passages - 1), lambda i: (i == 0) | (
+            F.get(anchors, i) != F.get(anchors, F.greatest(i - 1, F.lit(0)))))
+        return bind(starts, lambda starts: F.transform(starts, lambda start, k: describe(
+            start, F.coalesce(F.get(starts, k + 1), passages) - start, F.get(anchors, start))))
 
-    ``_previous`` is the line of the same gram's previous fingerprint in the document.
-    """
-    rows = hashed.select("_doc", "_text", F.posexplode(F.arrays_zip("_hashes", "_words")).alias("_line", "_x")).select(
-        "_doc", "_text", "_line", F.col("_x._hashes").alias("_hash"), F.col("_x._words").cast("long").alias("_n")
-    ).filter("_n > 0")
-    document = Window.partitionBy("_doc", "_text")
-    placed = rows.withColumn("_start", F.sum("_n").over(document.orderBy("_line")) - F.col("_n")).withColumn(
-        "_total", F.sum("_n").over(document))
-    onward = document.orderBy("_start")
-    gram = F.when(F.col("_start") + gram_words <= F.col("_total"), F.struct(
-        F.xxhash64(F.collect_list("_hash").over(onward.rangeBetween(0, gram_words - 1))).alias("gram"), F.col("_line").alias("line")))
-    least = F.min("_gram").over(onward.rangeBetween(0, passage_words - gram_words))
-    chosen = placed.withColumn("_gram", gram).withColumn("_least", least).filter(
-        F.col("_start") + passage_words <= F.col("_total"))
-    prints = chosen.select("_doc", "_text", F.col("_least.line").alias("_line"), F.col("_least.gram").alias("_gram")).distinct()
-    return prints.withColumn("_previous", F.lag("_line").over(Window.partitionBy("_doc", "_text", "_gram").orderBy("_line")))
-
-
-def extend(matches: DataFrame) -> DataFrame:
-    """Runs (start, length) of equal lines around the matching fingerprints, as _gone.
-
-    ``_part`` holds hashes of the first document from its line ``_from`` on, and
-    ``_shift`` is the distance between equal lines.  Lines that differ part the
-    shared stretch into runs, which extends each match both ways at once.
-    """
-    low = F.greatest(F.lit(0), F.col("_from") + F.col("_shift"))
-    high = F.least(F.size("_hashes"), F.col("_from") + F.size("_part") + F.col("_shift")) - 1
-    breaks = F.filter(F.sequence(low - 1, high + 1), lambda i: (i < low) | (i > high) | (
-        F.get("_hashes", F.greatest(i, F.lit(0)))
-        != F.get("_part", F.greatest(i - F.col("_shift") - F.col("_from"), F.lit(0)))))
-    cut = matches.withColumn("_breaks", breaks)
-    runs = F.transform(F.sequence(F.lit(0), F.size("_breaks") - 2), lambda k: F.struct(
-        (F.get("_breaks", k) + 1).alias("start"), (F.get("_breaks", k + 1) - F.get("_breaks", k) - 1).alias("length")))
-    seeded = F.filter(runs, lambda r: F.exists("_seeds", lambda s: (s >= r["start"]) & (s < r["start"] + r["length"])))
-    return cut.select("_doc", "_text", seeded.alias("_gone"))
-
-
-def find_repeats(documents: DataFrame, key: str = "doc_id", passage_words: int = PASSAGE_WORDS,
-                 gram_words: int = GRAM_WORDS) -> DataFrame:
-    """Per document, the runs of its lines that repeat a passage of an earlier document or place.
-
-    Documents are ordered by key.  Columns: _doc, _text (hash), _gone.  Of the
-    first document only the lines within a passage's length of a fingerprint are
-    compared: a match that goes on further has another fingerprint there.
+    def describe(start: Column, count: Column, anchor: Column) -> Column:
+        at = anchor.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
+        return F.struct(start.alias("_start"), count.alias("_count"),
+                        F.xxhash64(F.slice(words, start + 1, count + passage_words - 1)).alias("_segment"),
+                        F.xxhash64(F.slice(words, at + 1, anchor_words)).alias("_anchor"))
+
+    return F.when(passages > 0, bind(places, lambda places: bind(
+        window_minima(places, passage_words - anchor_words + 1), cut)))
+
+
+def later_copies(rows: DataFrame, content: str) -> DataFrame:
+    """Rows whose content also occurs at an earlier place, as _later; all others are the first of theirs."""
+    place = F.struct("_doc", "_text", "_start")
+    first = rows.groupBy(content).agg(F.min(place).alias("_first")).checkpoint()
+    return rows.join(small_side(first), content).withColumn("_later", place != F.col("_first")).drop("_first")
+
+
+def find_repeats(documents: DataFrame, key: str = "doc_id", passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """Per document, the passages that occur earlier: _doc, _text (hash), _gone with runs of first words (start, last).
+
+    Documents are ordered by key.
     """
-    hashed = hash_lines(documents, key).checkpoint()
-    prints = winnow(hashed, gram_words, passage_words).checkpoint()
-    place = F.struct("_doc", "_text", "_line")
-    opening = prints.filter("_previous is null")
-    first = opening.groupBy("_gram").agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_n")).filter("_n > 1")
-    elsewhere = opening.join(first.drop("_n"), "_gram").filter(place != F.col("_first")).select(
-        "_doc", "_text", "_line", F.col("_first._doc").alias("_first_doc"), F.col("_first._text").alias("_first_text"),
-        (F.col("_line") - F.col("_first._line")).alias("_shift"))
-    inside = prints.filter("_previous is not null").select(
-        "_doc", "_text", "_line", F.col("_doc").alias("_first_doc"), F.col("_text").alias("_first_text"),
-        (F.col("_line") - F.col("_previous")).alias("_shift"))
-    pairs = elsewhere.union(inside).groupBy("_doc", "_text", "_first_doc", "_first_text", "_shift").agg(
-        F.collect_set("_line").alias("_seeds"))
-    firsts = hashed.select(F.col("_doc").alias("_first_doc"), F.col("_text").alias("_first_text"),
-                           F.col("_hashes").alias("_first_hashes"))
-    start = F.greatest(F.array_min("_seeds") - F.col("_shift") - passage_words, F.lit(0))
-    end = F.array_max("_seeds") - F.col("_shift") + passage_words
-    near = pairs.join(firsts, ["_first_doc", "_first_text"]).select(
-        "_doc", "_text", "_shift", "_seeds", start.alias("_from"),
-        F.slice("_first_hashes", start + 1, end - start + 1).alias("_part"))
-    return extend(near.join(hashed.select("_doc", "_text", "_hashes"), ["_doc", "_text"])).groupBy("_doc", "_text").agg(
-        F.array_distinct(F.flatten(F.collect_list("_gone"))).alias("_gone"))
-
-
-def remove_repeats(documents: DataFrame, key: str = "doc_id", passage_words: int = PASSAGE_WORDS,
-                   gram_words: int = GRAM_WORDS) -> DataFrame:
-    """Documents with later copies of repeated passages cut from ``text``, and ``removed_lines``.
-
-    The first copy of every line stays.  NULL texts and rows with a NULL key are
+    texts = documents.filter(F.col("text").isNotNull() & F.col(key).isNotNull()).select(
+        F.col(key).alias("_doc"), F.xxhash64("text").alias("_text"), "text")
+    found = stored(texts.select("_doc", "_text", F.explode(bind(
+        hash_words(F.col("text")), lambda words: segments(words, passage_words))).alias("_x")).select(
+        "_doc", "_text", "_x.*"), "segments")
+    repeated = found.groupBy("_anchor").agg(
+        F.count(F.lit(1)).alias("_n"), (F.min("_segment") != F.max("_segment")).alias("_differ")).filter("_n > 1")
+    copied = stored(later_copies(stored(
+        found.join(small_side(repeated.drop("_n").checkpoint()), "_anchor").drop("_anchor"), "repeated"), "_segment"), "copied")
+
+    edges = copied.filter("_differ and not _later").groupBy("_doc", "_text").agg(
+        F.collect_set(F.struct("_start", "_count")).alias("_open")).checkpoint()
+    passages = bind(hash_words(F.col("text")), lambda words: F.flatten(F.transform("_open", lambda x: F.transform(
+        F.sequence(x["_start"], x["_start"] + x["_count"] - 1),
+        lambda i: F.struct(i.alias("_start"), F.xxhash64(F.slice(words, i + 1, passage_words)).alias("_passage"))))))
+    single = stored(texts.join(small_side(edges), ["_doc", "_text"]).select(
+        "_doc", "_text", F.explode(passages).alias("_x")).select("_doc", "_text", "_x.*"), "passages")
+
+    gone = copied.filter("_later").select("_doc", "_text", "_start", "_count").union(
+        later_copies(single, "_passage").filter("_later").select("_doc", "_text", "_start", F.lit(1)))
+    return gone.groupBy("_doc", "_text").agg(F.sort_array(F.collect_set(F.struct(
+        F.col("_start").alias("start"), (F.col("_start") + F.col("_count") - 1).alias("last")))).alias("_gone"))
+
+
+def cut_words(text: Column, gone: Column, passage_words: int) -> Column:
+    """The text without the passages in ``gone``, and the number of words cut; a word goes with the blanks after it."""
+    body = F.ltrim(text, F.lit(_BLANKS))
+
+    def cut(words: Column) -> Column:
+        def between(i: Column) -> Column:
+            start = F.coalesce(F.get(gone, i - 1)["last"] + passage_words, F.lit(0))
+            end = F.coalesce(F.get(gone, i)["start"], F.size(words))
+            return F.slice(words, start + 1, F.greatest(end - start, F.lit(0)))
+
+        return bind(F.flatten(F.transform(F.sequence(F.lit(0), F.size(gone)), between)), lambda kept: F.struct(
+            F.concat(F.left(text, F.length(text) - F.length(body)), F.array_join(kept, "")).alias("text"),
+            (F.size(words) - F.size(kept)).alias("removed")))
+
+    return bind(F.split(body, _WORD_START, -1), cut)
+
+
+def remove_repeats(documents: DataFrame, key: str = "doc_id", passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """Documents with later copies of repeated passages cut from ``text``, and ``removed_words``.
+
+    The first copy of every passage stays.  NULL texts and rows with a NULL key are
     unchanged; repeated rows of one document are treated alike.
     """
-    gone = find_repeats(documents, key, passage_words, gram_words).checkpoint()
+    gone = find_repeats(documents, key, passage_words).checkpoint()
     joined = documents.withColumn("_hash", F.xxhash64("text")).join(
         small_side(gone), (F.col(key) == F.col("_doc")) & (F.col("_hash") == F.col("_text")), "left")
-    kept = F.filter(lines_of(F.col("text")), lambda _, i: ~F.exists(
-        "_gone", lambda r: (i >= r["start"]) & (i < r["start"] + r["length"])))
-    changed = joined.withColumn("_kept", F.when(F.col("_gone").isNotNull(), kept))
-    return changed.withColumn("removed_lines", F.when(
-        F.col("_gone").isNotNull(), F.size(lines_of(F.col("text"))) - F.size("_kept")).otherwise(0)).withColumn(
-        "text", F.when(F.col("_gone").isNotNull(), F.array_join("_kept", "")).otherwise(F.col("text"))).drop(
-        "_hash", "_doc", "_text", "_gone", "_kept")
+    changed = joined.withColumn("_cut", F.when(
+        F.col("_gone").isNotNull(), cut_words(F.col("text"), F.col("_gone"), passage_words)))
+    return changed.withColumn("removed_words", F.coalesce("_cut.removed", F.lit(0))).withColumn(
+        "text", F.coalesce("_cut.text", "text")).drop("_hash", "_doc", "_text", "_gone", "_cut")
 
 
 def run_remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -83,6 +83,42 @@ def test_repeated_passages_go_and_first_copies_stay(documents):
     assert got[9].text == "one line.\n"
 
 
+def test_passage_inside_sentences_goes(spark):
+    passage = " ".join(WORDS[100:160])
+    rows = [(1, f"{text(1, 30)} {passage} {text(30, 20)}."), (2, f"{text(40, 30)} {passage} {text(50, 20)}.")]
+    got = {r.doc_id: r for r in linededup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1].text == rows[0][1] and got[1].removed_words == 0
+    assert got[2].text == f"{text(40, 30)} {text(50, 20)}." and got[2].removed_words == 60
+
+
+@pytest.mark.parametrize("length", [50, 7])
+def test_repeated_passages_equal_brute_force(spark, length):
+    chance = random.Random(length)
+    rows = []
+    for d in range(60):
+        words = [chance.choice(WORDS[:30]) + chance.choice(["", "", "."]) for _ in range(chance.randrange(250))]
+        for _ in range(chance.randrange(3)):
+            source = chance.choice(rows)[1].split() if rows else []
+            at, start = chance.randrange(len(words) + 1), chance.randrange(max(1, len(source) - length))
+            words[at:at] = source[start:start + chance.choice([length - 1, length, length + 1, 2 * length, 150])]
+        rows.append((d, "".join(w + chance.choice([" ", "  ", "\t", "\n"]) for w in words)))
+    rows += [(60, "  again and " * 90), (61, rows[5][1])]
+    seen, left = set(), {}
+    for d, content in rows:
+        words, gone = content.split(), set()
+        for i in range(len(words) - length + 1):
+            passage = tuple(words[i:i + length])
+            if passage in seen:
+                gone.update(range(i, i + length))
+            seen.add(passage)
+        left[d] = [w for i, w in enumerate(words) if i not in gone]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    got = linededup.remove_repeats(documents, passage_words=length).collect()
+    assert {r.doc_id: r.text.split() for r in got} == left
+    assert {r.doc_id: r.removed_words for r in got} == {d: len(c.split()) - len(left[d]) for d, c in rows}
+    assert 10 < sum(r.removed_words > 0 for r in got) < 60
+
+
 def test_leaks_equal_brute_force(spark, documents):
     items = spark.createDataFrame([(1, PASSAGE), (2, PASSAGE.replace("w120", "other")), (3, text(3, 30) + " nowhere"),
                                    (4, None), (5, "short")], "item_id long, text string")
