@@ -2,7 +2,8 @@
 
 Every stage is (name, function); a function takes (spark, docs, sf_dir), where
 ``sf_dir`` is the folder of the stored tables.  Its result is written as Parquet and
-read again as the next stage's documents.  Rows with a NULL id or text stay in every stage.
+read again as the next stage's documents.  Rows with a NULL text stay in every stage; rows with a
+NULL or repeated id are judged like all others, each by its own text.
 """
 
 from __future__ import annotations
@@ -11,15 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import decontamination, jaccard, linededup, packing, toxicity
-from strata.llm.text import small_side, table
+from strata.llm.text import table
 from strata.session import scratch_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the lexicon learned from the labelled ones does not call toxic."""
-    scored = toxicity.score_documents(docs, table(spark, sf_dir, "labels"))
-    rejected = scored.filter("predicted = 1").select("doc_id").distinct().checkpoint()
-    return docs.join(small_side(rejected), "doc_id", "left_anti").select(docs.columns)
+    return toxicity.remove_toxic(docs, table(spark, sf_dir, "labels")).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.text import shingles, small_side, table
+from strata.llm.text import shingles, small_side, table, text_key
 
 WORDS = 5
 CONTAINMENT = 0.8
@@ -51,9 +51,10 @@ def find_leaks(documents: DataFrame, items: DataFrame, key: str = "doc_id", item
 
 
 def remove_leaked(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """Documents that hold no test item; rows with a NULL id stay."""
-    leaked = find_leaks(documents, items).select("doc_id").distinct().checkpoint()
-    return documents.join(small_side(leaked), "doc_id", "left_anti")
+    """Documents that hold no test item; every text is judged, also under a NULL or repeated id."""
+    rows = documents.withColumn("_row", text_key())
+    leaked = find_leaks(rows, items, "_row").select("_row").distinct().checkpoint()
+    return rows.join(small_side(leaked), "_row", "left_anti").drop("_row")
 
 
 def run_find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -394,9 +394,14 @@ def similarity_classes(documents: DataFrame, key: str = "doc_id", n: int = WORDS
 
 
 def keep_one_of_each(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """Documents without those that have a similar document with a smaller id; rows with a NULL id stay."""
-    later = similarity_classes(documents, n=n, percent=percent).filter("doc_id <> component_id").select("doc_id")
-    return documents.join(small_side(later.distinct().checkpoint()), "doc_id", "left_anti")
+    """Documents without those similar to one with a smaller id; of rows with one id, or none, each is a document.
+
+    Rows without an id come last.  Their numbers are stored, so that they stay the same when a task runs again.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    rows = stored(documents.withColumn("_row", row), "rows")
+    later = similarity_classes(rows, "_row", n, percent).filter("_row <> component_id").select("_row")
+    return rows.join(small_side(later.checkpoint()), "_row", "left_anti").drop("_row")
 
 
 def run_link_similar_documents(spark: SparkSession, root: str) -> DataFrame:

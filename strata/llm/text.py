@@ -43,6 +43,11 @@ def words(text: Column) -> Column:
     return F.filter(F.split(lowered, WHITE), lambda w: w != "")
 
 
+def text_key() -> Column:
+    """Id and text hash of a document in one string, for verdicts on texts; never NULL, also without an id."""
+    return F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text").cast("string"))
+
+
 def crc_remainder(doc_id: Column, divisor: int) -> Column:
     """Remainder of the CRC-32 of an id written as text, for fixed train and held-out splits."""
     return F.crc32(doc_id.cast("string").cast("binary")) % F.lit(divisor)

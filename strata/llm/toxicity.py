@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.text import crc_remainder, table
+from strata.llm.text import crc_remainder, small_side, table, text_key
 
 # Characters and the plain letters they are read as: digits and signs, accents, Cyrillic, Greek.
 # "l" is read as "i" like "1", so that both readings of "1" meet.
@@ -29,6 +29,8 @@ FOLD_TO = "oieastas" + "i" + "aaaaaaceeeeiiiinooooouuuuyy" + "abeijkmhopctyxs" +
 SAMPLE_ROWS = 8000
 MIN_SUPPORT = 5
 MIN_WEIGHT = 4.0
+# Score from which a text is called toxic.
+TOXIC = 0.5
 STEM_LENGTHS = range(4, 9)
 
 
@@ -193,13 +195,28 @@ def best_threshold(levels: Sequence[tuple[float, int]]) -> float:
     return threshold
 
 
+def is_held_out(doc_id: Column) -> Column:
+    """Labels of ids with CRC remainder 0 by 5 are held out from learning."""
+    return crc_remainder(doc_id, 5) == 0
+
+
+def learn_from_labels(documents: DataFrame, labels: DataFrame) -> Lexicon:
+    """The lexicon learned from the documents with labels that are not held out."""
+    known = labels.filter(~is_held_out(F.col("doc_id")) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    return learn_lexicon(documents.select("doc_id", "text").join(known, "doc_id"))
+
+
 def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Toxicity of every document; labels of ids with CRC remainder 0 by 5 are held out from learning."""
-    held_out = crc_remainder(F.col("doc_id"), 5) == 0
-    known = labels.filter(~held_out & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    lexicon = learn_lexicon(documents.select("doc_id", "text").join(known, "doc_id"))
-    return score_texts(documents, lexicon).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    """Toxicity of every document, by the lexicon learned from the labels."""
+    return score_texts(documents, learn_from_labels(documents, labels)).select(
+        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def remove_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents that are not toxic; every text is judged, also under a NULL or repeated id."""
+    rows = documents.withColumn("_row", text_key())
+    toxic = score_texts(rows, learn_from_labels(documents, labels), "_row").filter(F.col("score") >= TOXIC)
+    return rows.join(small_side(toxic.select("_row").distinct().checkpoint()), "_row", "left_anti").drop("_row")
 
 
 def run_score_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -119,6 +119,24 @@ def test_repeated_passages_equal_brute_force(spark, length):
     assert 10 < sum(r.removed_words > 0 for r in got) < 60
 
 
+def test_rows_without_an_own_id_are_judged_too(spark):
+    # Invented words and labels, made up for this test.
+    bad, leak = "you are a wretched grumbler " + text(3), text(20) + " " + PASSAGE
+    labelled = [(i, f"{'wretched grumbler' if i % 2 else 'kind'} {text(i * 5, 20)}") for i in range(100, 200)]
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in labelled], "doc_id long, toxic int")
+    rows = [(None, bad), (None, leak), (None, text(1)), (1, text(1)), (2, text(30)), (2, text(30)), (2, text(45)), (None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def left(result):
+        return Counter(tuple(r) for r in result.select("doc_id", "text").collect())
+
+    clean = toxicity.remove_toxic(documents.union(spark.createDataFrame(labelled, documents.schema)), labels)
+    assert left(clean.filter("doc_id is null or doc_id < 100")) == Counter(rows) - Counter([(None, bad)])
+    assert left(jaccard.keep_one_of_each(documents)) == Counter(rows) - Counter([(None, text(1)), (2, text(30))])
+    items = spark.createDataFrame([(1, PASSAGE)], "item_id long, text string")
+    assert left(decontamination.remove_leaked(documents, items)) == Counter(rows) - Counter([(None, leak)])
+
+
 def test_leaks_equal_brute_force(spark, documents):
     items = spark.createDataFrame([(1, PASSAGE), (2, PASSAGE.replace("w120", "other")), (3, text(3, 30) + " nowhere"),
                                    (4, None), (5, "short")], "item_id long, text string")
