@@ -119,6 +119,12 @@ def test_repeated_passages_equal_brute_force(spark, length):
     assert 10 < sum(r.removed_words > 0 for r in got) < 60
 
 
+def test_words_part_at_tabs_and_not_at_every_blank(spark):
+    rows = [(1, "\t".join(WORDS[:60])), (2, "\t".join(WORDS[:60])), (3, "  ".join(WORDS[100:149])), (4, "  ".join(WORDS[100:149]))]
+    got = linededup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == dict(rows) | {2: ""}
+
+
 def test_rows_without_an_own_id_are_judged_too(spark):
     # Invented words and labels, made up for this test.
     bad, leak = "you are a wretched grumbler " + text(3), text(20) + " " + PASSAGE
