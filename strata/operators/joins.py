@@ -190,3 +190,20 @@ def fuzzy_match(names: DataFrame, lookup: DataFrame, col: str, ref: str, max_dis
     pairs = n.join(r, "_form").select(col, "_ref").distinct().withColumn("_d", F.levenshtein(F.lower(col), F.lower("_ref")))
     best = pairs.filter(F.col("_d") <= max_distance).groupBy(col).agg(F.min(F.struct("_d", "_ref")).alias("_b"))
     return names.join(best.select(col, F.col("_b._ref").alias("match"), F.col("_b._d").alias("distance")), col, "left")
+
+
+def pairs_sharing(rows: DataFrame, keys: Sequence[str], key_id: str, other: str = "other_id", rows_per_task: int = 1000) -> DataFrame:
+    """Every pair of rows with equal non-NULL ``keys``, the smaller ``key_id`` first, once per shared key.
+
+    The pairs of a large group are spread: its rows are dealt into parts of about
+    ``rows_per_task`` and each part meets the whole group on its own.  Other
+    columns of the second row come back with the prefix ``other_``.
+    """
+    known = rows.dropna(subset=list(keys))
+    sizes = known.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / rows_per_task).cast("int").alias("_parts")).filter(F.col("_parts") > 1)
+    sized = known.join(sizes, list(keys), "left").withColumn("_parts", F.coalesce("_parts", F.lit(1)))
+    dealt = sized.withColumn("_part", F.pmod(F.xxhash64(key_id), F.col("_parts")).cast("int")).drop("_parts")
+    copied = sized.withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    named = copied.select(*keys, "_part", F.col(key_id).alias(other),
+                          *[F.col(c).alias(f"other_{c}") for c in rows.columns if c not in (*keys, key_id)])
+    return dealt.join(named, [*keys, "_part"]).filter(F.col(key_id) < F.col(other)).drop("_part")

@@ -72,6 +72,24 @@ def merge_into_state(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     return account_state(prior.unionByName(incoming))
 
 
+def snapshot_versions(feed: DataFrame) -> DataFrame:
+    """Type-2 versions from the snapshot after each load, a version opening when a row's update time has advanced.
+
+    An open version starts at the latest update time seen so far, because
+    earlier ones never open any.  Whether a row opens a version thus needs only a
+    running maximum.  A load that brings nothing for an account leaves its row as
+    it was, so only loads with changes matter: an account has one row per load at most.
+    """
+    per_load = valid_changes(feed).groupBy("account_id", "load_id").agg(F.max(_winner(F.col("seq").alias("_s"))).alias("_w"))
+    by_load = Window.partitionBy("account_id").orderBy("load_id")
+    shown = per_load.select("account_id", "load_id", F.max("_w").over(by_load).alias("_w")).filter(F.col("_w.op") != "D")
+    updated = shown.select("account_id", "load_id", F.col("_w.committed_at").alias("valid_from"), *[F.col(f"_w.{c}") for c in VALUES])
+    latest = F.max("valid_from").over(by_load.rowsBetween(Window.unboundedPreceding, -1))
+    opened = updated.withColumn("_latest", latest).filter(F.col("_latest").isNull() | (F.col("valid_from") > F.col("_latest")))
+    valid_to = F.lead("valid_from").over(by_load)
+    return opened.select("account_id", "valid_from", valid_to.alias("valid_to"), *VALUES, valid_to.isNull().alias("is_current"))
+
+
 def history_scd2(changes: DataFrame) -> DataFrame:
     """Validity ranges of each account's values rebuilt from distinct changes.
 
@@ -103,8 +121,11 @@ def change_images(changes: DataFrame, start: int, end: int) -> DataFrame:
 
 
 def load_history(feed: DataFrame, changes: DataFrame, first_day: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
-    """Per load: rows, first-delivered inserts, updates and deletes, redelivered copies and late changes."""
-    rows = valid_changes(feed).groupBy("load_id").agg(F.count(F.lit(1)).alias("rows"))
+    """Per load: all its rows, first-delivered inserts, updates and deletes, redelivered copies and late changes.
+
+    Rows with another op than I, U or D count as rows of their load and nowhere else.
+    """
+    rows = feed.groupBy("load_id").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("op").isin("I", "U", "D")).alias("_valid"))
     load_day = F.date_add(F.lit(first_day), F.col("first_load") - 1)
     firsts = changes.groupBy(F.col("first_load").alias("load_id")).agg(
         F.count_if(F.col("op") == "I").alias("inserts"), F.count_if(F.col("op") == "U").alias("updates"),
@@ -114,7 +135,7 @@ def load_history(feed: DataFrame, changes: DataFrame, first_day: dt.date = dt.da
     z = F.lit(0).cast("bigint")
     return j.select("load_id", "rows", F.coalesce("inserts", z).alias("inserts"),
                     F.coalesce("updates", z).alias("updates"), F.coalesce("deletes", z).alias("deletes"),
-                    (F.col("rows") - F.coalesce("_firsts", z)).alias("redelivered"), F.coalesce("late", z).alias("late"))
+                    (F.col("_valid") - F.coalesce("_firsts", z)).alias("redelivered"), F.coalesce("late", z).alias("late"))
 
 
 def compact_log(changes: DataFrame, as_of: dt.datetime, ttl_days: int) -> DataFrame:
@@ -286,6 +307,10 @@ def run_account_snapshot_as_of(spark: SparkSession, root: str, k: int = 200) ->
     return live(account_state(_feed(spark, root).filter(F.col("load_id") <= k)))
 
 
+def run_account_snapshots_by_update_time(spark: SparkSession, root: str) -> DataFrame:
+    return snapshot_versions(Lake(spark, root).account_changes)
+
+
 def run_account_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     return history_scd2(distinct_changes(_feed(spark, root)))
 
@@ -387,7 +412,7 @@ FROM l WHERE first_load > 100 AND first_load <= 110
 
 ACCOUNT_LOAD_HISTORY_SQL = f"""
 WITH d AS {_D},
-r AS (SELECT load_id, count(*) AS rows FROM {_VALID} GROUP BY 1),
+r AS (SELECT load_id, count(*) AS rows, count(*) FILTER (WHERE op IN ('I', 'U', 'D')) AS valid FROM account_changes GROUP BY 1),
 f AS (SELECT first_load AS load_id, count(*) FILTER (WHERE op = 'I') AS inserts,
              count(*) FILTER (WHERE op = 'U') AS updates, count(*) FILTER (WHERE op = 'D') AS deletes,
              count(*) AS n,
@@ -395,7 +420,7 @@ f AS (SELECT first_load AS load_id, count(*) FILTER (WHERE op = 'I') AS inserts,
                                     < DATE '2025-01-01' + (first_load - 1)) AS late
       FROM d GROUP BY 1)
 SELECT r.load_id, r.rows, coalesce(f.inserts, 0) AS inserts, coalesce(f.updates, 0) AS updates,
-       coalesce(f.deletes, 0) AS deletes, r.rows - coalesce(f.n, 0) AS redelivered, coalesce(f.late, 0) AS late
+       coalesce(f.deletes, 0) AS deletes, r.valid - coalesce(f.n, 0) AS redelivered, coalesce(f.late, 0) AS late
 FROM r LEFT JOIN f USING (load_id)
 """
 

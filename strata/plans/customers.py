@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from strata.functions.columns import differs, sorted_name_array, stable_text_key, upper_trim
+from strata.functions.columns import differs, lower_trim, sorted_name_array, stable_text_key, upper_trim
+from strata.operators.joins import pairs_sharing, shortened
 from strata.plans.clean import clean_customers
 from strata.sources.tables import Lake
 
@@ -92,6 +93,30 @@ def customer_snapshots_diff(feed: DataFrame, a: str, b: str) -> DataFrame:
     return snapshot_diff(old, new, "customer_id", ATTRS)
 
 
+def possible_duplicates(customers: DataFrame) -> DataFrame:
+    """Pairs of customers with the same email address, or the same city and names at most one letter apart.
+
+    Two names one edit apart become equal when each loses at most one letter, so
+    pairs meet on the city and a shortened name; only those are compared.  Letter
+    case and surrounding white space don't matter, NULL and empty values match nothing.
+    """
+    known = customers.select("customer_id", *[F.nullif(lower_trim(c), F.lit("")).alias(c) for c in ("name", "city", "email")])
+    same_email = pairs_sharing(known.select("customer_id", "email"), ["email"], "customer_id").select(
+        "customer_id", "other_id", F.lit(True).alias("same_email"), F.lit(False).alias("similar_name"))
+    forms = known.dropna(subset=["name", "city"]).select("customer_id", "name", "city", F.explode(shortened(F.col("name"), 1)).alias("form"))
+    name, other = F.col("name"), F.col("other_name")
+    # Equal names share all their shortened forms; one of them is enough.
+    similar = pairs_sharing(forms, ["city", "form"], "customer_id").filter(
+        F.when(name == other, F.col("form") == name).otherwise(F.levenshtein(name, other) <= 1)).select(
+        "customer_id", "other_id", F.lit(False).alias("same_email"), F.lit(True).alias("similar_name"))
+    return same_email.unionByName(similar).groupBy("customer_id", "other_id").agg(
+        F.max("same_email").alias("same_email"), F.max("similar_name").alias("similar_name"))
+
+
+def run_possible_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
+    return possible_duplicates(clean_customers(Lake(spark, root).customer_feed))
+
+
 def run_customer_hub(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     return hub(lake.customer_feed, lake.order_lines)

@@ -13,7 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from strata.functions.columns import WHITE_SPACE, upper_trim
+from strata.operators.dedupe import keep_greatest
 from strata.operators.joins import skew_safe_join
+from strata.plans.clean import order_rules
+from strata.session import scratch_dir
 from strata.sources.tables import Lake
 
 EXPECTED_HEADER = "order_id,order_line_id,order_date,customer_id,product_id,quantity,amount,region"
@@ -41,7 +45,7 @@ DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 def _typed(value: Column, kind: str) -> tuple[Column, Column]:
     """(typed value, failed) for a raw field; empty or NULL fields are NULL and never fail."""
-    v = F.trim(value)
+    v = F.trim(value, F.lit(WHITE_SPACE))
     empty = value.isNull() | (v == "")
     if kind == "int":
         ok = v.rlike(INT_PATTERN)
@@ -64,14 +68,16 @@ def header_width(landing: DataFrame) -> int:
     return landing.filter(F.col("line_no") == 1).agg(F.max(field_count(F.col("line")))).first()[0] or 1
 
 
-def parsed_lines(landing: DataFrame) -> DataFrame:
+def parsed_lines(landing: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
     """Every non-empty data line with its fields mapped through its file's header, plus failure reasons.
 
     Adds the typed columns, ``field_count``, ``header_ok``, ``same_columns``
-    and ``reasons`` (empty when the line loads).
+    and ``reasons`` (empty when the line loads).  Only lines of ``deliveries``
+    are parsed if given; the join to the headers leaves out the others.
     """
     width = header_width(landing)
-    head = landing.filter(F.col("line_no") == 1).select(
+    heads = landing if deliveries is None else landing.join(deliveries.select("delivery_id"), "delivery_id", "left_semi")
+    head = heads.filter(F.col("line_no") == 1).select(
         "delivery_id", F.col("line").alias("_header"),
         split_fields(F.col("line"), width).alias("_names"), field_count(F.col("line")).alias("_hn"))
     data = landing.filter((F.col("line_no") > 1) & (F.col("line") != ""))
@@ -185,6 +191,67 @@ def record_load_log(decisions: DataFrame, fingerprints: DataFrame, log_path: str
     ).write.mode("append").parquet(log_path)
 
 
+def current_versions(landing: DataFrame) -> DataFrame:
+    """Per file name the delivery that counts: received last, then with the greatest id."""
+    latest = F.max(F.struct("received_at", "delivery_id")).alias("latest")
+    return landing.groupBy("file_name").agg(latest).select("file_name", "latest.delivery_id", "latest.received_at")
+
+
+class CurrentFileLoad:
+    """Clean order lines from delivered files, where a corrected file replaces its earlier version whole.
+
+    A merge by key would keep lines that only the earlier version held.  Here
+    the versions are picked first, and everything else follows from the lines
+    of the picked ones, so the order in which files arrive does not matter.
+    ``run`` writes the clean table and the quarantine below ``target``.
+    """
+
+    def __init__(self, landing: DataFrame, target: str):
+        self.landing = landing
+        self.spark = landing.sparkSession
+        self.versions = current_versions(landing)
+        self.parsed_path, self.clean_path, self.quarantine_path = (f"{target}/{part}" for part in ("parsed", "clean", "quarantine"))
+
+    def run(self) -> "CurrentFileLoad":
+        rules = order_rules() | {"order_id_null": F.col("order_id").isNotNull(), "order_line_id_null": F.col("order_line_id").isNotNull()}
+        broken = F.filter(F.array(*[F.when(~rule, F.lit(name)) for name, rule in rules.items()]), lambda x: x.isNotNull())
+        parsed = parsed_lines(self.landing, self.versions)
+        reasons = F.when(F.size("reasons") > 0, F.col("reasons")).otherwise(broken)
+        (parsed.withColumn("reasons", reasons).withColumn("region", upper_trim("region"))
+         .select("delivery_id", "file_name", "line_no", "line", *FIELDS, "reasons").write.mode("overwrite").parquet(self.parsed_path))
+        lines = self.spark.read.parquet(self.parsed_path)
+        lines.filter(F.size("reasons") > 0).select("delivery_id", "file_name", "line_no", "line", "reasons").write.mode(
+            "overwrite").parquet(self.quarantine_path)
+        received = self.versions.select("delivery_id", "received_at")
+        good = lines.filter(F.size("reasons") == 0).join(received, "delivery_id").select(*FIELDS, "file_name", "line_no", "received_at", "delivery_id")
+        order = [F.col("received_at"), F.col("delivery_id"), F.col("line_no")]
+        (keep_greatest(good, ["order_id", "order_line_id"], order)
+         .select(*[F.col(c).cast("int") if c in ("order_line_id", "quantity") else F.col(c) for c in FIELDS], "file_name", "line_no")
+         .write.mode("overwrite").parquet(self.clean_path))
+        return self
+
+    def clean(self) -> DataFrame:
+        return self.spark.read.parquet(self.clean_path)
+
+    def quarantine(self) -> DataFrame:
+        return self.spark.read.parquet(self.quarantine_path)
+
+    def report(self) -> DataFrame:
+        """Per counted file: its data lines, and how many were loaded, superseded by other files' lines, or quarantined."""
+        is_data = (F.col("line_no") > 1) & (F.col("line") != "")
+        delivered = self.landing.filter(is_data).join(self.versions.select("delivery_id"), "delivery_id", "left_semi").groupBy("file_name").agg(
+            F.count(F.lit(1)).alias("data_lines"))
+        valid = self.spark.read.parquet(self.parsed_path).groupBy("file_name").agg(F.count_if(F.size("reasons") == 0).alias("valid"))
+        counts = [frame.groupBy("file_name").agg(F.count(F.lit(1)).alias(name))
+                  for frame, name in ((self.clean(), "loaded"), (self.quarantine(), "quarantined"))]
+        out = self.versions.select("file_name")
+        for part in (delivered, valid, *counts):
+            out = out.join(part, "file_name", "left")
+        n = {c: F.coalesce(c, F.lit(0)) for c in ("data_lines", "valid", "loaded", "quarantined")}
+        return out.select("file_name", n["data_lines"].alias("data_lines"), n["loaded"].alias("loaded"),
+                          (n["valid"] - n["loaded"]).alias("superseded"), n["quarantined"].alias("quarantined"))
+
+
 # ---- queries over one lake folder -------------------------------------------------------------
 
 def run_parse_csv_deliveries(spark: SparkSession, root: str) -> DataFrame:
@@ -200,6 +267,9 @@ def run_skip_resent_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return resend_decisions(Lake(spark, root).landing_lines)
 
 
+def run_orders_from_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    return CurrentFileLoad(Lake(spark, root).landing_lines, scratch_dir(spark, "orders-from-files")).run().clean()
+
 
 # ---- reference SQL (DuckDB) over the raw tables registered as views -------------------------
 

@@ -17,7 +17,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import keyed_token, lower_trim, mask_email, month_start
-from strata.operators.aggregates import distinct_count_salted
+from strata.operators.aggregates import distinct_count_salted, exact_percentiles
 from strata.operators.joins import hot_keys, point_in_time_join, skew_safe_join
 from strata.operators.windows import date_runs, equal_buckets, global_row_number, running_by_key
 from strata.plans.clean import (CLEAN_CUSTOMERS_SQL, CLEAN_ORDER_LINES_SQL, CLEAN_PRODUCTS_SQL, clean_customers,
@@ -64,10 +64,7 @@ def monthly_region_pivot(lines: DataFrame) -> DataFrame:
 
 def amount_percentiles(lines_cat: DataFrame) -> DataFrame:
     """Exact median and 90th percentile of line amount per category (linear interpolation)."""
-    amt = F.col("amount").cast("double")
-    return lines_cat.groupBy("category").agg(F.count(F.lit(1)).alias("lines"),
-                                             F.percentile(amt, 0.5).alias("median_amount"),
-                                             F.percentile(amt, 0.9).alias("p90_amount"))
+    return exact_percentiles(lines_cat, ["category"], "amount", {"median_amount": 0.5, "p90_amount": 0.9}, rows="lines")
 
 
 def approx_daily_customers(lines: DataFrame, rsd: float = 0.01) -> DataFrame:

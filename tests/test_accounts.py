@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -74,3 +75,42 @@ def test_incremental_job_equals_closed_form_and_reruns_change_nothing(spark, tmp
     want = sorted(accounts.incremental_copy(feed).collect())
     assert got == want
     assert {r.account_id: r.seq for r in got} == {10: 7, 11: 4}
+
+
+def stepwise_versions(feed):
+    """Versions opened run by run over the loads, from plain rows of the change feed."""
+    state, versions = {}, {}
+    for load in sorted({r.load_id for r in feed}):
+        for r in feed:
+            if r.load_id == load and r.op in ("I", "U", "D"):
+                rank = (r.seq, r.load_id, "IUD".index(r.op))
+                if r.account_id not in state or rank >= state[r.account_id][0]:
+                    state[r.account_id] = (rank, r)
+        for account, (_, r) in state.items():
+            opened = versions.setdefault(account, [])
+            if r.op != "D" and (not opened or r.committed_at > opened[-1][0]):
+                opened.append((r.committed_at, r.email, r.tier, r.balance))
+    return {(account, start, opened[i + 1][0] if i + 1 < len(opened) else None, *values, i + 1 == len(opened))
+            for account, opened in versions.items() for i, (start, *values) in enumerate(opened)}
+
+
+def test_snapshot_versions_equal_stepwise_build(spark):
+    chance = random.Random(11)
+    start = dt.datetime(2026, 1, 1)
+    # Invented changes: update times that run backwards, late loads, deletes and unknown ops.
+    rows = [(seq, chance.choice("IUUUDX"), chance.randrange(12), f"e{chance.randrange(3)}", chance.choice(["GOLD", None]), None,
+             start + dt.timedelta(hours=chance.randrange(60)), chance.randrange(1, 15)) for seq in range(400)]
+    feed = spark.createDataFrame(rows, "seq long, op string, account_id long, email string, tier string, balance decimal(12,2), "
+                                       "committed_at timestamp, load_id int")
+    got = [tuple(r) for r in accounts.snapshot_versions(feed).collect()]
+    assert len(got) == len(set(got)) and set(got) == stepwise_versions(feed.collect())
+    repeated = feed.unionByName(feed.filter("load_id > 7").withColumn("load_id", F.lit(15)))
+    assert {tuple(r) for r in accounts.snapshot_versions(repeated).collect()} >= {r for r in got if not r[-1]}
+
+
+def test_load_history_counts_rows_with_other_ops(spark):
+    feed = spark.createDataFrame([(1, "I", 1, dt.datetime(2025, 1, 1), 1), (1, "I", 1, dt.datetime(2025, 1, 1), 2), (2, "X", 1, dt.datetime(2025, 1, 3), 3)],
+                                 "seq long, op string, account_id long, committed_at timestamp, load_id int")
+    feed = feed.selectExpr("*", "'' AS email", "'' AS tier", "CAST(1 AS DECIMAL(12,2)) AS balance")
+    got = {tuple(r) for r in accounts.load_history(feed, accounts.distinct_changes(feed)).collect()}
+    assert got == {(1, 1, 1, 0, 0, 0, 0), (2, 1, 0, 0, 0, 1, 0), (3, 1, 0, 0, 0, 0, 0)}

@@ -1,6 +1,9 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators.joins import pairs_sharing
 from strata.plans import customers
 from strata.plans.clean import clean_customers
 from strata.sources.tables import Lake
@@ -41,3 +44,37 @@ def test_hub_is_insert_only(spark, odd_root):
     added = customers.append_new_keys(early, full, ["customer_id"])
     assert early.unionByName(added).exceptAll(full).count() == 0
     assert early.join(full, list(early.columns), "left_anti").count() == 0
+
+
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_possible_duplicates_equal_all_pairs(spark, monkeypatch):
+    chance = random.Random(8)
+    names = ["Ana", "ana ", "Äna", "Anna", "nna", "An", "A", "Bo", "𝒳na", "", None, "\tana", "anab"]
+    rows = [(f"C{i:03}", chance.choice(names), chance.choice(["Lund", " lund", "Ystad", "", None]),
+             chance.choice(["a@example.com", "A@example.com ", None, "", f"{i}@example.com", f"{i}@example.com"])) for i in range(120)]
+    table = spark.createDataFrame(rows, "customer_id string, name string, city string, email string")
+    plain = [(i, *[(v or "").strip().lower() or None for v in values]) for i, *values in rows]
+    want = set()
+    for a in plain:
+        for b in plain:
+            if a[0] < b[0]:
+                email = a[3] is not None and a[3] == b[3]
+                name = None not in (a[1], b[1], a[2]) and a[2] == b[2] and edits(a[1], b[1]) <= 1
+                if email or name:
+                    want.add((a[0], b[0], email, name))
+    got = [tuple(r) for r in customers.possible_duplicates(table).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_pairs_of_large_groups_are_spread_and_whole(spark):
+    rows = spark.range(60).selectExpr("id", "IF(id < 50, 1, CAST(id AS INT)) AS k")
+    got = {(r.id, r.other_id) for r in pairs_sharing(rows, ["k"], "id", rows_per_task=7).collect()}
+    assert got == {(a, b) for a in range(50) for b in range(a + 1, 50)}

@@ -110,3 +110,55 @@ def test_load_log_records_loaded_files_once(spark, data_root, tmp_path):
     assert logged.groupBy("delivery_id").count().filter("count > 1").count() == 0
     same_content = logged.groupBy("file_name", "checksum").count().filter("count > 1").count()
     assert same_content == 0
+
+
+def current_lines(path):
+    """Step by step: the last version of each file, its good lines, then one per order line."""
+    lines = pd.read_parquet(path)
+    versions = {}
+    for did, name, received in lines[["delivery_id", "file_name", "received_at"]].drop_duplicates().itertuples(index=False):
+        versions[name] = max(versions.get(name, (received, did)), (received, did))
+    best = {}
+    for did, name, line_no, *values in brute_force_parse(path):
+        rec = dict(zip(EXPECTED, values))
+        if versions[name][1] != did or None in (rec["order_id"], rec["order_line_id"], rec["amount"], rec["quantity"]):
+            continue
+        if rec["amount"] < 0 or rec["quantity"] < 0:
+            continue
+        rec["region"] = rec["region"].strip(" \t\n\x0b\f\r").upper() if rec["region"] is not None else None
+        key, rank = (rec["order_id"], rec["order_line_id"]), (*versions[name], line_no)
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, (*rec.values(), name, line_no))
+    return sorted((row for _, row in best.values()), key=str)
+
+
+@pytest.mark.parametrize("which", ["data_root", "odd_root"])
+def test_orders_from_files_match_brute_force(spark, request, which):
+    root = request.getfixturevalue(which)
+    got = sorted((tuple(r) for r in landing.run_orders_from_landed_files(spark, root).collect()), key=str)
+    assert got == current_lines(f"{root}/landing_lines.parquet")
+
+
+HEADER = ",".join(EXPECTED)
+
+
+def delivered(spark, files):
+    """Rows of invented deliveries: (delivery id, file name, hour received, lines)."""
+    rows = [(d, name, dt.datetime(2026, 1, 1, hour), n + 1, line) for d, name, hour, lines in files for n, line in enumerate([HEADER, *lines])]
+    return spark.createDataFrame(rows, landing_schema)
+
+
+landing_schema = "delivery_id long, file_name string, received_at timestamp, line_no int, line string"
+
+
+def test_corrected_file_replaces_its_earlier_version(spark, tmp_path):
+    files = [(1, "a.csv", 1, ["O1,1,2026-01-01,C1,P1,1,5.00,east", "O1,2,2026-01-01,C1,P1,1,6.00,east", "O9,1,2026-01-01,C1,P1,1,1.00,x"]),
+             (2, "b.csv", 2, ["O9,1,2026-01-01,C1,P1,\t2,\t8.00 ,west", "O3,1,2026-01-01,C1,P1,-1,1.00,x", "O4,x,2026-01-01,C1,P1,1,1.00,x", ",1,2026-01-01,C1,P1,1,1.00,x"]),
+             (3, "a.csv", 3, ["O1,1,2026-01-01,C1,P1,1,7.00,east", "O9,1,2026-01-02,C1,P1,1,3.00,x"])]
+    for run, order in enumerate((files, files[::-1])):
+        load = landing.CurrentFileLoad(delivered(spark, order), str(tmp_path / f"run{run}")).run()
+        assert {(r.order_id, r.order_line_id, float(r.amount), r.file_name) for r in load.clean().collect()} == {
+            ("O1", 1, 7.0, "a.csv"), ("O9", 1, 3.0, "a.csv")}
+        assert {(r.line_no, tuple(r.reasons)) for r in load.quarantine().collect()} == {
+            (3, ("quantity_negative",)), (4, ("bad_order_line_id",)), (5, ("order_id_null",))}
+        assert {tuple(r) for r in load.report().collect()} == {("a.csv", 2, 2, 0, 0), ("b.csv", 4, 0, 1, 3)}
