@@ -42,11 +42,9 @@ class OrderLayers:
         land_messages(stream, self.raw_path, f"{self.work}/_checkpoints/raw").awaitTermination()
 
     def clean(self) -> None:
+        """Takes all that has landed at once: files of one landing batch are in no order, and the watermark must not run ahead of any."""
         raw = self.spark.readStream.schema(MESSAGE_SCHEMA).parquet(self.raw_path)
-        if self.max_files:
-            raw = self.spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", self.max_files).parquet(
-                self.raw_path)
-        clean_messages(raw, self.cleaner, f"{self.work}/_checkpoints/clean").awaitTermination()
+        clean_messages(raw, self.cleaner, f"{self.work}/_checkpoints/clean")
 
     def run(self) -> "OrderLayers":
         self.land()

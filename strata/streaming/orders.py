@@ -2,12 +2,12 @@
 
 1. ``land_messages``: the message log, untouched, into an append-only raw
    table (file sink, exactly once through its checkpoint and commit log).
-2. ``OrderEventCleaner``: per micro-batch, parse payloads, quarantine malformed
-   ones with their text, send late ones (more than ten minutes after their
-   event time) to a side output with a per-batch count, and keep one row per
-   (order_id, event_time) - the earliest received copy.  Earlier batches are
-   consulted only for keys whose event time is within the batch's range, which
-   non-late events bound to ten minutes before its first arrival.
+2. The clean layer: malformed payloads go to quarantine with their text, late
+   ones (more than ten minutes after their event time) to a side output with a
+   per-batch count.  Of the copies of an event, one row per (order_id,
+   event_time), keyed state holds the earliest received until the watermark says
+   that no other copy can still arrive in time; then the row is released and
+   forgotten.  State thus covers the last ten minutes, however long the stream runs.
 3. Aggregates over the clean events: windowed revenue (append mode emits only
    closed windows), running totals (update mode), burst alerts and an ordered
    release buffer with custom state.
@@ -28,10 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from strata.operators.dedupe import ascending, keep_greatest
 from strata.plans.events import burst_alerts, parse_orders, window_revenue
 from strata.session import ship_package
-from strata.streaming.sinks import BATCH, AppendSink, KeyedDeltaSink, read_batches
+from strata.streaming.sinks import BATCH, AppendSink, KeyedDeltaSink, batch_folder, read_batches
 
 MESSAGE_SCHEMA = "log_partition INT, log_offset BIGINT, msg_key STRING, payload STRING, received_at TIMESTAMP"
 EVENT_SCHEMA = "order_id BIGINT, event_time TIMESTAMP, amount DOUBLE, region STRING, received_at TIMESTAMP"
@@ -72,8 +71,23 @@ def land_messages(messages: DataFrame, raw_path: str, checkpoint: str, available
     return _trigger(w, available_now, interval).start()
 
 
+def first_copies(raw: DataFrame) -> DataFrame:
+    """Stream of well-formed events that arrived in time, the earliest received copy of each.
+
+    Messages must come in the order they were received; within that order the
+    split into micro-batches does not matter.
+    """
+    kept = parse_orders(raw).filter(F.col("well_formed") & ~F.col("late"))
+    first = F.min(F.struct("received_at", "log_partition", "log_offset", "amount", "region")).alias("first")
+    return kept.withWatermark("event_time", WATERMARK).groupBy("order_id", "event_time").agg(first)
+
+
+def event_rows(first: DataFrame) -> DataFrame:
+    return first.select("order_id", "event_time", "first.amount", "first.region", "first.received_at")
+
+
 class OrderEventCleaner:
-    """foreachBatch step of the clean layer: quarantine, late side output and deduplication."""
+    """Sinks of the clean layer: quarantine, late messages and released events."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
@@ -83,7 +97,7 @@ class OrderEventCleaner:
         self.late_counts = AppendSink(f"{self.root}/late_counts")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        """Side outputs of one micro-batch of raw messages."""
         p = parse_orders(batch).persist()
         try:
             self.quarantine(p.filter(~F.col("well_formed")).select("log_partition", "log_offset", "received_at",
@@ -94,31 +108,49 @@ class OrderEventCleaner:
             self.late(late, batch_id)
             self.late_counts(late.agg(F.count(F.lit(1)).alias("late_messages"))
                              .withColumn("batch_id", F.lit(batch_id)), batch_id)
-            ok = p.filter(F.col("well_formed") & ~F.col("late")).select(
-                "order_id", "event_time", "amount", "region", "received_at", "log_partition", "log_offset")
-            order = [ascending(F.col("received_at"), "timestamp"), ascending(F.col("log_partition"), "number"),
-                     ascending(F.col("log_offset"), "number")]
-            first = keep_greatest(ok, ["order_id", "event_time"], order).select(
-                "order_id", "event_time", "amount", "region", "received_at").persist()
-            lo = first.agg(F.min("event_time")).first()[0]
-            prior = read_batches(spark, self.clean.root)
-            if prior is not None and lo is not None:
-                seen = prior.filter((F.col(BATCH) < batch_id) & (F.col("event_time") >= F.lit(lo))).select(
-                    "order_id", "event_time")
-                first = first.join(seen, ["order_id", "event_time"], "left_anti")
-            self.clean(first, batch_id)
         finally:
             p.unpersist()
 
+    def release(self, first: DataFrame, batch_id: int) -> None:
+        """Events whose copies have all arrived, without those that an earlier finite replay handed out."""
+        rows = event_rows(first)
+        early = read_batches(first.sparkSession, f"{self.clean.root}/{BATCH}=-*")
+        if early is not None:
+            rows = rows.join(early.select("order_id", "event_time"), ["order_id", "event_time"], "left_anti")
+        self.clean(rows, batch_id)
+
+    def release_rest(self, spark: SparkSession, checkpoint: str) -> None:
+        """When a finite replay ends, the events of the last ten minutes are still in state; they become a batch of their own.
+
+        Its negative number keeps it apart from the batches of a later run, which leave these events out.
+        Running again without new messages adds nothing.
+        """
+        last = spark.read.format("state-metadata").load(checkpoint).agg(F.max("maxBatchId")).first()[0]
+        if read_batches(spark, batch_folder(self.clean.root, -1 - last)) is not None:
+            return
+        rest = spark.read.format("statestore").load(checkpoint)
+        value = F.col("value")[rest.schema["value"].dataType[0].name]
+        self.release(rest.select("key.order_id", "key.event_time", value.alias("first")), -1 - last)
+
     def events(self, spark: SparkSession) -> DataFrame:
         out = self.clean.read(spark)
         return out if out is not None else spark.createDataFrame([], EVENT_SCHEMA)
 
 
 def clean_messages(raw: DataFrame, cleaner: OrderEventCleaner, checkpoint: str, available_now: bool = True,
-                   interval: str = "30 seconds") -> StreamingQuery:
-    w = raw.writeStream.foreachBatch(cleaner).option("checkpointLocation", checkpoint)
-    return _trigger(w, available_now, interval).start()
+                   interval: str = "30 seconds") -> list[StreamingQuery]:
+    """Starts the clean layer: one query for the side outputs and one, with state, for the events.
+
+    A finite replay is awaited and hands out what it still holds.
+    """
+    sides = raw.writeStream.foreachBatch(cleaner).option("checkpointLocation", f"{checkpoint}/sides")
+    events = first_copies(raw).writeStream.outputMode("append").foreachBatch(cleaner.release).option("checkpointLocation", f"{checkpoint}/events")
+    queries = [_trigger(w, available_now, interval).start() for w in (sides, events)]
+    if available_now:
+        for query in queries:
+            query.awaitTermination()
+        cleaner.release_rest(raw.sparkSession, f"{checkpoint}/events")
+    return queries
 
 
 def windowed_revenue_stream(events: DataFrame, sink, checkpoint: str, size: str, slide: str | None = None,

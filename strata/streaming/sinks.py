@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "_batch"
+# Conditions of a folder that no batch has written to yet; any other error is one.
+NOTHING_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -34,7 +36,9 @@ def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | Non
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(root)
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() not in NOTHING_YET:
+            raise
         return None
 
 

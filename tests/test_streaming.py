@@ -136,3 +136,34 @@ def test_sinks_are_idempotent_on_replay(spark):
     write(b0, 0)
     assert every.read(spark).count() == 3
     assert sorted(tuple(r) for r in latest.read(spark).collect()) == [("a", 3), ("b", 2)]
+
+
+def _messages(spark, rows):
+    """Invented messages (offset, minute received, order, minute of the event, amount) as the log stores them."""
+    start = F.lit(1772366400)
+    m = spark.createDataFrame(rows, "log_offset long, received double, order_id long, at double, amount double")
+    payload = F.to_json(F.struct("order_id", "amount", (start + F.col("at") * 60).alias("ts")))
+    return m.select(F.lit(0).alias("log_partition"), "log_offset", F.lit(None).cast("string").alias("msg_key"), payload.alias("payload"),
+                    F.timestamp_micros(((start + F.col("received") * 60) * 1_000_000).cast("long")).alias("received_at"))
+
+
+def test_copies_across_micro_batches_keep_the_earliest_in_bounded_state(spark, tmp_path):
+    rows = []
+    for n in range(120):
+        rows += [(3 * n, n + 0.1, n, float(n), 1.0), (3 * n + 1, n + 5.0 + n % 4, n, float(n), 2.0), (3 * n + 2, n + 12.0, n, float(n), 3.0)]
+    rows.sort(key=lambda r: (r[1], r[0]))
+    expected = events.kept_events(_messages(spark, rows))
+    assert expected.count() == 120
+    for name, cuts in (("once", [360]), ("split", [7, 100, 101, 260, 360])):
+        source, work, held = tmp_path / f"{name}-source", str(tmp_path / name), []
+        layers = OrderLayers(spark, str(source), work, pattern="*.parquet")
+        layers.land = lambda: None
+        done = 0
+        for cut in cuts:
+            _messages(spark, rows[done:cut]).coalesce(1).write.mode("append").parquet(layers.raw_path)
+            done = cut
+            layers.clean()
+            held.append(spark.read.format("statestore").load(f"{work}/_checkpoints/clean/events").count())
+        assert max(held) <= 13 or name == "once"
+        layers.clean()
+        _same(layers.events(), expected)
