@@ -65,13 +65,17 @@ def row_checksum(cols: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(c) for c in cols])
 
 
+# How a secret stands in a query plan, for the setting that blanks out parts of plans.
+SECRET_PATTERN = r"secret:[0-9]+:.*?:end"
+
+
 def keyed_token(value: str | Column, secret: str) -> Column:
     """Keyed pseudonym of a value: SHA-256 over the secret and the value.
 
     Equal values give equal tokens in every table and run; without the secret
     a token cannot be reversed to the value.
     """
-    return F.sha2(F.concat(F.lit(f"{len(secret)}:{secret}|"), col_of(value).cast("string")), 256)
+    return F.sha2(F.concat(F.lit(f"secret:{len(secret)}:{secret}:end"), col_of(value).cast("string")), 256)
 
 
 def month_start(c: str | Column) -> Column:

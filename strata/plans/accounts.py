@@ -16,10 +16,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from strata.functions.columns import differs, sorted_name_array
-from strata.sources.tables import Lake
+from strata.sources.tables import Lake, read_written
 
 VALUES = ["email", "tier", "balance"]
 STATE_COLUMNS = ["account_id", "email", "tier", "balance", "seq"]
@@ -212,10 +211,8 @@ class IncrementalAccountLoad:
         self.root = root.rstrip("/")
 
     def log(self) -> list:
-        try:
-            return sorted(self.spark.read.parquet(f"{self.root}/log").collect(), key=lambda r: r["run"])
-        except AnalysisException:
-            return []
+        runs = read_written(self.spark, f"{self.root}/log")
+        return [] if runs is None else sorted(runs.collect(), key=lambda r: r["run"])
 
     def target(self) -> DataFrame | None:
         runs = self.log()

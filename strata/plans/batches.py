@@ -13,7 +13,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from strata.plans.clean import (CLEAN_ORDER_LINES_SQL, ORDER_COLUMNS, clean_cust
 from strata.plans.star import (DIM_CUSTOMER_SCD2_SQL, customer_versions, dim_date, dim_product, fact_sales,
                                lines_with_keys, scd2_apply_batch)
 from strata.session import scratch_dir
-from strata.sources.tables import CUSTOMER_SCHEMA, ORDER_SCHEMA, PRODUCT_SCHEMA, Lake
+from strata.sources.tables import CUSTOMER_SCHEMA, ORDER_SCHEMA, PRODUCT_SCHEMA, Lake, read_written
 
 MONEY = "decimal(22,2)"
 ENTITIES = {"orders": "order_lines", "customers": "customer_feed", "products": "product_feed"}
@@ -59,10 +58,7 @@ def land_batch(deliveries: dict[str, DataFrame], raw_root: str, batch_date: str)
 
 
 def read_raw(spark: SparkSession, raw_root: str, entity: str) -> DataFrame | None:
-    try:
-        return spark.read.option("mergeSchema", "true").parquet(f"{raw_root}/{entity}")
-    except AnalysisException:
-        return None
+    return read_written(spark, f"{raw_root}/{entity}", mergeSchema="true")
 
 
 def landed_rows(spark: SparkSession, raw_root: str, batch_date: str) -> DataFrame:
@@ -156,10 +152,8 @@ class DailyBatchRunner:
         self.raw_root = f"{self.work}/raw"
 
     def log(self) -> list:
-        try:
-            return sorted(self.spark.read.parquet(f"{self.work}/log").collect(), key=lambda r: r["batch_date"])
-        except AnalysisException:
-            return []
+        log = read_written(self.spark, f"{self.work}/log")
+        return [] if log is None else sorted(log.collect(), key=lambda r: r["batch_date"])
 
     def _raw(self, entity: str) -> DataFrame:
         """Landed rows of an entity so far (an empty table before its first delivery)."""
@@ -235,7 +229,7 @@ def delivery_rows(raw: DataFrame) -> DataFrame:
 
 
 def merge_delivery(target: DataFrame | None, source: DataFrame) -> DataFrame:
-    """Merge one delivery's reduced rows: matched keys are updated, new keys inserted, others kept.
+    """Merge one delivery's reduced rows: new keys are inserted, matched ones updated if the new row is later, others kept.
 
     A source with a repeated key is rejected, since which copy should win
     would be undefined.
@@ -246,8 +240,7 @@ def merge_delivery(target: DataFrame | None, source: DataFrame) -> DataFrame:
         raise MergeSourceError("merge source has repeated keys")
     if target is None:
         return source
-    kept = target.join(source.select(*keys), keys, "left_anti")
-    return kept.select(*ORDER_COLUMNS).unionByName(source.select(*ORDER_COLUMNS))
+    return latest_order_rows(target.select(*ORDER_COLUMNS).unionByName(source.select(*ORDER_COLUMNS)))
 
 
 def merge_all_deliveries(target: DataFrame | None, raw: DataFrame) -> DataFrame:
@@ -271,10 +264,8 @@ class DeliveryMerger:
         self.work = work.rstrip("/")
 
     def applied(self) -> list:
-        try:
-            return self.spark.read.parquet(f"{self.work}/log").orderBy("step").collect()
-        except AnalysisException:
-            return []
+        log = read_written(self.spark, f"{self.work}/log")
+        return [] if log is None else log.orderBy("step").collect()
 
     def target(self) -> DataFrame | None:
         log = self.applied()
@@ -362,18 +353,24 @@ class SummaryRefresher:
 
 @dataclass(frozen=True)
 class LoadSpec:
-    """One control-table row: which source, how to load it, its key and ordering or high-water-mark column."""
+    """One control-table row: which source, how to load it, its key and high-water-mark column.
+
+    ``latest_by`` orders the rows of a key where that is not the mark itself, and
+    ``deleted`` tells rows that stand for a deletion.
+    """
     source: str
     mode: str  # 'full' or 'incremental'
     keys: tuple[str, ...]
     order_by: str
+    latest_by: tuple[str, ...] = ()
+    deleted: str = "false"
 
 
 CONTROL = [
     LoadSpec("order_lines", "incremental", ("order_id", "order_line_id"), "_ingest_ts"),
     LoadSpec("customer_feed", "full", ("customer_id",), "_ingest_ts"),
     LoadSpec("product_feed", "full", ("product_id",), "_ingest_ts"),
-    LoadSpec("account_changes", "incremental", ("account_id",), "committed_at"),
+    LoadSpec("account_changes", "incremental", ("account_id",), "committed_at", ("seq", "load_id"), "op = 'D'"),
 ]
 
 
@@ -381,7 +378,9 @@ class ConfigLoader:
     """One generic loader driven by a control table: full reloads or high-water-mark upserts.
 
     A full load keeps the latest row per key; an incremental load takes rows
-    past the stored mark and upserts them by the same rule.  Each run writes a
+    from the stored mark on, which includes late rows with just that time, and
+    upserts them by the same rule.  Deletions stay in the stored table, so that no
+    older row revives them, but ``table`` hides them.  Each run writes a
     new target folder and appends the mark it reached to the source's log.
     """
 
@@ -390,29 +389,30 @@ class ConfigLoader:
         self.work = work.rstrip("/")
 
     def _log(self, source: str) -> list:
-        try:
-            return self.spark.read.parquet(f"{self.work}/{source}/log").orderBy("run").collect()
-        except AnalysisException:
-            return []
+        log = read_written(self.spark, f"{self.work}/{source}/log")
+        return [] if log is None else log.orderBy("run").collect()
+
+    def table(self, spec: LoadSpec, run: int) -> DataFrame:
+        """The source's rows after a run, without deleted ones."""
+        return self.spark.read.parquet(f"{self.work}/{spec.source}/run={run}").filter(~F.expr(spec.deleted))
 
     def load(self, lake: Lake, spec: LoadSpec) -> tuple:
         src = lake.table(spec.source)
         log = self._log(spec.source)
         run = len(log) + 1
         mark = log[-1]["mark"] if log and spec.mode == "incremental" else None
-        fresh = src if mark is None else src.filter(F.col(spec.order_by) > F.lit(mark))
+        fresh = src if mark is None else src.filter(F.col(spec.order_by) >= F.lit(mark))
         rows = fresh
         if spec.mode == "incremental" and log:
             rows = self.spark.read.parquet(f"{self.work}/{spec.source}/run={run - 1}").unionByName(rows)
-        latest = keep_greatest(rows, list(spec.keys), [F.col(spec.order_by)])
+        latest = keep_greatest(rows, list(spec.keys), [F.col(c) for c in spec.latest_by or (spec.order_by,)])
         out = f"{self.work}/{spec.source}/run={run}"
         latest.write.mode("overwrite").parquet(out)
-        written = self.spark.read.parquet(out)
         stats = fresh.agg(F.count(F.lit(1)).alias("n"), F.max(spec.order_by).alias("m")).first()
         new_mark = stats["m"] if stats["m"] is not None else mark
         self.spark.createDataFrame([(run, new_mark)], "run int, mark timestamp").write.mode("append").parquet(
             f"{self.work}/{spec.source}/log")
-        return spec.source, spec.mode, stats["n"], written.count(), None if new_mark is None else str(new_mark)
+        return spec.source, spec.mode, stats["n"], self.table(spec, run).count(), None if new_mark is None else str(new_mark)
 
     def run(self, lake: Lake, control: list[LoadSpec] = CONTROL) -> DataFrame:
         report = [self.load(lake, spec) for spec in control]

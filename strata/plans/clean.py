@@ -21,6 +21,13 @@ ORDER_COLUMNS = ["order_id", "order_line_id", "order_date", "customer_id", "prod
                  "region", "_ingest_ts", "_source_file", "_batch_date"]
 
 
+# What reports use of an order line; leaving out where it came from keeps long file names out of scans and shuffles.
+SALES_COLUMNS = ORDER_COLUMNS[:8]
+
+# Columns that decide which of an order line's rows is kept, the greatest first.
+LATEST_FIRST = ["_ingest_ts", "_batch_date", "amount", "quantity", "order_date", "customer_id", "product_id", "region", "_source_file"]
+
+
 def order_rules() -> dict:
     """Rules a usable order row satisfies; zero amounts and quantities are valid."""
     return {
@@ -35,16 +42,22 @@ def normalize_orders(raw: DataFrame) -> DataFrame:
     return raw.select(*ORDER_COLUMNS).withColumn("region", upper_trim("region"))
 
 
-def latest_order_rows(good: DataFrame) -> DataFrame:
-    """One row per (order_id, order_line_id): latest ingest, then batch, then greatest amount and quantity."""
-    order = [F.col("_ingest_ts"), F.col("_batch_date"), F.col("amount"), F.col("quantity")]
-    return keep_greatest(good, ["order_id", "order_line_id"], order).select(*ORDER_COLUMNS)
+def latest_order_rows(good: DataFrame, columns: list[str] = ORDER_COLUMNS) -> DataFrame:
+    """One row per (order_id, order_line_id): latest ingest, then batch, then greatest amount and quantity.
+
+    Only ``columns`` and what is compared before them are read and shuffled; the
+    row kept is the same whichever columns are asked for.
+    """
+    keys = ["order_id", "order_line_id"]
+    compared = LATEST_FIRST[:max(4, *[LATEST_FIRST.index(c) + 1 for c in columns if c not in keys])]
+    best = good.groupBy(*keys).agg(F.max(F.struct(*compared)).alias("_best"))
+    return best.select(*[F.col(c if c in keys else f"_best.{c}").alias(c) for c in columns])
 
 
-def clean_order_lines(raw_orders: DataFrame) -> DataFrame:
+def clean_order_lines(raw_orders: DataFrame, columns: list[str] = ORDER_COLUMNS) -> DataFrame:
     """The clean order table: valid rows only, one per order line."""
     good, _ = split_good_bad(normalize_orders(raw_orders), order_rules())
-    return latest_order_rows(good)
+    return latest_order_rows(good, columns)
 
 
 def quarantined_orders(raw_orders: DataFrame) -> DataFrame:

@@ -8,28 +8,29 @@ split by month (``running_by_key``), table-wide ranks use range partitions
 
 from __future__ import annotations
 
-import secrets
-
 import datetime as dt
+import secrets
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from strata.functions.columns import keyed_token, lower_trim, mask_email, month_start
+from strata.functions.columns import SECRET_PATTERN, keyed_token, lower_trim, mask_email, month_start
 from strata.operators.aggregates import distinct_count_salted, exact_percentiles
 from strata.operators.joins import hot_keys, point_in_time_join, skew_safe_join
 from strata.operators.windows import date_runs, equal_buckets, global_row_number, running_by_key
-from strata.plans.clean import (CLEAN_CUSTOMERS_SQL, CLEAN_ORDER_LINES_SQL, CLEAN_PRODUCTS_SQL, clean_customers,
+from strata.plans.clean import (CLEAN_CUSTOMERS_SQL, CLEAN_ORDER_LINES_SQL, CLEAN_PRODUCTS_SQL, SALES_COLUMNS, clean_customers,
                                 clean_order_lines, clean_products)
 from strata.sources.tables import Lake
 
 MONEY = "decimal(22,2)"
+REDACTED = "spark.sql.redaction.string.regex"
 REGIONS = ["EAST", "WEST", "NORTH", "SOUTH", "CENTRAL"]
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return clean_order_lines(Lake(spark, root).order_lines)
+    return clean_order_lines(Lake(spark, root).order_lines, SALES_COLUMNS)
 
 
 def lines_with_category(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -290,7 +291,7 @@ def silent_customers(lines: DataFrame, feed: DataFrame, months: DataFrame) -> Da
 
 def _lines_cat(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
-    return lines_with_category(clean_order_lines(lake.order_lines), clean_products(lake.product_feed))
+    return lines_with_category(_lines(spark, root), clean_products(lake.product_feed))
 
 
 def run_revenue_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -311,7 +312,7 @@ def run_approx_daily_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def run_top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
-    return top_products(clean_order_lines(lake.order_lines), clean_products(lake.product_feed)).select(
+    return top_products(_lines(spark, root), clean_products(lake.product_feed)).select(
         "category", "product_id", "revenue", "rank")
 
 
@@ -338,13 +339,13 @@ def run_customer_revenue_deciles(spark: SparkSession, root: str) -> DataFrame:
 def run_co_purchased_products(spark: SparkSession, root: str) -> DataFrame:
     raw = Lake(spark, root).order_lines
     hot = hot_keys(raw, ["order_id"])
-    return co_purchased(clean_order_lines(raw), hot=hot).select("product_id", "partner_id", "orders_together", "rank")
+    return co_purchased(clean_order_lines(raw, SALES_COLUMNS), hot=hot).select("product_id", "partner_id", "orders_together", "rank")
 
 
 def run_lines_with_current_customer(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     hot = hot_keys(lake.order_lines, ["customer_id"])
-    return lines_with_current_customer(clean_order_lines(lake.order_lines), clean_customers(lake.customer_feed), hot)
+    return lines_with_current_customer(_lines(spark, root), clean_customers(lake.customer_feed), hot)
 
 
 def run_category_share_of_region(spark: SparkSession, root: str) -> DataFrame:
@@ -358,12 +359,12 @@ def run_order_size_bands(spark: SparkSession, root: str) -> DataFrame:
 def run_product_price_as_of_order(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     hot = hot_keys(lake.order_lines, ["product_id"])
-    return price_as_of_order(clean_order_lines(lake.order_lines), price_history(lake.product_feed), hot=hot)
+    return price_as_of_order(_lines(spark, root), price_history(lake.product_feed), hot=hot)
 
 
 def run_orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
-    return orphan_references(clean_order_lines(lake.order_lines), clean_customers(lake.customer_feed),
+    return orphan_references(_lines(spark, root), clean_customers(lake.customer_feed),
                              clean_products(lake.product_feed))
 
 
@@ -381,11 +382,15 @@ def run_entitled_region_sales(spark: SparkSession, root: str) -> DataFrame:
 def token_secret(spark: SparkSession) -> str:
     """The tokenization secret from the session setting ``strata.token.secret``.
 
-    Without the setting the session gets a random secret: its tokens join among
+    ``explain`` and logs show plans with the secret blanked out.  Without the setting the session gets a random secret: its tokens join among
     themselves, but not with those of another session.
     """
     if spark.conf.get("strata.token.secret", None) is None:
+        warnings.warn("strata.token.secret is not set: tokens of this session will not match those of any other", stacklevel=2)
         spark.conf.set("strata.token.secret", secrets.token_hex(32))
+    hidden = spark.conf.get(REDACTED, None)
+    if SECRET_PATTERN not in (hidden or ""):
+        spark.conf.set(REDACTED, f"{hidden}|{SECRET_PATTERN}" if hidden else SECRET_PATTERN)
     return spark.conf.get("strata.token.secret")
 
 
@@ -400,7 +405,7 @@ def run_mask_customer_pii(spark: SparkSession, root: str) -> DataFrame:
 def run_silent_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     months = month_spine(spark, dt.date(2025, 1, 1), dt.date(2026, 6, 1))
-    return silent_customers(clean_order_lines(lake.order_lines), lake.customer_feed, months)
+    return silent_customers(_lines(spark, root), lake.customer_feed, months)
 
 
 # ---- reference SQL (DuckDB) over the raw tables registered as views -------------------------

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import upper_trim
-from strata.plans.clean import CLEAN_ORDER_LINES_SQL, CLEAN_PRODUCTS_SQL, clean_customers, clean_order_lines, clean_products
+from strata.plans.clean import CLEAN_ORDER_LINES_SQL, CLEAN_PRODUCTS_SQL, SALES_COLUMNS, clean_customers, clean_order_lines, clean_products
 from strata.session import scratch_dir
 from strata.sources.tables import Lake
 
@@ -113,7 +113,7 @@ def customer_profiles(lines: DataFrame, customers: DataFrame, products: DataFram
 
 def _lines_and_products(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     lake = Lake(spark, root)
-    return clean_order_lines(lake.order_lines), clean_products(lake.product_feed)
+    return clean_order_lines(lake.order_lines, SALES_COLUMNS), clean_products(lake.product_feed)
 
 
 def run_daily_sales_grid(spark: SparkSession, root: str) -> DataFrame:
@@ -123,13 +123,13 @@ def run_daily_sales_grid(spark: SparkSession, root: str) -> DataFrame:
 def run_customers_per_week_and_month(spark: SparkSession, root: str) -> DataFrame:
     """Stores one partial result per day and rolls the stored ones up."""
     path = scratch_dir(spark, "daily-sales-partials")
-    daily_partials(clean_order_lines(Lake(spark, root).order_lines)).write.parquet(path)
+    daily_partials(clean_order_lines(Lake(spark, root).order_lines, SALES_COLUMNS)).write.parquet(path)
     return sales_per_period(spark.read.parquet(path))
 
 
 def run_customer_statement(spark: SparkSession, root: str) -> DataFrame:
     """Statement of the busiest customer for March 2026."""
-    provide_customer_statement(clean_order_lines(Lake(spark, root).order_lines))
+    provide_customer_statement(clean_order_lines(Lake(spark, root).order_lines, SALES_COLUMNS))
     return spark.sql("SELECT * FROM customer_statement('C0000000042', DATE'2026-03-01')")
 
 

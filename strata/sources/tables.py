@@ -7,6 +7,7 @@ the scan; callers select only what they use.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Declared schemas of the three daily deliveries, as DDL.  Landing reads files
@@ -32,6 +33,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+# Conditions of a folder that nothing was written to yet; any other error is one.
+NOTHING_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def read_written(spark: SparkSession, path: str, **options: str) -> DataFrame | None:
+    """A stored Parquet folder, or None before its first write."""
+    try:
+        return spark.read.options(**options).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() not in NOTHING_YET:
+            raise
+        return None
+
+
 class Lake:
     """Lazy accessors for the tables under one root folder.
 

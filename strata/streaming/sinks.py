@@ -11,13 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.sources.tables import read_written
+
 BATCH = "_batch"
-# Conditions of a folder that no batch has written to yet; any other error is one.
-NOTHING_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -29,17 +28,9 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
 
 
-def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
     """All rows written so far, with the ``_batch`` column; None before the first batch."""
-    try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(root)
-    except AnalysisException as missing:
-        if missing.getCondition() not in NOTHING_YET:
-            raise
-        return None
+    return read_written(spark, root)
 
 
 class AppendSink:

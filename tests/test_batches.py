@@ -1,3 +1,4 @@
+import datetime as dt
 import tempfile
 
 import pytest
@@ -83,6 +84,31 @@ def test_config_loads_are_incremental(spark, data_root):
     loader = batches.ConfigLoader(spark, work)
     first = {r.source: r for r in loader.run(Lake(spark, data_root)).collect()}
     second = {r.source: r for r in loader.run(Lake(spark, data_root)).collect()}
-    assert second["order_lines"].rows_read == 0 and second["account_changes"].rows_read == 0
+    for source, time in (("order_lines", "_ingest_ts"), ("account_changes", "committed_at")):
+        rows = Lake(spark, data_root).table(source)
+        assert second[source].rows_read == rows.filter(F.col(time) == rows.agg(F.max(time)).first()[0]).count()
+        assert second[source].rows_written == first[source].rows_written
     assert second["order_lines"].rows_written == first["order_lines"].rows_written
     assert second["customer_feed"].rows_read == first["customer_feed"].rows_read
+
+
+def test_config_load_takes_late_rows_and_hides_deletions(spark, tmp_path):
+    """Invented account changes; a deletion committed before the change it follows, and a late row with the time of the mark."""
+    day = dt.datetime(2026, 1, 1)
+    schema = "account_id long, seq long, load_id int, op string, committed_at timestamp"
+    rows = [(1, 1, 1, "I", day), (2, 5, 1, "D", day), (2, 4, 1, "U", day + dt.timedelta(1)), (3, 6, 2, "I", day + dt.timedelta(1))]
+    loader, spec = batches.ConfigLoader(spark, str(tmp_path / "work")), next(s for s in batches.CONTROL if s.source == "account_changes")
+    for run, (until, live) in enumerate([(3, {1}), (4, {1, 3})], 1):
+        spark.createDataFrame(rows[:until], schema).write.mode("overwrite").parquet(str(tmp_path / "account_changes.parquet"))
+        loader.load(Lake(spark, str(tmp_path)), spec)
+        assert {r.account_id for r in loader.table(spec, run).collect()} == live
+
+
+def test_reapplied_old_delivery_changes_nothing(spark):
+    old, new = [], []
+    for rows, hour, amount in ((old, 1, 5), (new, 2, 7)):
+        rows.append(("O1", 1, dt.date(2026, 1, 1), "C1", "P1", 1, amount, "EAST", dt.datetime(2026, 1, 1, hour), f"f{hour}", "2026-01-01"))
+    old, new = (spark.createDataFrame(rows, "order_id string, order_line_id int, order_date date, customer_id string, product_id string, quantity int, "
+                                      "amount int, region string, _ingest_ts timestamp, _source_file string, _batch_date string") for rows in (old, new))
+    target = batches.merge_delivery(batches.merge_delivery(old, new), old)
+    assert [r.amount for r in target.collect()] == [7]
