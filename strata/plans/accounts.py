@@ -18,6 +18,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import differs, sorted_name_array
+from strata.session import scratch_dir
 from strata.sources.tables import Lake, read_written
 
 VALUES = ["email", "tier", "balance"]
@@ -333,7 +334,10 @@ def run_restore_accounts_to_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_apply_retention_history(spark: SparkSession, root: str) -> DataFrame:
-    return retain_after(history_scd2(distinct_changes(_feed(spark, root))), dt.datetime(2026, 1, 1))
+    """Rewrites the history without the versions superseded before 2026 to a new location and returns it."""
+    path = scratch_dir(spark, "account-history")
+    retain_after(history_scd2(distinct_changes(_feed(spark, root))), dt.datetime(2026, 1, 1)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def run_account_tier_changes(spark: SparkSession, root: str) -> DataFrame:

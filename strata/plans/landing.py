@@ -18,7 +18,7 @@ from strata.operators.dedupe import keep_greatest
 from strata.operators.joins import skew_safe_join
 from strata.plans.clean import order_rules
 from strata.session import scratch_dir
-from strata.sources.tables import Lake
+from strata.sources.tables import Lake, read_written
 
 EXPECTED_HEADER = "order_id,order_line_id,order_date,customer_id,product_id,quantity,amount,region"
 FIELDS = EXPECTED_HEADER.split(",")
@@ -183,8 +183,11 @@ def resend_decisions(landing: DataFrame) -> DataFrame:
 
 
 def record_load_log(decisions: DataFrame, fingerprints: DataFrame, log_path: str) -> None:
-    """Append the loaded files' names and content checksums to the load log."""
+    """Append the names and content checksums of files loaded since the last call to the load log."""
     loaded = decisions.filter("load").select("delivery_id")
+    logged = read_written(decisions.sparkSession, log_path)
+    if logged is not None:
+        loaded = loaded.join(logged.select("delivery_id"), "delivery_id", "left_anti").checkpoint()
     fingerprints.join(loaded, "delivery_id").select(
         "file_name", "delivery_id", "received_at", "line_count",
         F.sha2(F.concat_ws("|", F.col("_h1").cast("string"), F.col("_h2").cast("string")), 256).alias("checksum")
@@ -264,7 +267,13 @@ def run_check_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_skip_resent_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    return resend_decisions(Lake(spark, root).landing_lines)
+    """Decides per delivered file and logs what it loads."""
+    landing = Lake(spark, root).landing_lines
+    path = scratch_dir(spark, "load-decisions")
+    resend_decisions(landing).write.parquet(f"{path}/decisions")
+    decisions = spark.read.parquet(f"{path}/decisions")
+    record_load_log(decisions, content_fingerprints(landing), f"{path}/log")
+    return decisions
 
 
 def run_orders_from_landed_files(spark: SparkSession, root: str) -> DataFrame:

@@ -271,7 +271,10 @@ def erase(spark: SparkSession, lake: Lake, is_subject, out_root: str) -> DataFra
 # ---- queries over one lake folder -------------------------------------------------------------
 
 def run_quarantine_report(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine_report(Lake(spark, root).order_lines)
+    """Lists the invalid rows and stores the share of bad rows per batch beside them."""
+    raw = Lake(spark, root).order_lines
+    bad_ratio_per_batch(raw).write.parquet(scratch_dir(spark, "bad-row-ratios"))
+    return quarantine_report(raw)
 
 
 def run_expectations_report(spark: SparkSession, root: str) -> DataFrame:

@@ -22,6 +22,7 @@ from strata.operators.dedupe import ascending, keep_greatest
 from strata.operators.joins import hot_keys, point_in_time_join, skew_safe_join
 from strata.plans.clean import (CLEAN_ORDER_LINES_SQL, CLEAN_PRODUCTS_SQL, clean_customers, clean_order_lines,
                                 clean_products, order_rules)
+from strata.session import scratch_dir
 from strata.sources.tables import Lake
 
 CUSTOMER_ATTRS = ["name", "city", "region", "email"]
@@ -174,6 +175,22 @@ def add_unknown_row(dim: DataFrame, key: str, label: str) -> DataFrame:
     return dim.unionByName(row)
 
 
+def write_dimensions(star: Star, target: str) -> None:
+    """Stores the product and customer dimensions, each with the reserved row that unresolved keys point at."""
+    for name, dim, key, label in (("dim_product", star.dim_product, "product_key", "product_name"), ("dim_customer", star.dim_customer, "customer_key", "name")):
+        add_unknown_row(dim, key, label).write.mode("overwrite").parquet(f"{target}/{name}")
+
+
+def replace_placeholders(placeholders: DataFrame, versions: DataFrame) -> DataFrame:
+    """Placeholder members after real versions have arrived: each ends where its customer's first version starts.
+
+    A placeholder that a version covers from its first day on is gone.
+    """
+    first = versions.groupBy("customer_id").agg(F.min("valid_from").alias("_first"))
+    left = placeholders.join(first, "customer_id", "left").withColumn("valid_to", F.least("valid_to", "_first"))
+    return left.filter(F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to"))).select("customer_id", "valid_from", "valid_to")
+
+
 def sales_wide(keyed: DataFrame) -> DataFrame:
     """One denormalized row per sale for self-service reporting."""
     return keyed.select("order_id", "order_line_id", "order_date", F.year("order_date").alias("year"),
@@ -205,10 +222,12 @@ def scd4(versions: DataFrame) -> DataFrame:
     return versions.select(tag.alias("table_name"), "customer_id", *CUSTOMER_ATTRS, "valid_from", "valid_to")
 
 
-def write_scd4(versions: DataFrame, current_path: str, history_path: str) -> None:
+def write_scd4(versions: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
+    """Writes the current and the history table below ``target`` in one pass and returns both."""
     tagged = scd4(versions)
-    tagged.filter("table_name = 'current'").drop("table_name").write.mode("overwrite").parquet(current_path)
-    tagged.filter("table_name = 'history'").drop("table_name").write.mode("overwrite").parquet(history_path)
+    tagged.write.mode("overwrite").partitionBy("table_name").parquet(target)
+    read = versions.sparkSession.read.schema(tagged.drop("table_name").schema)
+    return read.parquet(f"{target}/table_name=current"), read.parquet(f"{target}/table_name=history")
 
 
 def scd6(versions: DataFrame) -> DataFrame:
@@ -292,7 +311,11 @@ def run_fact_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_fact_with_unknown_member(spark: SparkSession, root: str) -> DataFrame:
-    return with_unknown_member(Star(spark, root).fact())
+    """Writes the dimensions with their unknown member and returns the fact that points to it."""
+    star = Star(spark, root)
+    target = scratch_dir(spark, "star-with-unknown")
+    write_dimensions(star, target)
+    return with_unknown_member(star.fact())
 
 
 def run_sales_wide_table(spark: SparkSession, root: str) -> DataFrame:
@@ -308,7 +331,10 @@ def run_dim_customer_scd3(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_dim_customer_scd4(spark: SparkSession, root: str) -> DataFrame:
-    return scd4(customer_versions(Lake(spark, root).customer_feed))
+    """Writes both tables and returns their rows together."""
+    tables = write_scd4(customer_versions(Lake(spark, root).customer_feed), scratch_dir(spark, "customers-scd4"))
+    current, history = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in zip(("current", "history"), tables))
+    return current.unionByName(history)
 
 
 def run_dim_customer_scd6(spark: SparkSession, root: str) -> DataFrame:

@@ -110,6 +110,9 @@ def test_load_log_records_loaded_files_once(spark, data_root, tmp_path):
     assert logged.groupBy("delivery_id").count().filter("count > 1").count() == 0
     same_content = logged.groupBy("file_name", "checksum").count().filter("count > 1").count()
     assert same_content == 0
+    before = logged.count()
+    landing.record_load_log(decisions, fps, log)
+    assert spark.read.parquet(log).count() == before
 
 
 def current_lines(path):

@@ -51,3 +51,10 @@ def test_fail_expectation_raises_before_write(spark):
     exps = [quality.Expectation("order_key_present", "fail", F.col("order_id").isNotNull())]
     with pytest.raises(ExpectationFailed):
         enforce(df, exps)
+
+
+def test_bad_row_ratios_add_up_to_the_quarantine(spark, odd_root):
+    raw = Lake(spark, odd_root).order_lines
+    ratios = quality.bad_ratio_per_batch(raw).collect()
+    assert sum(r.bad_rows for r in ratios) == quality.quarantine_report(raw).count()
+    assert sum(r.rows for r in ratios) == raw.count() and all(abs(r.bad_ratio * r.rows - r.bad_rows) < 1e-6 for r in ratios)
