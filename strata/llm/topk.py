@@ -88,13 +88,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The k rows of ``vectors`` with the highest integer inner product for each row of ``queries``, itself left out.
 
     Both have columns (id long, values array<long>); only vectors of a query's
-    own length are compared.  Queries and vectors travel in blocks, and every pair of
-    blocks is one row of work; each block pair returns k rows per query at most.
+    own length are compared.  Queries and vectors travel in blocks, the queries being
+    copied to the blocks of vectors; each pair of blocks returns k rows per query at most.
     """
-    asked, query_blocks = in_blocks(queries, QUERIES_PER_BLOCK, "query")
-    offered, _ = in_blocks(vectors, VECTORS_PER_BLOCK, "vector")
-    offered = offered.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)).cast("array<long>")))
-    pairs = offered.repartition("query_block", "vector_block").join(asked, ["_dims", "query_block"]).select(
+    asked, _ = in_blocks(queries, QUERIES_PER_BLOCK, "query")
+    offered, vector_blocks = in_blocks(vectors, VECTORS_PER_BLOCK, "vector")
+    asked = asked.withColumn("vector_block", F.explode(F.sequence(F.lit(0), F.lit(vector_blocks - 1)).cast("array<long>")))
+    # A fixed number of partitions keeps small inputs from being put together into one task.
+    tasks, place = max(vector_blocks, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))), ["_dims", "vector_block"]
+    pairs = offered.repartition(tasks, *place).join(asked.repartition(tasks, *place).hint("merge"), place).select(
         "query_ids", "query_values", "vector_ids", "vector_values")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
