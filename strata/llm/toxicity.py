@@ -201,9 +201,13 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def learn_from_labels(documents: DataFrame, labels: DataFrame) -> Lexicon:
-    """The lexicon learned from the documents with labels that are not held out."""
+    """The lexicon learned from the documents with labels that are not held out.
+
+    The labels are sampled first, so that only the texts of that sample are fetched.
+    """
     known = labels.filter(~is_held_out(F.col("doc_id")) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    return learn_lexicon(documents.select("doc_id", "text").join(known, "doc_id"))
+    sample = choose_sample(known.filter(F.col("toxic").isin(0, 1)), "toxic", SAMPLE_ROWS).checkpoint()
+    return learn_lexicon(documents.select("doc_id", "text").join(small_side(sample), "doc_id"))
 
 
 def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
