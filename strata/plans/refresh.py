@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import any_differs
 from strata.operators.quality import split_good_bad
-from strata.plans.clean import order_rules
-from strata.plans.clean import normalize_orders
+from strata.plans.clean import normalize_orders, order_rules
 from strata.sources.tables import Lake
 
 KEY = ["order_id", "order_line_id"]
