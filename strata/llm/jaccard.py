@@ -25,10 +25,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from strata.llm.text import row_chunks, shingle_hashes, small_side, stored, string_buffers, table, word_hashes
-from strata.plans.graph import components
 from strata.session import scratch_dir
 
 WORDS = 4
@@ -45,6 +43,8 @@ PAIRED_SETS = 128
 BLOCK_SHINGLES = 250_000
 # Shingles compared at a time.
 BLOCK_COLUMNS = 2048
+# Rows of a few numbers each that one task writes to one file, about.
+FILE_ROWS = 100_000
 # Other documents expected to hold a shingle that the sketch does not show as frequent.
 CHANCE_REPEATS = 0.2
 
@@ -153,12 +153,13 @@ def prefixes(documents: DataFrame, counters: np.ndarray, n: int, percent: int) -
 
 
 def shared_prefixes(documents: DataFrame, counters: np.ndarray, n: int, percent: int) -> DataFrame:
-    """Prefix rows whose shingle occurs in the prefixes of at least two different sets."""
+    """Sets with those prefix shingles (_tokens) that occur in the prefixes of at least two different sets."""
     path = scratch_dir(documents.sparkSession, "prefixes")
     prefixes(documents, counters, n, percent).write.parquet(path)
     rows = documents.sparkSession.read.parquet(path)
     met = rows.groupBy("_token").agg(F.min("_set").alias("_a"), F.max("_set").alias("_b")).filter("_a <> _b").select("_token")
-    return rows.join(met, "_token").distinct().checkpoint()
+    return stored(rows.join(met, "_token").groupBy("_set", "_size", "_matches").agg(
+        F.collect_set("_token").alias("_tokens")), "shared-prefixes")
 
 
 def sets_of(documents: DataFrame, wanted: DataFrame, key: str, n: int) -> DataFrame:
@@ -169,16 +170,16 @@ def sets_of(documents: DataFrame, wanted: DataFrame, key: str, n: int) -> DataFr
             packed = [hashes.tobytes() for _, hashes in distinct_sets(batch.column(1), n)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["_set", "_hashes"])
 
-    return documents.select(F.col(key).alias("_doc"), "text").join(small_side(wanted), "_doc").select(
-        "_set", "text").mapInArrow(collect, "_set long, _hashes binary").checkpoint()
+    return stored(documents.select(F.col(key).alias("_doc"), "text").join(small_side(wanted), "_doc").select(
+        "_set", "text").mapInArrow(collect, "_set long, _hashes binary"), "sets")
 
 
-def similar(pairs: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def similar(pairs: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: int, files: int | None = None) -> DataFrame:
     """The pairs (_a, _b) of sets whose intersection is at least ``percent`` hundredths of their union.
 
     ``fetch`` gives the full sets of a list of sets.
     """
-    pairs = pairs.checkpoint()
+    pairs = stored(pairs, "pairs", files)
     sets = fetch(pairs.select(F.explode(F.array("_a", "_b")).alias("_set")).distinct())
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,16 +193,30 @@ def similar(pairs: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent:
 
     one = sets.select(F.col("_set").alias("_a"), F.col("_hashes").alias("_first"))
     # Many sets meet few pivots, so only the pivots' sets travel a second time.
-    pivots = small_side(pairs.select("_b").distinct().checkpoint())
+    pivots = stored(pairs.select("_b").distinct(), "pivots", files)
     two = sets.select(F.col("_set").alias("_b"), F.col("_hashes").alias("_second")).join(pivots, "_b", "left_semi")
     return pairs.join(one, "_a").join(two, "_b").select("_a", "_b", "_first", "_second").mapInArrow(
         verify, "_a long, _b long")
 
 
-def classes_of(links: DataFrame) -> DataFrame:
-    """Class (smallest set) of every linked set, as _set and _class."""
-    stars = links.select(F.col("_a").alias("src"), F.col("_b").alias("dst")).union(links.select("_b", "_b"))
-    return components(stars.distinct()).select(F.col("p").alias("_set"), F.col("label").alias("_class"))
+def classes_of(links: DataFrame, files: int | None = None) -> DataFrame:
+    """Class (smallest set) of every linked set, as _set and _class.
+
+    Each round gives every set the smallest class among its neighbours and itself, then that class's own class,
+    so chains shrink by half or more.  Tables are stored each round, so Spark knows their sizes and shuffles only large ones.
+    """
+    ends = F.array(*[F.struct(F.col(a).alias("_set"), F.col(b).alias("_near")) for a in ("_a", "_b") for b in ("_a", "_b")])
+    edges = stored(links.select(F.inline(ends)).distinct(), "edges", files)
+    near = edges.groupBy("_set").agg(F.min("_near").alias("_class"), F.col("_set").alias("_old"))
+    while True:
+        near = stored(near, "near-classes", files)
+        if near.filter("_class <> _old").isEmpty():
+            return near.select("_set", "_class")
+        own = near.select(F.col("_set").alias("_class"), F.col("_class").alias("_next"))
+        classes = stored(near.join(own, "_class").select(
+            F.col("_set").alias("_near"), F.col("_next").alias("_class")), "classes", files)
+        near = edges.join(classes, "_near").groupBy("_set").agg(
+            F.min("_class").alias("_class"), F.max(F.when(F.col("_set") == F.col("_near"), F.col("_class"))).alias("_old"))
 
 
 def fits(size: str, other: str, percent: int):
@@ -209,28 +224,42 @@ def fits(size: str, other: str, percent: int):
     return (F.col(size) * 100 >= F.col(other) * percent) & (F.col(other) * 100 >= F.col(size) * percent)
 
 
-def label_open(shared: DataFrame, classes: DataFrame | None) -> DataFrame:
-    """Prefix rows with their class, of shingles that occur in more than one class; _pairs counts pairs between classes."""
-    rows = shared.withColumn("_class", F.col("_set")) if classes is None else (
-        shared.join(small_side(classes), "_set", "left").withColumn("_class", F.coalesce("_class", "_set")))
-    met = (rows.groupBy("_token", "_class").agg(F.count(F.lit(1)).alias("_n")).groupBy("_token")
-           .agg(F.sum("_n").alias("_all"), F.sum(F.col("_n") * F.col("_n")).alias("_within"))
-           .select("_token", "_all", ((F.col("_all") * F.col("_all") - F.col("_within")) / (2 * F.col("_all"))).alias("_pairs")))
-    return stored(rows.join(met.filter("_pairs > 0"), "_token"), "open-prefixes")
+def open_sets(shared: DataFrame, classes: DataFrame | None, files: int | None = None) -> DataFrame:
+    """Sets that may still be similar to one of another class, with the prefix shingles that lead there.
 
-
-def pivot_pairs(rows: DataFrame, percent: int, seed: int) -> DataFrame:
+    A shingle within one class leads nowhere.  A partner that asks for m matches needs m
+    shingles in prefixes that ask for m or fewer, so a set goes if it has too few for every m.
+    Each entry of _open holds a shingle, the least matches asked for there, its sets (_all) and pairs between classes per set.
+    """
+    sets = shared.withColumn("_class", F.col("_set")) if classes is None else (
+        shared.join(classes, "_set", "left").withColumn("_class", F.coalesce("_class", "_set")))
+    rows = sets.select("_set", "_size", "_matches", "_class", F.explode("_tokens").alias("_token"))
+    met = (rows.groupBy("_token", "_class").agg(F.count(F.lit(1)).alias("_n"), F.min("_matches").alias("_least"))
+           .groupBy("_token").agg(F.sum("_n").alias("_all"), F.sum(F.col("_n") * F.col("_n")).alias("_within"),
+                                  F.min("_least").alias("_least"))
+           .select("_token", "_least", "_all",
+                   ((F.col("_all") * F.col("_all") - F.col("_within")) / (2 * F.col("_all"))).alias("_pairs")))
+    found = rows.join(met.filter("_pairs > 0"), "_token").groupBy("_set", "_size", "_matches", "_class").agg(
+        F.sort_array(F.collect_list(F.struct("_least", "_token", "_all", "_pairs"))).alias("_open"))
+    enough = F.exists(F.transform("_open", lambda x, i: F.least(x["_least"], "_matches") <= i + 1), lambda x: x)
+    return stored(found.filter(enough), "open-sets", files)
+
+
+def pivot_pairs(sets: DataFrame, percent: int, seed: int) -> DataFrame:
     """For every set the pivot it shares most prefix shingles with.
 
     Each shingle's pivot is the set with the most partners over all its shingles:
     the original of a group of edited copies, if it is there.  After the first round chance weighs in.
     """
     weight = F.lit(1.0) if seed == 0 else F.pmod(F.xxhash64("_set", F.lit(seed)), F.lit(1000)) / 2000 + 0.5
-    rows = rows.withColumn("_rank", F.sum("_pairs").over(Window.partitionBy("_set")) * weight)
+    partners = F.aggregate("_open", F.lit(0.0), lambda total, x: total + x["_pairs"])
+    rows = sets.select("_set", "_size", "_matches", "_class", (partners * weight).alias("_rank"),
+                       F.explode("_open._token").alias("_token"))
     pivots = rows.groupBy("_token").agg(F.max(F.struct(
         "_rank", F.col("_set").alias("_b"), F.col("_size").alias("_size_b"),
         F.col("_matches").alias("_matches_b"), F.col("_class").alias("_class_b"))).alias("_p")).select("_token", "_p.*")
-    return (rows.join(pivots, "_token").filter((F.col("_class") != F.col("_class_b")) & fits("_size", "_size_b", percent))
+    return (rows.drop("_rank").join(pivots.drop("_rank"), "_token")
+            .filter((F.col("_class") != F.col("_class_b")) & fits("_size", "_size_b", percent))
             .groupBy(F.col("_set").alias("_a"), "_b")
             .agg(F.count(F.lit(1)).alias("_n"), F.min(F.least("_matches", "_matches_b")).alias("_need")).filter("_n >= _need")
             .groupBy("_a").agg(F.max(F.struct("_n", "_b")).alias("_best")).select("_a", "_best._b"))
@@ -296,40 +325,41 @@ def compare_blocks(group: pa.Table, percent: int) -> pa.Table:
     return pa.table({"_a": a[a != b], "_b": b[a != b]})
 
 
-def connected_groups(rows: DataFrame) -> DataFrame:
+def connected_groups(rows: DataFrame, files: int | None = None) -> DataFrame:
     """Group of every set (_set, _group) by the shingles in ``rows``, and whether pairs cost less there than blocks (_paired).
 
     Blocks send every set once for each block that it meets, pairs once for each
     candidate.  Wide groups held together by single passages have few candidates.
     """
     hubs = rows.groupBy("_token").agg(F.min("_set").alias("_b"))
-    groups = classes_of(rows.join(hubs, "_token").select(F.col("_set").alias("_a"), "_b").distinct().checkpoint()
-                        ).withColumnRenamed("_class", "_group").checkpoint()
+    groups = classes_of(rows.join(hubs, "_token").select(F.col("_set").alias("_a"), "_b"), files).withColumnRenamed(
+        "_class", "_group")
     candidates = rows.groupBy("_set", "_size").agg(F.sum(F.col("_pairs") / F.col("_matches")).alias("_met"))
     cost = candidates.join(groups, "_set").groupBy("_group").agg(
         F.sum("_met").alias("_met"), (F.count(F.lit(1)) * F.sum("_size") / (2 * BLOCK_SHINGLES)).alias("_sent"))
-    return groups.join(cost.select("_group", (F.col("_met") < F.col("_sent")).alias("_paired")), "_group").checkpoint()
+    cheaper = cost.select("_group", (F.col("_met") < F.col("_sent")).alias("_paired"))
+    return stored(groups.join(cheaper, "_group"), "groups", files)
 
 
-def links_in_blocks(rows: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def links_in_blocks(rows: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: int, files: int | None = None) -> DataFrame:
     """Links between all sets of different classes that are in one ``_group``.
 
     A class that fills a block has blocks of its own, which are not compared with each other.
     """
-    members = rows.select("_set", "_size", F.col("_class").alias("_part"), "_group").distinct().checkpoint()
+    members = stored(rows.select("_set", "_size", F.col("_class").alias("_part"), "_group").distinct(), "members", files)
     whole = members.groupBy("_group", "_part").agg(F.sum("_size").alias("_total"))
     large = whole.filter(F.col("_total") > BLOCK_SHINGLES).select("_group", "_part", F.col("_part").alias("_own"))
     dealt = members.join(large, ["_group", "_part"], "left").withColumn("_own", F.coalesce("_own", F.lit(0)))
     blocks = dealt.groupBy("_group", "_own").agg(F.ceil(F.sum("_size") / BLOCK_SHINGLES).alias("_blocks"))
-    placed = dealt.join(blocks, ["_group", "_own"]).withColumn(
+    placed = stored(dealt.join(blocks, ["_group", "_own"]).withColumn(
         "_block", F.xxhash64("_group", "_own", F.pmod(F.xxhash64("_set"), F.col("_blocks")))).select(
-        "_set", "_group", "_own", "_block").checkpoint()
+        "_set", "_group", "_own", "_block"), "placed", files)
     one, two = (placed.select("_group", F.col("_own").alias(f"_own{side}"), F.col("_block").alias(side)).distinct()
                 for side in ("_one", "_two"))
     meetings = one.join(two, "_group").filter(
         (F.col("_one") <= F.col("_two")) & ((F.col("_own_one") != F.col("_own_two")) | (F.col("_own_one") == 0)))
     sides = meetings.select("_one", "_two", F.explode(F.array_distinct(F.array("_one", "_two"))).alias("_block"))
-    sent = placed.select("_set", "_block").join(sides, "_block").checkpoint()
+    sent = stored(placed.select("_set", "_block").join(sides, "_block"), "sent", files)
     sets = fetch(sent.select("_set").distinct())
     return sent.join(sets, "_set").groupBy("_one", "_two").applyInArrow(
         lambda group: compare_blocks(group, percent), "_a long, _b long")
@@ -338,33 +368,38 @@ def links_in_blocks(rows: DataFrame, fetch: Callable[[DataFrame], DataFrame], pe
 def link_sets(shared: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame | None:
     """Classes of all sets that are linked through pairs of enough similarity; None without any shared shingle.
 
-    Pivot rounds go on while each closes a tenth of the open pairs and more than a few pairs per row are left.
+    Pivot rounds go on while each closes a tenth of the open pairs and more than a few pairs per shingle of a set
+    are left.  Each round reads only the sets that the one before left open.
     """
+    count = shared.agg(F.sum(F.size("_tokens"))).first()[0] or 0
+    files = max(shared.sparkSession.sparkContext.defaultParallelism, count // FILE_ROWS)
     links, classes, before = None, None, float("inf")
     for seed in itertools.count():
-        rows = label_open(shared, classes)
+        sets = open_sets(shared, classes, files)
+        shared = sets.select("_set", "_size", "_matches", F.col("_open._token").alias("_tokens"))
+        rows = sets.select("_set", "_size", "_matches", "_class", F.inline("_open"))
         pairs, count = rows.agg(F.sum("_pairs"), F.count(F.lit(1))).first()
         if not count:
             return classes
         if pairs <= 2 * count or pairs > 0.9 * before:
             break
         before = pairs
-        found = similar(pivot_pairs(rows, percent, seed), fetch, percent)
-        links = stored(found if links is None else links.unionByName(found), "links")
+        found = similar(pivot_pairs(sets, percent, seed), fetch, percent, files)
+        links = stored(found if links is None else links.unionByName(found), "links", files)
         if links.isEmpty():
             links = None
             break
-        classes = stored(classes_of(links), "classes")
+        classes = classes_of(links, files)
     paired, frequent = rows.filter(F.col("_all") <= PAIRED_SETS), rows.filter(F.col("_all") > PAIRED_SETS)
     if frequent.isEmpty():
-        found = similar(open_pairs(paired, percent), fetch, percent)
+        found = similar(open_pairs(paired, percent), fetch, percent, files)
     else:
         # All frequent shingles of a set are in one group, so every pair is either counted or compared in full.
-        grouped = frequent.join(small_side(connected_groups(frequent)), "_set")
+        grouped = frequent.join(connected_groups(frequent, files), "_set")
         paired = paired.unionByName(grouped.filter("_paired").select(rows.columns))
-        found = similar(open_pairs(paired, percent), fetch, percent).unionByName(
-            links_in_blocks(grouped.filter("not _paired"), fetch, percent))
-    return classes_of(stored(found if links is None else links.unionByName(found), "links"))
+        found = similar(open_pairs(paired, percent), fetch, percent, files).unionByName(
+            links_in_blocks(grouped.filter("not _paired"), fetch, percent, files))
+    return classes_of(stored(found if links is None else links.unionByName(found), "links", files), files)
 
 
 def similarity_classes(documents: DataFrame, key: str = "doc_id", n: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -376,11 +411,11 @@ def similarity_classes(documents: DataFrame, key: str = "doc_id", n: int = WORDS
     forms a class of its own.  Rows repeated under one key count as one document.
     """
     described, counters = describe_sets(documents, key, n)
-    sets = described.filter("_set is not null").groupBy("_set").agg(F.min("_doc").alias("_doc")).checkpoint()
+    sets = stored(described.filter("_set is not null").groupBy("_set").agg(F.min("_doc").alias("_doc")), "first-documents")
     shared = shared_prefixes(documents, counters, n, percent)
 
     def fetch(wanted: DataFrame) -> DataFrame:
-        return sets_of(documents, sets.join(wanted, "_set").select("_doc", "_set").checkpoint(), key, n)
+        return sets_of(documents, stored(sets.join(wanted, "_set").select("_doc", "_set"), "wanted"), key, n)
 
     classes = link_sets(shared, fetch, percent)
     if classes is None:

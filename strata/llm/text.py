@@ -148,13 +148,13 @@ def shingle_hashes(hashes: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.n
 BROADCAST_ROWS = 200_000
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Writes an intermediate table to the shared folder and reads it back.
+def stored(df: DataFrame, name: str, files: int | None = None) -> DataFrame:
+    """Writes an intermediate table to the shared folder, in at most ``files`` files, and reads it back.
 
     Loops use this instead of checkpoints, whose plans remember conditions and grow with every round.
     """
     path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    (df.coalesce(files) if files else df).write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

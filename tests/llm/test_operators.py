@@ -53,7 +53,7 @@ def test_similarity_classes_equal_brute_force(documents):
 def test_large_group_of_edited_copies_equals_brute_force(spark, monkeypatch, paired):
     """The same links come from pairs and from blocks of sets."""
     grouped = jaccard.connected_groups
-    monkeypatch.setattr(jaccard, "connected_groups", lambda rows: grouped(rows).withColumn("_paired", F.lit(paired)))
+    monkeypatch.setattr(jaccard, "connected_groups", lambda rows, files: grouped(rows, files).withColumn("_paired", F.lit(paired)))
     monkeypatch.setattr(jaccard, "PAIRED_SETS", 4)
     monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 900)
     chance = random.Random(5)
@@ -74,6 +74,22 @@ def test_large_group_of_edited_copies_equals_brute_force(spark, monkeypatch, pai
     assert {r.doc_id: r.component_id for r in jaccard.similarity_classes(copies).collect()} == label
 
 
+def test_classes_follow_long_chains(spark):
+    chain = [(i, i + 1) for i in range(40)] + [(100, 90), (95, 90), (90, 95)]
+    links = spark.createDataFrame(chain, "_a long, _b long")
+    assert {r._set: r._class for r in jaccard.classes_of(links, 2).collect()} == dict.fromkeys(range(41), 0) | dict.fromkeys(
+        (90, 95, 100), 90)
+
+
+def test_sets_without_enough_common_shingles_are_closed(spark):
+    """Sets 1 and 2 share the two shingles they ask for, 3 asks for two and shares one, 4 asks for one and shares it with 5."""
+    rows = [(1, 50, 2, [10, 11]), (2, 50, 2, [10, 11, 12]), (3, 50, 2, [12]), (4, 9, 1, [13]), (5, 50, 3, [13])]
+    shared = spark.createDataFrame(rows, "_set long, _size int, _matches int, _tokens array<long>")
+    assert {r._set for r in jaccard.open_sets(shared, None).collect()} == {1, 2, 4, 5}
+    classes = spark.createDataFrame([(1, 1), (2, 1)], "_set long, _class long")
+    assert {r._set for r in jaccard.open_sets(shared, classes).collect()} == {4, 5}
+
+
 def test_repeated_passages_go_and_first_copies_stay(documents):
     got = {r.doc_id: r for r in linededup.remove_repeats(documents).collect()}
     assert got[1].text == text(1, 100) and got[2].text == ""
