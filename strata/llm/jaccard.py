@@ -240,7 +240,8 @@ def open_sets(shared: DataFrame, classes: DataFrame | None, files: int | None =
            .select("_token", "_least", "_all",
                    ((F.col("_all") * F.col("_all") - F.col("_within")) / (2 * F.col("_all"))).alias("_pairs")))
     found = rows.join(met.filter("_pairs > 0"), "_token").groupBy("_set", "_size", "_matches", "_class").agg(
-        F.sort_array(F.collect_list(F.struct("_least", "_token", "_all", "_pairs"))).alias("_open"))
+        F.sort_array(F.collect_list(F.struct("_least", "_token", "_all", "_pairs"))).alias("_open"),
+        F.sum("_pairs").alias("_partners"))
     enough = F.exists(F.transform("_open", lambda x, i: F.least(x["_least"], "_matches") <= i + 1), lambda x: x)
     return stored(found.filter(enough), "open-sets", files)
 
@@ -252,8 +253,7 @@ def pivot_pairs(sets: DataFrame, percent: int, seed: int) -> DataFrame:
     the original of a group of edited copies, if it is there.  After the first round chance weighs in.
     """
     weight = F.lit(1.0) if seed == 0 else F.pmod(F.xxhash64("_set", F.lit(seed)), F.lit(1000)) / 2000 + 0.5
-    partners = F.aggregate("_open", F.lit(0.0), lambda total, x: total + x["_pairs"])
-    rows = sets.select("_set", "_size", "_matches", "_class", (partners * weight).alias("_rank"),
+    rows = sets.select("_set", "_size", "_matches", "_class", (F.col("_partners") * weight).alias("_rank"),
                        F.explode("_open._token").alias("_token"))
     pivots = rows.groupBy("_token").agg(F.max(F.struct(
         "_rank", F.col("_set").alias("_b"), F.col("_size").alias("_size_b"),
