@@ -42,8 +42,11 @@ class OrderLayers:
         land_messages(stream, self.raw_path, f"{self.work}/_checkpoints/raw").awaitTermination()
 
     def clean(self) -> None:
-        """Takes all that has landed at once: files of one landing batch are in no order, and the watermark must not run ahead of any."""
-        raw = self.spark.readStream.schema(MESSAGE_SCHEMA).parquet(self.raw_path)
+        """Takes all that has landed at once: files of one landing batch are in no order, and the watermark must not run ahead of any.
+
+        Messages are dealt out before they are parsed, as one large source file lands as one file too.
+        """
+        raw = self.spark.readStream.schema(MESSAGE_SCHEMA).parquet(self.raw_path).repartition("log_partition", "log_offset")
         clean_messages(raw, self.cleaner, f"{self.work}/_checkpoints/clean")
 
     def run(self) -> "OrderLayers":
