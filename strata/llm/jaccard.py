@@ -23,11 +23,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from strata.llm.text import row_chunks, shingle_hashes, small_side, stored, string_buffers, table, word_hashes
-from strata.session import scratch_dir
+from strata.llm.text import join_wanted, row_chunks, shingle_hashes, small_side, stored, string_buffers, table, word_hashes
 
 WORDS = 4
 PERCENT = 85
@@ -153,34 +153,35 @@ def prefixes(documents: DataFrame, counters: np.ndarray, n: int, percent: int) -
 
 
 def shared_prefixes(documents: DataFrame, counters: np.ndarray, n: int, percent: int) -> DataFrame:
-    """Sets with those prefix shingles (_tokens) that occur in the prefixes of at least two different sets."""
-    path = scratch_dir(documents.sparkSession, "prefixes")
-    prefixes(documents, counters, n, percent).write.parquet(path)
-    rows = documents.sparkSession.read.parquet(path)
-    met = rows.groupBy("_token").agg(F.min("_set").alias("_a"), F.max("_set").alias("_b")).filter("_a <> _b").select("_token")
-    return stored(rows.join(met, "_token").groupBy("_set", "_size", "_matches").agg(
+    """Sets with those prefix shingles (_tokens) that occur in the prefixes of at least two different sets.
+
+    Most prefix shingles occur once, so they are the bulk of the join and are shuffled one time only.
+    """
+    same = Window.partitionBy("_token")
+    rows = prefixes(documents, counters, n, percent).withColumns({"_a": F.min("_set").over(same), "_b": F.max("_set").over(same)})
+    return stored(rows.filter("_a <> _b").groupBy("_set", "_size", "_matches").agg(
         F.collect_set("_token").alias("_tokens")), "shared-prefixes")
 
 
 def sets_of(documents: DataFrame, wanted: DataFrame, key: str, n: int) -> DataFrame:
-    """Full sets (_set, _hashes as sorted 64-bit integers) of the documents in ``wanted`` (_doc, _set)."""
+    """``wanted`` (_doc and more) with the full sets of its documents (_hashes as sorted 64-bit integers) instead of _doc."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [hashes.tobytes() for _, hashes in distinct_sets(batch.column(1), n)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["_set", "_hashes"])
+            packed = [hashes.tobytes() for _, hashes in distinct_sets(batch.column(0), n)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(packed, pa.binary())], [*batch.schema.names[1:], "_hashes"])
 
-    return stored(documents.select(F.col(key).alias("_doc"), "text").join(small_side(wanted), "_doc").select(
-        "_set", "text").mapInArrow(collect, "_set long, _hashes binary"), "sets")
+    rows = join_wanted(documents.select(F.col(key).alias("_doc"), "text"), wanted, "_doc").select("text", *wanted.drop("_doc").columns)
+    return rows.mapInArrow(collect, StructType([*rows.schema[1:], StructField("_hashes", BinaryType())]))
 
 
 def similar(pairs: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: int, files: int | None = None) -> DataFrame:
     """The pairs (_a, _b) of sets whose intersection is at least ``percent`` hundredths of their union.
 
-    ``fetch`` gives the full sets of a list of sets.
+    ``fetch`` adds the full sets to a list of sets.  Sets are large, so each goes
+    straight from its text to where its partners (_to) are.
     """
     pairs = stored(pairs, "pairs", files)
-    sets = fetch(pairs.select(F.explode(F.array("_a", "_b")).alias("_set")).distinct())
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,12 +192,10 @@ def similar(pairs: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent:
                 passed[i] = 100 * common >= percent * (len(one) + len(two) - common)
             yield batch.select([0, 1]).filter(pa.array(passed))
 
-    one = sets.select(F.col("_set").alias("_a"), F.col("_hashes").alias("_first"))
-    # Many sets meet few pivots, so only the pivots' sets travel a second time.
-    pivots = stored(pairs.select("_b").distinct(), "pivots", files)
-    two = sets.select(F.col("_set").alias("_b"), F.col("_hashes").alias("_second")).join(pivots, "_b", "left_semi")
-    return pairs.join(one, "_a").join(two, "_b").select("_a", "_b", "_first", "_second").mapInArrow(
-        verify, "_a long, _b long")
+    one = fetch(pairs.groupBy(F.col("_a").alias("_set")).agg(F.collect_list("_b").alias("_to"))).select(
+        F.col("_set").alias("_a"), F.explode("_to").alias("_b"), F.col("_hashes").alias("_first"))
+    two = fetch(pairs.select(F.col("_b").alias("_set")).distinct()).select(F.col("_set").alias("_b"), F.col("_hashes").alias("_second"))
+    return one.join(two, "_b").select("_a", "_b", "_first", "_second").mapInArrow(verify, "_a long, _b long")
 
 
 def classes_of(links: DataFrame, files: int | None = None) -> DataFrame:
@@ -415,7 +414,7 @@ def similarity_classes(documents: DataFrame, key: str = "doc_id", n: int = WORDS
     shared = shared_prefixes(documents, counters, n, percent)
 
     def fetch(wanted: DataFrame) -> DataFrame:
-        return sets_of(documents, stored(sets.join(wanted, "_set").select("_doc", "_set"), "wanted"), key, n)
+        return sets_of(documents, stored(sets.join(wanted, "_set"), "wanted"), key, n)
 
     classes = link_sets(shared, fetch, percent)
     if classes is None:

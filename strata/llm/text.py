@@ -163,6 +163,29 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
+# Bits of a bitmap for each key in it, and at most in all (32 MB).
+KEY_BITS = 16
+MOST_BITS = 1 << 28
+
+
+def likely_wanted(rows: DataFrame, wanted: DataFrame, key: str, count: int) -> DataFrame:
+    """All rows whose key is among the ``count`` keys of ``wanted`` and a few others, by a broadcast bitmap of hashed keys."""
+    place = F.pmod(F.xxhash64(key), F.lit(min(KEY_BITS * count, MOST_BITS)))
+    bucket, bit = F.bitmap_bucket_number(place).alias("_bucket"), F.bitmap_bit_position(place)
+    marks = wanted.groupBy(bucket).agg(F.bitmap_construct_agg(bit).alias("_marks"))
+    byte = F.conv(F.hex(F.substring("_marks", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return rows.withColumn("_bucket", bucket).join(F.broadcast(marks), "_bucket").filter(
+        F.getbit(byte, (bit % 8).cast("int")) == 1).drop("_bucket", "_marks")
+
+
+def join_wanted(rows: DataFrame, wanted: DataFrame, key: str, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Inner join of large rows with a materialised list of those wanted, without a shuffle of all rows."""
+    count = wanted.count()
+    if count <= limit:
+        return rows.join(F.broadcast(wanted), key)
+    return likely_wanted(rows, wanted, key, count).join(wanted, key)
+
+
 def shingles(text: Column, n: int) -> Column:
     """Hashes of every n consecutive words of a text as an array, repeats included; fewer than n words give none."""
     def of(tokens: Column) -> Column:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.llm import contexttree, decontamination, jaccard, linededup, packing, sharding, topk, toxicity, urls
+from strata.llm.text import join_wanted, likely_wanted
 
 WORDS = [f"w{i}" for i in range(400)]
 PASSAGE = " ".join(WORDS[100:160]) + "."
@@ -81,6 +82,19 @@ def test_classes_follow_long_chains(spark):
         (90, 95, 100), 90)
 
 
+def test_long_lists_of_wanted_rows_pass_few_others(spark):
+    rows, wanted = spark.range(40000).withColumnRenamed("id", "key"), spark.range(0, 40000, 20).selectExpr("id AS key", "-id AS more")
+    passed = {r.key for r in likely_wanted(rows, wanted, "key", 2000).collect()}
+    assert passed >= set(range(0, 40000, 20)) and len(passed) < 6000
+    assert {tuple(r) for r in join_wanted(rows, wanted, "key", 10).collect()} == {(i, -i) for i in range(0, 40000, 20)}
+
+
+def test_classes_are_the_same_with_more_sets_than_may_be_broadcast(documents, monkeypatch):
+    expected = set(jaccard.similarity_classes(documents).collect())
+    monkeypatch.setattr(jaccard, "join_wanted", lambda rows, wanted, key: join_wanted(rows, wanted, key, 0))
+    assert set(jaccard.similarity_classes(documents).collect()) == expected
+
+
 def test_sets_without_enough_common_shingles_are_closed(spark):
     """Sets 1 and 2 share the two shingles they ask for, 3 asks for two and shares one, 4 asks for one and shares it with 5."""
     rows = [(1, 50, 2, [10, 11]), (2, 50, 2, [10, 11, 12]), (3, 50, 2, [12]), (4, 9, 1, [13]), (5, 50, 3, [13])]
