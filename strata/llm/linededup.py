@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.text import small_side, stored, table
+from strata.llm.text import BROADCAST_ROWS, likely_wanted, small_side, stored, table
 
 PASSAGE_WORDS = 50
 _BLANKS = " \t\n\x0b\f\r"
@@ -32,48 +32,62 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def hash_words(text: Column) -> Column:
     """Hashes of all words of a text."""
-    for blank in _BLANKS[1:]:
-        text = F.replace(text, F.lit(blank), F.lit(" "))
-    return F.transform(F.array_remove(F.split(text, " "), ""), lambda word: F.xxhash64(word))
+    plain = F.replace(text, F.lit("\n"), F.lit(" "))
+    spaced = plain
+    for blank in "\t\x0b\f\r":
+        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
+    words = F.split(F.when(text.rlike(r"[\t\x0B\f\r]"), spaced).otherwise(plain), " ")
+    return F.array_remove(F.transform(words, lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
 
 
-def window_minima(values: Column, width: int, span: int = 1) -> Column:
-    """Minimum of every ``width`` values in a row, by doubling the ``span`` that a value stands for."""
-    if span == width:
-        return values
-    step = min(span, width - span)
-    return bind(F.zip_with(values, F.slice(values, step + 1, F.size(values)), lambda a, b: F.least(a, b)),
-                lambda wider: window_minima(wider, width, span + step))
-
-
-def segments(words: Column, passage_words: int) -> Column:
-    """Runs of passages with one anchor: first passage, number of passages, hash of all their words and of the anchor's."""
+def find_segments(texts: DataFrame, passage_words: int) -> DataFrame:
+    """Runs of passages with one anchor: first passage (_start), their number, hash of all their words and of the anchor's."""
     anchor_words = min(passage_words, max(passage_words // 2, 2))
-    passages = F.size(words) - passage_words + 1
-    # The upper half orders the places, the lower half names them.
-    places = F.transform(words, lambda word, i: F.shiftleft(F.hash(word, F.get(words, i + 1)).cast("long"), 32) + i)
-
-    def cut(anchors: Column) -> Column:
-        starts = F.filter(F.sequence(F.lit(0), passages - 1), lambda i: (i == 0) | (
-            F.get(anchors, i) != F.get(anchors, F.greatest(i - 1, F.lit(0)))))
-        return bind(starts, lambda starts: F.transform(starts, lambda start, k: describe(
-            start, F.coalesce(F.get(starts, k + 1), passages) - start, F.get(anchors, start))))
-
-    def describe(start: Column, count: Column, anchor: Column) -> Column:
-        at = anchor.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
-        return F.struct(start.alias("_start"), count.alias("_count"),
-                        F.xxhash64(F.slice(words, start + 1, count + passage_words - 1)).alias("_segment"),
-                        F.xxhash64(F.slice(words, at + 1, anchor_words)).alias("_anchor"))
-
-    return F.when(passages > 0, bind(places, lambda places: bind(
-        window_minima(places, passage_words - anchor_words + 1), cut)))
-
-
-def later_copies(rows: DataFrame, content: str) -> DataFrame:
-    """Rows whose content also occurs at an earlier place, as _later; all others are the first of theirs."""
-    place = F.struct("_doc", "_text", "_start")
-    first = rows.groupBy(content).agg(F.min(place).alias("_first")).checkpoint()
-    return rows.join(small_side(first), content).withColumn("_later", place != F.col("_first")).drop("_first")
+    width = passage_words - anchor_words + 1
+    start = F.col("_start")
+    hashed = texts.select("_doc", "_text", hash_words(F.col("text")).alias("_words"))
+    # Pairs of words order the places; a bit less leaves room to add one.
+    ordered = hashed.withColumn("_order", F.zip_with("_words", F.slice("_words", 2, F.size("_words")), lambda word, following:
+                                                     F.shiftright(word.bitwiseXOR(F.coalesce(following, F.lit(0))), 1)))
+    passages = F.size("_words") - passage_words + 1
+    every = ordered.select("*", F.explode(F.when(passages > 0, F.sequence(F.lit(0), passages - 1))).alias("_start"))
+    # The first of the smallest pairs is the anchor: a run ends where it leaves or a smaller one comes in.
+    between = F.array_min(F.slice("_order", start + 1, width - 1)) if width > 1 else F.lit(None)
+    changed = F.least(F.get("_order", start - 1), F.get("_order", start + (width - 1)) + 1) <= between
+    window = F.slice("_order", start + 1, width)
+    at = F.array_position(window, F.array_min(window)).cast("int")
+    runs = every.filter((start == 0) | F.coalesce(changed, F.lit(True))).select(
+        "_doc", "_text", "_start", (passages - start).alias("_left"), at.alias("_at"), F.array_min(window).alias("_least"),
+        F.slice("_words", start + 1, width + passage_words - 1).alias("_near"),
+        F.slice("_order", start + width + 1, at - 1).alias("_next"))
+    smaller = F.concat(F.transform("_next", lambda value: value < F.col("_least")), F.array(F.lit(True)))
+    counted = runs.withColumn("_count", F.least("_left", "_at", F.array_position(smaller, True).cast("int")))
+    return counted.select("_doc", "_text", "_start", "_count",
+                          F.xxhash64(F.slice("_near", 1, F.col("_count") + passage_words - 1)).alias("_segment"),
+                          F.xxhash64(F.slice("_near", F.col("_at"), anchor_words)).alias("_anchor"))
+
+
+def likely_repeated(rows: DataFrame, content: str) -> DataFrame:
+    """All rows whose content occurs more than once and a few others; only the content itself is shuffled."""
+    repeated = rows.groupBy(content).count().filter("count > 1").select(content).checkpoint()
+    count = repeated.count()
+    return rows.join(F.broadcast(repeated), content) if count <= BROADCAST_ROWS else likely_wanted(rows, repeated, content, count)
+
+
+def first_copies(rows: DataFrame, content: str, *others: str) -> DataFrame:
+    """The earliest place of every content, with the ``others`` that belong to it."""
+    first = F.min(F.struct("_doc", "_text", "_start", "_count", *others)).alias("_first")
+    return rows.groupBy(content).agg(first).select("_first.*")
+
+
+def later_copies(rows: DataFrame, first: DataFrame) -> DataFrame:
+    """Per document, the runs of passages in ``rows`` that are not among the first copies: _later, sorted."""
+    # First passage and number of passages in one number.
+    run = F.shiftleft(F.col("_start").cast("long"), 32) + F.col("_count")
+    both = rows.select("_doc", "_text", run.alias("_run"), F.lit(None).cast("long").alias("_kept")).union(
+        first.select("_doc", "_text", F.lit(None).cast("long"), run))
+    return both.groupBy("_doc", "_text").agg(F.array_except(F.collect_set("_run"), F.collect_set("_kept")).alias("_later")).filter(
+        F.size("_later") > 0)
 
 
 def find_repeats(documents: DataFrame, key: str = "doc_id", passage_words: int = PASSAGE_WORDS) -> DataFrame:
@@ -83,26 +97,21 @@ def find_repeats(documents: DataFrame, key: str = "doc_id", passage_words: int =
     """
     texts = documents.filter(F.col("text").isNotNull() & F.col(key).isNotNull()).select(
         F.col(key).alias("_doc"), F.xxhash64("text").alias("_text"), "text")
-    found = stored(texts.select("_doc", "_text", F.explode(bind(
-        hash_words(F.col("text")), lambda words: segments(words, passage_words))).alias("_x")).select(
-        "_doc", "_text", "_x.*"), "segments")
-    repeated = found.groupBy("_anchor").agg(
-        F.count(F.lit(1)).alias("_n"), (F.min("_segment") != F.max("_segment")).alias("_differ")).filter("_n > 1")
-    copied = stored(later_copies(stored(
-        found.join(small_side(repeated.drop("_n").checkpoint()), "_anchor").drop("_anchor"), "repeated"), "_segment"), "copied")
-
-    edges = copied.filter("_differ and not _later").groupBy("_doc", "_text").agg(
+    found = likely_repeated(stored(find_segments(texts, passage_words), "segments"), "_anchor")
+    first = stored(first_copies(found, "_segment", "_anchor"), "first")
+
+    edges = likely_repeated(first, "_anchor").groupBy("_doc", "_text").agg(
         F.collect_set(F.struct("_start", "_count")).alias("_open")).checkpoint()
     passages = bind(hash_words(F.col("text")), lambda words: F.flatten(F.transform("_open", lambda x: F.transform(
         F.sequence(x["_start"], x["_start"] + x["_count"] - 1),
         lambda i: F.struct(i.alias("_start"), F.xxhash64(F.slice(words, i + 1, passage_words)).alias("_passage"))))))
-    single = stored(texts.join(small_side(edges), ["_doc", "_text"]).select(
-        "_doc", "_text", F.explode(passages).alias("_x")).select("_doc", "_text", "_x.*"), "passages")
+    single = likely_repeated(stored(texts.join(small_side(edges), ["_doc", "_text"]).select(
+        "_doc", "_text", F.explode(passages).alias("_x")).select("_doc", "_text", "_x.*", F.lit(1).alias("_count")), "passages"), "_passage")
 
-    gone = copied.filter("_later").select("_doc", "_text", "_start", "_count").union(
-        later_copies(single, "_passage").filter("_later").select("_doc", "_text", "_start", F.lit(1)))
-    return gone.groupBy("_doc", "_text").agg(F.sort_array(F.collect_set(F.struct(
-        F.col("_start").alias("start"), (F.col("_start") + F.col("_count") - 1).alias("last")))).alias("_gone"))
+    gone = later_copies(found, first).union(later_copies(single, first_copies(single, "_passage")))
+    start, count = (lambda run: F.shiftright(run, 32).cast("int")), (lambda run: run.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int"))
+    return gone.groupBy("_doc", "_text").agg(F.transform(F.sort_array(F.flatten(F.collect_list("_later"))), lambda run: F.struct(
+        start(run).alias("start"), (start(run) + count(run) - 1).alias("last"))).alias("_gone"))
 
 
 def cut_words(text: Column, gone: Column, passage_words: int) -> Column:

@@ -149,6 +149,21 @@ def test_repeated_passages_equal_brute_force(spark, length):
     assert 10 < sum(r.removed_words > 0 for r in got) < 60
 
 
+@pytest.mark.parametrize("limit", [10, 1000])
+def test_content_that_occurs_once_is_left_out_before_places_are_compared(spark, monkeypatch, limit):
+    """By a list of the repeated content as well as by a bitmap, when the list is long."""
+    monkeypatch.setattr(linededup, "BROADCAST_ROWS", limit)
+    rows = spark.range(3000).withColumn("_anchor", F.when(F.col("id") < 200, F.col("id") % 100).otherwise(F.col("id")))
+    got = {r.id for r in linededup.likely_repeated(rows, "_anchor").collect()}
+    assert got >= set(range(200)) and len(got) < 600
+
+
+def test_long_lists_of_repeats_cut_the_same_words(spark, documents, monkeypatch):
+    expected = Counter(linededup.remove_repeats(documents).collect())
+    monkeypatch.setattr(linededup, "BROADCAST_ROWS", 1)
+    assert Counter(linededup.remove_repeats(documents).collect()) == expected
+
+
 def test_words_part_at_tabs_and_not_at_every_blank(spark):
     rows = [(1, "\t".join(WORDS[:60])), (2, "\t".join(WORDS[:60])), (3, "  ".join(WORDS[100:149])), (4, "  ".join(WORDS[100:149]))]
     got = linededup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
