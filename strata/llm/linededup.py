@@ -4,7 +4,7 @@ A word goes if it lies in ``passage_words`` words in a row that also occur earli
 earlier document or further up; sentences and lines play no part.  Comparing the passages
 at all places would need a row per word, so places are thinned out without losing any:
 
-Of the first words in a passage, the pair with the smallest hash is its anchor.  Equal
+Of the first words in a passage, the one with the smallest hash begins its anchor.  Equal
 passages have equal anchors, and neighbouring passages mostly share one; they form a
 segment.  An anchor whose words occur only once rules its whole segment out.  A
 segment that occurs earlier as a whole goes as a whole.  Only in the first copies of segments
@@ -32,12 +32,9 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def hash_words(text: Column) -> Column:
     """Hashes of all words of a text."""
-    plain = F.replace(text, F.lit("\n"), F.lit(" "))
-    spaced = plain
-    for blank in "\t\x0b\f\r":
-        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
-    words = F.split(F.when(text.rlike(r"[\t\x0B\f\r]"), spaced).otherwise(plain), " ")
-    return F.array_remove(F.transform(words, lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
+    for blank in "\n\t\x0b\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.transform(F.array_remove(F.split(text, " "), ""), lambda word: F.xxhash64(word))
 
 
 def find_segments(texts: DataFrame, passage_words: int) -> DataFrame:
@@ -46,22 +43,21 @@ def find_segments(texts: DataFrame, passage_words: int) -> DataFrame:
     width = passage_words - anchor_words + 1
     start = F.col("_start")
     hashed = texts.select("_doc", "_text", hash_words(F.col("text")).alias("_words"))
-    # Pairs of words order the places; a bit less leaves room to add one.
-    ordered = hashed.withColumn("_order", F.zip_with("_words", F.slice("_words", 2, F.size("_words")), lambda word, following:
-                                                     F.shiftright(word.bitwiseXOR(F.coalesce(following, F.lit(0))), 1)))
     passages = F.size("_words") - passage_words + 1
-    every = ordered.select("*", F.explode(F.when(passages > 0, F.sequence(F.lit(0), passages - 1))).alias("_start"))
-    # The first of the smallest pairs is the anchor: a run ends where it leaves or a smaller one comes in.
-    between = F.array_min(F.slice("_order", start + 1, width - 1)) if width > 1 else F.lit(None)
-    changed = F.least(F.get("_order", start - 1), F.get("_order", start + (width - 1)) + 1) <= between
-    window = F.slice("_order", start + 1, width)
-    at = F.array_position(window, F.array_min(window)).cast("int")
+    every = hashed.select("*", F.explode(F.when(passages > 0, F.sequence(F.lit(0), passages - 1))).alias("_start"))
+    # The anchor begins at the first of the smallest words: a run ends where that leaves or a smaller one comes in.
+    between = F.array_min(F.slice("_words", start + 1, width - 1)) if width > 1 else F.lit(None)
+    changed = (F.get("_words", start - 1) <= between) | (F.get("_words", start + (width - 1)) < between)
+    window = F.slice("_words", start + 1, width)
     runs = every.filter((start == 0) | F.coalesce(changed, F.lit(True))).select(
-        "_doc", "_text", "_start", (passages - start).alias("_left"), at.alias("_at"), F.array_min(window).alias("_least"),
-        F.slice("_words", start + 1, width + passage_words - 1).alias("_near"),
-        F.slice("_order", start + width + 1, at - 1).alias("_next"))
-    smaller = F.concat(F.transform("_next", lambda value: value < F.col("_least")), F.array(F.lit(True)))
-    counted = runs.withColumn("_count", F.least("_left", "_at", F.array_position(smaller, True).cast("int")))
+        "_doc", "_text", "_start", (passages - start).alias("_left"), F.array_min(window).alias("_least"),
+        F.array_position(window, F.array_min(window)).cast("int").alias("_at"),
+        F.slice("_words", start + 1, width + passage_words - 1).alias("_near"))
+    coming = F.slice("_near", width + 1, F.col("_at") - 1)
+    # Most anchors stay until they leave; only for the others are the words that come in compared one by one.
+    smaller = F.when(F.array_min(coming) < F.col("_least"), F.array_position(
+        F.transform(coming, lambda word: word < F.col("_least")), True).cast("int"))
+    counted = runs.withColumn("_count", F.least("_left", "_at", smaller))
     return counted.select("_doc", "_text", "_start", "_count",
                           F.xxhash64(F.slice("_near", 1, F.col("_count") + passage_words - 1)).alias("_segment"),
                           F.xxhash64(F.slice("_near", F.col("_at"), anchor_words)).alias("_anchor"))
@@ -102,16 +98,17 @@ def find_repeats(documents: DataFrame, key: str = "doc_id", passage_words: int =
 
     edges = likely_repeated(first, "_anchor").groupBy("_doc", "_text").agg(
         F.collect_set(F.struct("_start", "_count")).alias("_open")).checkpoint()
-    passages = bind(hash_words(F.col("text")), lambda words: F.flatten(F.transform("_open", lambda x: F.transform(
-        F.sequence(x["_start"], x["_start"] + x["_count"] - 1),
-        lambda i: F.struct(i.alias("_start"), F.xxhash64(F.slice(words, i + 1, passage_words)).alias("_passage"))))))
-    single = likely_repeated(stored(texts.join(small_side(edges), ["_doc", "_text"]).select(
-        "_doc", "_text", F.explode(passages).alias("_x")).select("_doc", "_text", "_x.*", F.lit(1).alias("_count")), "passages"), "_passage")
+    run, start = F.col("_run"), F.col("_start")
+    passages = texts.join(small_side(edges), ["_doc", "_text"]).select(
+        "_doc", "_text", hash_words(F.col("text")).alias("_words"), "_open").select("*", F.explode("_open").alias("_run")).select(
+        "_doc", "_text", "_words", F.explode(F.sequence(run["_start"], run["_start"] + run["_count"] - 1)).alias("_start")).select(
+        "_doc", "_text", "_start", F.xxhash64(F.slice("_words", start + 1, passage_words)).alias("_passage"), F.lit(1).alias("_count"))
+    single = likely_repeated(stored(passages, "passages"), "_passage")
 
     gone = later_copies(found, first).union(later_copies(single, first_copies(single, "_passage")))
-    start, count = (lambda run: F.shiftright(run, 32).cast("int")), (lambda run: run.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int"))
+    first_word, count = (lambda run: F.shiftright(run, 32).cast("int")), (lambda run: run.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int"))
     return gone.groupBy("_doc", "_text").agg(F.transform(F.sort_array(F.flatten(F.collect_list("_later"))), lambda run: F.struct(
-        start(run).alias("start"), (start(run) + count(run) - 1).alias("last"))).alias("_gone"))
+        first_word(run).alias("start"), (first_word(run) + count(run) - 1).alias("last"))).alias("_gone"))
 
 
 def cut_words(text: Column, gone: Column, passage_words: int) -> Column:

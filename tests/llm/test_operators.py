@@ -149,6 +149,18 @@ def test_repeated_passages_equal_brute_force(spark, length):
     assert 10 < sum(r.removed_words > 0 for r in got) < 60
 
 
+def test_passages_with_the_same_smallest_word_form_one_run(spark):
+    chance = random.Random(3)
+    rows = [(d, " ".join(chance.choices(WORDS[:60], k=size))) for d, size in enumerate([49, 50, 51, 300])]
+    texts = spark.createDataFrame(rows, "_doc long, text string").withColumn("_text", F.lit(0))
+    expected = set()
+    for d, words in texts.select("_doc", linededup.hash_words(F.col("text"))).collect():
+        anchors = [min(range(i, i + 26), key=words.__getitem__) for i in range(len(words) - 49)]
+        expected |= {(d, anchors.index(a), count) for a, count in Counter(anchors).items()}
+    got = linededup.find_segments(texts, 50).select("_doc", "_start", "_count").collect()
+    assert len(got) == len(expected) and {tuple(r) for r in got} == expected
+
+
 @pytest.mark.parametrize("limit", [10, 1000])
 def test_content_that_occurs_once_is_left_out_before_places_are_compared(spark, monkeypatch, limit):
     """By a list of the repeated content as well as by a bitmap, when the list is long."""
