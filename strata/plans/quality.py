Erasure (erase_customers): compute each layer once

Symptom: erasing customers shuffled 854 MB for about 30 MB of Parquet input, as each layer was computed once to count its subjects and again to write it, and the fact rebuilt the clean lines and customer versions both times.
Evidence: on tables of 2.25 million order lines the clean lines were aggregated four times at 125 MB of shuffle each, and the fact was joined to the subjects' keys although a line's version always belongs to the line's own customer.
Fix: count removed rows while the layer is written, keep clean lines and customer versions on disk until the fact is written, find subjects in the fact by customer id, and count rows per key before the final check by key.
Effect: at 1 GB of input CPU 1682 -> 1163 s, shuffle 8.72 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.74 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 7202 -> 4098 s, shuffle 52.75 -> 19.92 GB, spill 17.70 -> 4.14 GB, read 13.88 -> 16.30 GB, longest task 38 -> 27 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1552 -> 1258 s, shuffle 8.55 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.70 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -232,42 +233,49 @@ def current_version(spark: SparkSession, target_root: str) -> DataFrame:
 def erase(spark: SparkSession, lake: Lake, is_subject, out_root: str) -> DataFrame:
     """Remove subjects from every layer, rewrite each layer and report removed and remaining rows.
 
-    ``is_subject`` maps a customer-id column to a condition.  The old copies are
-    left for the caller to delete once the rewritten layers are in place.
+    ``is_subject`` maps a customer-id column to a condition.  Removed rows are
+    counted while their layer is written.  Clean lines and customer versions are
+    layers of their own and feed the fact too, so they are kept on disk until it
+    is written.  The old copies are left for the caller to delete once the
+    rewritten layers are in place.
     """
     star = Star(spark, lake.root)
-    keyed = star.keyed_lines()
-    subject_keys = star.dim_customer.filter(is_subject(F.col("customer_id"))).select("customer_key")
-    fact_subject = keyed.join(subject_keys.withColumn("_sk", F.lit(True)), "customer_key", "left").withColumn(
-        "_subject", F.coalesce("_sk", F.lit(False)) | F.coalesce(is_subject(F.col("customer_id")), F.lit(False)))
+    subject = F.coalesce(is_subject(F.col("customer_id")), F.lit(False))
+    fact_columns = ["customer_id", "customer_key", "date_key", "product_key", "order_id", "order_line_id", "quantity", "amount", "region"]
     layers = {
-        "raw_orders": lake.order_lines.withColumn("_subject", F.coalesce(is_subject(F.col("customer_id")), F.lit(False))),
-        "raw_customers": lake.customer_feed.withColumn("_subject", F.coalesce(is_subject(F.col("customer_id")),
-                                                                              F.lit(False))),
-        "clean_orders": star.clean_lines.withColumn("_subject", F.coalesce(is_subject(F.col("customer_id")),
-                                                                           F.lit(False))),
-        "clean_customers": star.clean_customers.withColumn("_subject", F.coalesce(is_subject(F.col("customer_id")),
-                                                                                  F.lit(False))),
-        "dim_customer": star.dim_customer.withColumn("_subject", F.coalesce(is_subject(F.col("customer_id")),
-                                                                            F.lit(False))),
-        "fact_sales": fact_subject.select("customer_id", "customer_key", "_subject", *[
-            c for c in ["date_key", "product_key", "order_id", "order_line_id", "quantity", "amount", "region"]]),
+        "raw_orders": lake.order_lines,
+        "raw_customers": lake.customer_feed,
+        "clean_orders": star.clean_lines,
+        "clean_customers": star.clean_customers,
+        "dim_customer": star.dim_customer,
+        # A line's version is one of its own customer, so the customer id also finds the rows with a subject's key.
+        "fact_sales": star.keyed_lines().select(*fact_columns),
     }
+    shared = [layers[name].persist(StorageLevel.DISK_ONLY) for name in ("clean_orders", "dim_customer")]
     reports = []
-    for name, df in layers.items():
-        path = f"{out_root}/{name}"
-        removed = df.filter("_subject").count()
-        df.filter(~F.col("_subject")).drop("_subject").write.mode("overwrite").parquet(path)
-        kept = spark.read.parquet(path)
-        if name == "fact_sales":
-            remaining = kept.join(subject_keys, "customer_key", "left_semi").unionByName(
-                kept.filter(F.coalesce(is_subject(F.col("customer_id")), F.lit(False)))).count()
-        else:
-            remaining = kept.filter(F.coalesce(is_subject(F.col("customer_id")), F.lit(False))).count()
-        reports.append((name, removed, remaining))
+    try:
+        for name, df in layers.items():
+            path = f"{out_root}/{name}"
+            removed = Observation()
+            df.observe(removed, F.count_if(subject).alias("rows")).filter(~subject).write.mode("overwrite").parquet(path)
+            kept = spark.read.parquet(path)
+            remaining = kept.filter(subject).count()
+            if name == "fact_sales":
+                subject_keys = star.dim_customer.filter(subject).select("customer_key")
+                remaining += rows_with_keys(kept, subject_keys, "customer_key")
+            reports.append((name, removed.get["rows"], remaining))
+    finally:
+        for df in shared:
+            df.unpersist()
     return spark.createDataFrame(reports, "layer string, rows_removed bigint, rows_remaining bigint")
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> int:
+    """How many rows have one of the keys; rows are counted per key first, so that only the counts are shuffled."""
+    per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return per_key.join(keys, key, "left_semi").agg(F.coalesce(F.sum("_rows"), F.lit(0))).first()[0]
+
+
 # ---- queries over one lake folder -------------------------------------------------------------
 
 def run_quarantine_report(spark: SparkSession, root: str) -> DataFrame:

@@ -46,6 +46,46 @@ def test_erasure_leaves_nothing(spark, data_root):
     assert rows["raw_orders"].rows_removed > 0
 
 
+def _small_lake(spark, root, orders, customers):
+    """Made-up deliveries: (order, customer, ingest minute) and (customer, city, batch date), all lines of one product."""
+    at = "timestamp'2026-03-05 06:00:00'"
+    spark.createDataFrame(orders, "order_id string, customer_id string, minute int").selectExpr(
+        "order_id", "1 AS order_line_id", "date'2026-03-04' AS order_date", "customer_id", "'P1' AS product_id", "2 AS quantity",
+        "CAST(5 AS DECIMAL(12,2)) AS amount", "'EAST' AS region", f"{at} + make_interval(0, 0, 0, 0, 0, minute) AS _ingest_ts",
+        "'orders.csv' AS _source_file", "'2026-03-05' AS _batch_date").write.parquet(f"{root}/order_lines.parquet")
+    spark.createDataFrame(customers, "customer_id string, city string, _batch_date string").selectExpr(
+        "customer_id", "'Ann' AS name", "city", "'EAST' AS region", "CAST(NULL AS STRING) AS email", f"{at} AS _ingest_ts",
+        "'customers.csv' AS _source_file", "_batch_date").write.parquet(f"{root}/customer_feed.parquet")
+    spark.range(1).selectExpr("'P1' AS product_id", "'Tea' AS product_name", "'Food' AS category", "CAST(3 AS DECIMAL(12,2)) AS unit_price",
+                              f"{at} AS _ingest_ts", "'products.csv' AS _source_file", "'2026-03-01' AS _batch_date").write.parquet(f"{root}/product_feed.parquet")
+    return Lake(spark, str(root))
+
+
+def test_erasure_counts_odd_rows_while_it_writes(spark, tmp_path, monkeypatch):
+    orders = [("O1", "C03", 0), ("O1", "C03", 0), ("O2", "C04", 0), ("O2", "C03", 1), ("O3", None, 0), ("O4", "X03", 0), ("O5", "C04", 0)]
+    customers = [("C03", "Oslo", "2026-03-01"), ("C03", "Rome", "2026-03-02"), ("C03", "Rome", "2026-03-02"), ("C04", None, "2026-03-01"), (None, "Bonn", "2026-03-01")]
+    lake = _small_lake(spark, tmp_path, orders, customers)
+    counted, count = [], type(spark.range(1)).count
+    monkeypatch.setattr(type(spark.range(1)), "count", lambda df: counted.extend(df.inputFiles()) or count(df))
+    rows = quality.erase(spark, lake, quality.ends_with_03, f"{tmp_path}/erased").collect()
+    assert sorted(map(tuple, rows)) == [("clean_customers", 1, 0), ("clean_orders", 3, 0), ("dim_customer", 2, 0), ("fact_sales", 3, 0),
+                                        ("raw_customers", 3, 0), ("raw_orders", 4, 0)]
+    assert counted and all("/erased/" in file for file in counted)
+    kept = {r.order_id: r for r in spark.read.parquet(f"{tmp_path}/erased/fact_sales").collect()}
+    assert set(kept) == {"O3", "O5"} and kept["O3"].customer_key is None and kept["O5"].customer_key is not None
+
+
+def test_erasure_of_empty_layers(spark, tmp_path):
+    rows = quality.erase(spark, _small_lake(spark, tmp_path, [], []), quality.ends_with_03, f"{tmp_path}/erased").collect()
+    assert len(rows) == 6 and all((r.rows_removed, r.rows_remaining) == (0, 0) for r in rows)
+
+
+def test_rows_with_keys(spark):
+    rows = spark.createDataFrame([(1,), (1,), (2,), (3,), (None,)], "k long")
+    assert quality.rows_with_keys(rows, spark.createDataFrame([(1,), (1,), (3,), (None,)], "k long"), "k") == 3
+    assert quality.rows_with_keys(rows, spark.createDataFrame([], "k long"), "k") == 0
+
+
 def test_fail_expectation_raises_before_write(spark):
     df = spark.createDataFrame([(None, 1, 1.0)], "order_id string, order_line_id int, amount double")
     exps = [quality.Expectation("order_key_present", "fail", F.col("order_id").isNotNull())]
