@@ -115,7 +115,7 @@ def run_stream_running_totals(spark: SparkSession, root: str) -> DataFrame:
 def run_stream_burst_alert(spark: SparkSession, root: str) -> DataFrame:
     layers = _layers(spark, root, "stream-burst")
     alerter = BurstAlerter(f"{layers.work}/burst", layers.cleaner)
-    w = layers.event_stream().writeStream.foreachBatch(alerter).option(
+    w = layers.event_stream().select("event_time").writeStream.foreachBatch(alerter).option(
         "checkpointLocation", f"{layers.work}/_checkpoints/burst").trigger(availableNow=True)
     q = w.start()
     q.awaitTermination()

@@ -192,8 +192,8 @@ class BurstAlerter:
 
     An event is decided once the watermark (greatest event time seen minus the
     lateness bound) has passed it, so every event in its span has arrived.  The
-    decision reads clean events of the span only.  ``drain`` decides the rest
-    when a finite replay ends.
+    decision reads clean events of the span only; of the micro-batch itself only
+    ``event_time`` is used.  ``drain`` decides the rest when a finite replay ends.
     """
 
     def __init__(self, root: str, clean: OrderEventCleaner, limit: int = 20, span_seconds: int = 60,
@@ -226,15 +226,14 @@ class BurstAlerter:
         self.alerts(alerts, batch_id)
         done = hi
         if done is None:
-            done = ev.agg(F.max("event_time")).first()[0]
+            done = window.agg(F.max("event_time")).first()[0]
         self.progress(spark.createDataFrame([(batch_id, done)], "batch_id long, decided_until timestamp"), batch_id)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        top = self.clean.events(spark).agg(F.max("event_time")).first()[0]
-        if top is None:
+        hi = batch.agg(F.max("event_time") - F.expr(f"INTERVAL {self.lateness} SECONDS")).first()[0]
+        if hi is None:
             return
-        hi = spark.range(1).select((F.lit(top) - F.expr(f"INTERVAL {self.lateness} SECONDS")).alias("h")).first()[0]
         lo = self._decided_until(spark, batch_id)
         if lo is not None and hi <= lo:
             return
