Order events (stream_running_totals): parse each message once

Symptom: the running totals read every raw message twice, shuffled it twice and parsed its payload twice, before the totals even began; so did every other stream over the clean order events.
Evidence: one query parsed the raw table for the quarantine and late messages and a second one parsed it again for the events; parsing took most of the CPU time of both.
Fix: the first query also stores the events that arrived in time, typed and without payload, and the deduplication streams from that table; payloads are held only for messages that go to quarantine.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1222 -> 1080 s, shuffle 1.59 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 2.97 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 101 -> 134 MB; at 6 GB of input CPU 14250 -> 6484 s, shuffle 22.71 -> 6.31 GB, spill 0.00 -> 0.00 GB, read 34.94 -> 17.66 GB, longest task 74 -> 41 s, peak JVM execution memory of a task 101 -> 403 MB; with hot keys, at 1 GB of input CPU 1198 -> 1086 s, shuffle 1.59 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 2.97 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 101 -> 134 MB.

@@ -2,9 +2,10 @@
 
 1. ``land_messages``: the message log, untouched, into an append-only raw
    table (file sink, exactly once through its checkpoint and commit log).
-2. The clean layer: malformed payloads go to quarantine with their text, late
-   ones (more than ten minutes after their event time) to a side output with a
-   per-batch count.  Of the copies of an event, one row per (order_id,
+2. The clean layer: each payload is parsed once.  Malformed ones go to quarantine
+   with their text, late ones (more than ten minutes after their event time) to a
+   side output with a per-batch count, and the others, typed, to a table that the
+   deduplication streams from.  Of the copies of an event, one row per (order_id,
    event_time), keyed state holds the earliest received until the watermark says
    that no other copy can still arrive in time; then the row is released and
    forgotten.  State thus covers the last ten minutes, however long the stream runs.
@@ -33,6 +34,7 @@ from strata.session import ship_package
 from strata.streaming.sinks import BATCH, AppendSink, KeyedDeltaSink, batch_folder, read_batches
 
 MESSAGE_SCHEMA = "log_partition INT, log_offset BIGINT, msg_key STRING, payload STRING, received_at TIMESTAMP"
+PARSED_SCHEMA = "order_id BIGINT, event_time TIMESTAMP, amount DOUBLE, region STRING, received_at TIMESTAMP, log_partition INT, log_offset BIGINT"
 EVENT_SCHEMA = "order_id BIGINT, event_time TIMESTAMP, amount DOUBLE, region STRING, received_at TIMESTAMP"
 WATERMARK = "10 minutes"
 
@@ -71,15 +73,14 @@ def land_messages(messages: DataFrame, raw_path: str, checkpoint: str, available
     return _trigger(w, available_now, interval).start()
 
 
-def first_copies(raw: DataFrame) -> DataFrame:
-    """Stream of well-formed events that arrived in time, the earliest received copy of each.
+def first_copies(parsed: DataFrame) -> DataFrame:
+    """The earliest received copy of each event, from the stream of parsed events that arrived in time.
 
-    Messages must come in the order they were received; within that order the
+    Events must come in the order they were received; within that order the
     split into micro-batches does not matter.
     """
-    kept = parse_orders(raw).filter(F.col("well_formed") & ~F.col("late"))
     first = F.min(F.struct("received_at", "log_partition", "log_offset", "amount", "region")).alias("first")
-    return kept.withWatermark("event_time", WATERMARK).groupBy("order_id", "event_time").agg(first)
+    return parsed.withWatermark("event_time", WATERMARK).groupBy("order_id", "event_time").agg(first)
 
 
 def event_rows(first: DataFrame) -> DataFrame:
@@ -87,19 +88,22 @@ def event_rows(first: DataFrame) -> DataFrame:
 
 
 class OrderEventCleaner:
-    """Sinks of the clean layer: quarantine, late messages and released events."""
+    """Sinks of the clean layer: parsed events, quarantine, late messages and released events."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
+        self.parsed = AppendSink(f"{self.root}/parsed")
         self.clean = AppendSink(f"{self.root}/clean")
         self.quarantine = AppendSink(f"{self.root}/quarantine")
         self.late = AppendSink(f"{self.root}/late")
         self.late_counts = AppendSink(f"{self.root}/late_counts")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        """Side outputs of one micro-batch of raw messages."""
-        p = parse_orders(batch).persist()
+        """Parsed events and side outputs of one micro-batch of raw messages."""
+        p = parse_orders(batch).withColumn("payload", F.when(~F.col("well_formed"), F.col("payload"))).persist()
         try:
+            self.parsed(p.filter(F.col("well_formed") & ~F.col("late")).select(
+                "order_id", "event_time", "amount", "region", "received_at", "log_partition", "log_offset"), batch_id)
             self.quarantine(p.filter(~F.col("well_formed")).select("log_partition", "log_offset", "received_at",
                                                                    "payload"), batch_id)
             late = p.filter(F.col("well_formed") & F.col("late")).select(
@@ -111,6 +115,10 @@ class OrderEventCleaner:
         finally:
             p.unpersist()
 
+    def parsed_stream(self, spark: SparkSession) -> DataFrame:
+        """Parsed events as they are written; the pattern allows for a start before the first batch."""
+        return folder_stream(spark, f"{self.parsed.root}/{BATCH}=*", PARSED_SCHEMA)
+
     def release(self, first: DataFrame, batch_id: int) -> None:
         """Events whose copies have all arrived, without those that an earlier finite replay handed out."""
         rows = event_rows(first)
@@ -139,16 +147,18 @@ class OrderEventCleaner:
 
 def clean_messages(raw: DataFrame, cleaner: OrderEventCleaner, checkpoint: str, available_now: bool = True,
                    interval: str = "30 seconds") -> list[StreamingQuery]:
-    """Starts the clean layer: one query for the side outputs and one, with state, for the events.
+    """Starts the clean layer: one query that parses the messages and one, with state, for the events.
 
-    A finite replay is awaited and hands out what it still holds.
+    A finite replay awaits the first before it starts the second, and hands out what that still holds.
     """
-    sides = raw.writeStream.foreachBatch(cleaner).option("checkpointLocation", f"{checkpoint}/sides")
-    events = first_copies(raw).writeStream.outputMode("append").foreachBatch(cleaner.release).option("checkpointLocation", f"{checkpoint}/events")
-    queries = [_trigger(w, available_now, interval).start() for w in (sides, events)]
+    messages = raw.writeStream.foreachBatch(cleaner).option("checkpointLocation", f"{checkpoint}/sides")
+    queries = [_trigger(messages, available_now, interval).start()]
+    if available_now:
+        queries[0].awaitTermination()
+    events = first_copies(cleaner.parsed_stream(raw.sparkSession)).writeStream.outputMode("append").foreachBatch(cleaner.release)
+    queries.append(_trigger(events.option("checkpointLocation", f"{checkpoint}/events"), available_now, interval).start())
     if available_now:
-        for query in queries:
-            query.awaitTermination()
+        queries[1].awaitTermination()
         cleaner.release_rest(raw.sparkSession, f"{checkpoint}/events")
     return queries
 

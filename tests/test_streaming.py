@@ -167,3 +167,25 @@ def test_copies_across_micro_batches_keep_the_earliest_in_bounded_state(spark, t
         assert max(held) <= 13 or name == "once"
         layers.clean()
         _same(layers.events(), expected)
+
+
+def test_each_message_is_parsed_into_one_table_that_events_stream_from(spark, tmp_path):
+    from strata.streaming.orders import MESSAGE_SCHEMA, clean_messages, first_copies
+    from tests.test_plans import plan_text
+    rows = [(0, 1.0, 1, 1.0, 5.0), (1, 2.0, 1, 1.0, 6.0), (2, 2.0, 2, 2.0, 7.0), (3, 20.0, 3, 2.0, 8.0), (4, 21.0, 4, 21.0, 9.0)]
+    good = _messages(spark, rows)
+    # made-up payloads that are no events: cut off, and without text
+    bad = good.limit(2).withColumn("log_offset", F.col("log_offset") + 10).withColumn("payload", F.when(F.col("log_offset") == 10, F.lit('{"order_id": 1')))
+    messages = good.unionByName(bad)
+    layers = OrderLayers(spark, str(tmp_path), f"{tmp_path}/work")
+    messages.write.parquet(layers.raw_path)
+    raw, checkpoint = spark.readStream.schema(MESSAGE_SCHEMA).parquet(layers.raw_path), f"{layers.work}/_checkpoints/clean"
+    for query in clean_messages(raw, layers.cleaner, checkpoint, available_now=False, interval="0 seconds"):
+        query.processAllAvailable()
+        query.stop()
+    layers.clean()
+    _same(layers.events(), events.kept_events(messages))
+    offsets = {name: sorted(r.log_offset for r in getattr(layers.cleaner, name).read(spark).collect()) for name in ("parsed", "late", "quarantine")}
+    assert offsets == {"parsed": [0, 1, 2, 4], "late": [3], "quarantine": [10, 11]}
+    _same(layers.cleaner.quarantine.read(spark), events.malformed_messages(messages))
+    assert "parseJson" not in plan_text(first_copies(layers.cleaner.parsed_stream(spark)))
